@@ -76,3 +76,13 @@ def zero_fill(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace NULL with 0 in ``cols``, keeping each column's type."""
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(types[c])) for c in cols})
+
+
+def ts_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive ``datetime`` or ISO text.
+
+    Going through text keeps the wall-clock value exact whatever the time
+    zones of the Python process and the Spark session.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast(T.TimestampNTZType())

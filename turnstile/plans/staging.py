@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from turnstile.sources.schemas import LIKE_FLAGS
+from turnstile.sources.schemas import LIKE_FLAGS, SOURCE_SCHEMAS
 from turnstile.sources.tables import SourceSet, register_sql_view
 
 # staged model -> (source, [(source column, staged column), ...])
@@ -48,6 +49,13 @@ STAGING: dict[str, tuple[str, list[tuple[str, str]]]] = {
 STAGED_MODELS = list(STAGING)
 
 
+def staged_schema(model: str) -> T.StructType:
+    """Schema of a staged model: its source's declared types under the staged names."""
+    source, pairs = STAGING[model]
+    declared = SOURCE_SCHEMAS[source]
+    return T.StructType([T.StructField(dst, declared[src].dataType, True) for src, dst in pairs])
+
+
 def rename(df: DataFrame, model: str) -> DataFrame:
     """Select and rename a source's columns for a staged model; extra columns drop out."""
     _, pairs = STAGING[model]
