@@ -1,0 +1,67 @@
+"""Multiset comparison of query results with numeric tolerance."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from decimal import Decimal
+
+import duckdb
+
+
+def duck_run(sql: str, source_dir: str, tables: list[str]):
+    con = duckdb.connect()
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    rows = cur.fetchall()
+    con.close()
+    return cols, rows
+
+
+def _norm(v):
+    if isinstance(v, (Decimal, float, int)) and not isinstance(v, bool):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, f"{round(v, 4):.4f}"))
+        else:
+            out.append((2, str(v)))
+    return tuple(out)
+
+
+def _close(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        if isinstance(a, float) and isinstance(b, float):
+            if math.isnan(a) or math.isnan(b):
+                return math.isnan(a) and math.isnan(b)
+            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+        return False
+    return a == b
+
+
+def compare(spark_rows, duck_rows, columns=None) -> list[str]:
+    """Differences between two row multisets (empty list when equal)."""
+    left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
+    right = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
+    problems = []
+    if len(left) != len(right):
+        problems.append(f"row count {len(left)} != {len(right)}")
+    for a, b in zip(left, right):
+        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
+            problems.append(f"{a} != {b}")
+            if len(problems) > 5:
+                break
+    return problems
