@@ -46,6 +46,7 @@ def spark():
                .appName("turnstile-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", scratch))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)

@@ -5,8 +5,7 @@ import pytest
 from turnstile import runs
 from turnstile.reference_sql import reference_sql
 from turnstile.sources.schemas import SOURCE_SCHEMAS
-
-from compare import compare, duck_run
+from turnstile.testing import compare, duck_run
 
 SQL = reference_sql()
 

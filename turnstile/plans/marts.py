@@ -181,3 +181,21 @@ def sales_by_buyer_segment(fact: DataFrame, segments: DataFrame) -> DataFrame:
         *[totals[k] for k in keys], "sale_rows",
         F.coalesce(distinct_sales["total_sales"], F.lit(0).cast("long")).alias("total_sales"),
         "gross_revenue", "net_revenue")
+
+
+def mart_revenue_reconciliation(category_mart: DataFrame, event_mart: DataFrame) -> DataFrame:
+    """Gross revenue per sale year in the category mart against the event mart.
+
+    The category mart reads the stored (incremental) fact, the event mart the
+    enriched sales; sales the incremental cutoff missed show as a positive
+    difference. A year missing on one side counts 0 there.
+    """
+    a = category_mart.groupBy("sale_year").agg(F.sum("gross_revenue").alias("category_gross"))
+    b = event_mart.groupBy("sale_year").agg(F.sum("gross_revenue").alias("event_gross"))
+    j = a.join(b, a["sale_year"].eqNullSafe(b["sale_year"]), "full")
+    zero = F.lit(0).cast("decimal(28,2)")
+    cat = F.coalesce(F.col("category_gross"), zero).cast("decimal(28,2)")
+    ev = F.coalesce(F.col("event_gross"), zero).cast("decimal(28,2)")
+    return j.select(F.coalesce(a["sale_year"], b["sale_year"]).alias("sale_year"),
+                    cat.alias("category_gross"), ev.alias("event_gross"),
+                    (ev - cat).alias("difference"))

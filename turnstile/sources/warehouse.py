@@ -36,6 +36,16 @@ def namespace_for(layer: str | None, pr: int | str | None = None,
     return layer.strip()
 
 
+def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The ``rebalance`` hint shuffles by the partition columns and lets AQE split
+    a large partition and merge small ones, so each output partition gets a
+    few files of a sensible size whatever the data volume.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 @dataclass
 class Warehouse:
     """Tables under one root folder (a shared file system on a cluster)."""
@@ -71,7 +81,8 @@ class Warehouse:
     def replace(self, df: DataFrame, name: str, namespace: str,
                 partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the whole new content of the table and return it read back."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = _rebalanced(df, partition_by).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name, namespace))
@@ -80,14 +91,16 @@ class Warehouse:
     def replace_partitions(self, df: DataFrame, name: str, namespace: str,
                            partition_by: list[str]) -> None:
         """Overwrite only the partitions that ``df`` has rows for; others stay."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_rebalanced(df, partition_by).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(self.path(name, namespace)))
 
     def stage(self, df: DataFrame, name: str, namespace: str,
               partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` to the table's staging folder and return the staged rows."""
         path = self.staging_path(name, namespace)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = _rebalanced(df, partition_by).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -1,4 +1,5 @@
-"""Multiset comparison of query results with numeric tolerance."""
+"""Test helpers: run SQL over source tables in DuckDB and compare row multisets
+with a numeric tolerance."""
 
 from __future__ import annotations
 
@@ -6,10 +7,10 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-import duckdb
-
-
 def duck_run(sql: str, source_dir: str, tables: list[str]):
+    """Run ``sql`` in DuckDB with each table registered as a view over its Parquet file."""
+    import duckdb
+
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
