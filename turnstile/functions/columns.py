@@ -72,6 +72,20 @@ def interest_segment(sports: Column | str = "likes_sports",
             .when(shows, "Shows").otherwise("General"))
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so the check is bounded work.
+    Beyond the bound the DataFrame is returned as is and Spark picks a
+    shuffle join (AQE can still switch to a broadcast from real sizes).
+    Spark's plan-time estimate of a join of small tables multiplies their
+    sizes, so without this check a small joined dimension is never broadcast.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def zero_fill(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace NULL with 0 in ``cols``, keeping each column's type."""
     types = {f.name: f.dataType for f in df.schema.fields}

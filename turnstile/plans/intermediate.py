@@ -5,8 +5,8 @@ venues are joined into showings first (a small dimension joined to another
 dimension), and the calendar straight onto sales. Spark broadcasts a side only
 when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
 otherwise sort-merges; AQE re-decides from real shuffle sizes and splits the
-skewed partitions of hot events. Nothing here forces a broadcast of a table
-that grows with the data.
+skewed partitions of hot events. The joined event details (showings grow with
+the data) are broadcast only after a bounded row count proves them small.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.functions.columns import net_revenue, safe_divide, zero_fill
+from turnstile.functions.columns import broadcast_if_small, net_revenue, safe_divide, zero_fill
 
 COMMISSION_RATE_TYPE = T.DecimalType(19, 11)
 
@@ -67,7 +67,7 @@ def int_sales_enriched(stg_sales: DataFrame, stg_events: DataFrame,
     """
     s = stg_sales.alias("s")
     d = stg_dates.alias("d")
-    ev = event_details(stg_events, stg_categories, stg_venues).alias("ev")
+    ev = broadcast_if_small(event_details(stg_events, stg_categories, stg_venues)).alias("ev")
     joined = (s.join(d, F.col("s.date_id") == F.col("d.date_id"), "left")
                .join(ev, F.col("s.event_id") == F.col("ev.ev_key"), "left"))
     return joined.select(

@@ -155,32 +155,22 @@ def top_events_ranked(top_events: DataFrame) -> DataFrame:
 def sales_by_buyer_segment(fact: DataFrame, segments: DataFrame) -> DataFrame:
     """Sales and revenue per buyer segment and category group.
 
-    Segments are reduced to (user_id, buyer_segment) before the join; the
-    result is pre-aggregated per (buyer, category group) first, so the join
-    carries one row per buyer and group instead of one per sale.
+    Fact rows are first combined per (buyer, category group, sale id), which
+    collapses repeated rows before the join; segments are reduced to
+    (user_id, buyer_segment). A repeated user still multiplies the sale, and a
+    buyer with no segment row lands in the NULL segment.
     """
-    per_buyer = fact.groupBy("buyer_id", "category_group").agg(
+    per_sale = fact.groupBy("buyer_id", "category_group", "sale_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum("price_paid").alias("_gross"),
         F.sum("net_revenue").alias("_net"))
-    ids = fact.select("buyer_id", "category_group", "sale_id").where(
-        F.col("sale_id").isNotNull()).distinct()
-    seg = segments.select(F.col("user_id").alias("seg_user"), "buyer_segment")
-    pb = per_buyer.join(seg, F.col("buyer_id") == F.col("seg_user"), "left")
-    totals = pb.groupBy("buyer_segment", "category_group").agg(
-        F.sum("_rows").alias("sale_rows"),
-        F.sum("_gross").alias("gross_revenue"),
-        F.sum("_net").alias("net_revenue"))
-    distinct_sales = (ids.join(seg, F.col("buyer_id") == F.col("seg_user"), "left")
-                      .groupBy("buyer_segment", "category_group")
-                      .agg(F.count_distinct("sale_id").alias("total_sales")))
-    keys = ["buyer_segment", "category_group"]
-    joined = totals.join(distinct_sales, [totals[k].eqNullSafe(distinct_sales[k]) for k in keys],
-                         "left")
-    return joined.select(
-        *[totals[k] for k in keys], "sale_rows",
-        F.coalesce(distinct_sales["total_sales"], F.lit(0).cast("long")).alias("total_sales"),
-        "gross_revenue", "net_revenue")
+    seg = segments.select(F.col("user_id").alias("_user"), "buyer_segment")
+    joined = per_sale.join(seg, F.col("buyer_id") == F.col("_user"), "left")
+    return joined.groupBy("buyer_segment", "category_group").agg(
+        F.sum("_rows").cast("long").alias("sale_rows"),
+        F.count_distinct("sale_id").alias("total_sales"),
+        F.sum("_gross").cast("decimal(18,2)").alias("gross_revenue"),
+        F.sum("_net").cast("decimal(19,2)").alias("net_revenue"))
 
 
 def mart_revenue_reconciliation(category_mart: DataFrame, event_mart: DataFrame) -> DataFrame:

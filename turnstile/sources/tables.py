@@ -43,8 +43,9 @@ def read_source(spark: SparkSession, path: str, name: str,
     NULLs. Extra columns in the file are not read.
     """
     declared = schema or SOURCE_SCHEMAS[name]
-    check_source_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
+    check_source_schema(df.schema, declared, name)
+    return df.select(*declared.fieldNames())
 
 
 @dataclass(frozen=True)
