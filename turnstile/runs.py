@@ -8,7 +8,7 @@ write it below the session's checkpoint folder, in a fresh folder per run.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from turnstile.operators.freshness import source_freshness as freshness_report
 from turnstile.operators.history import as_of, integrity_violations
 from turnstile.operators.reports import recent_activity
 from turnstile.plans import intermediate, marts
+from turnstile.plans.recommendations import event_recommendations as recommend_events
+from turnstile.plans.replay import replay_daily_loads
 from turnstile.plans.jobs import (
     SNAPSHOT_KEY,
     WarehouseJob,
@@ -38,6 +40,9 @@ RUN_TIME = datetime(2026, 7, 1, 6, 0, 0)
 # Point in time of the user view.
 USERS_AS_OF = datetime(2026, 4, 15, 0, 0, 0)
 PR_NUMBER = 9
+# Window of the replayed daily loads.
+REPLAY_START = date(2025, 1, 1)
+REPLAY_END = date(2026, 6, 30)
 
 
 def _sources(spark: SparkSession, source_dir: str) -> SourceSet:
@@ -304,3 +309,30 @@ def users_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity_violations(_extract_history(spark, source_dir).read(), SNAPSHOT_KEY)
+
+
+# ---- replay of daily incremental loads -----------------------------------------
+
+def incremental_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after one incremental load per sale day of the replay window.
+
+    The full fact is written once and read back, so the replay's passes read
+    stored rows instead of re-running the joins.
+    """
+    job = _job(spark, source_dir, "daily-replay")
+    fact = job.warehouse.replace(job.fact_source(), "fct_sales_all", "replay")
+    sales = job.warehouse.replace(stage(job.sources, "stg_sales").select("sale_id", "sale_at"),
+                                  "sales_arrivals", "replay")
+    return replay_daily_loads(fact, sales, REPLAY_START, REPLAY_END)
+
+
+# ---- recommendations --------------------------------------------------------------
+
+def event_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten recommended events per user from purchases (ALS) and segment popularity."""
+    job = _job(spark, source_dir, "recommendations")
+    lazy = LazyModels(job.sources)
+    enriched = job.warehouse.replace(lazy["int_sales_enriched"], "int_sales_enriched", "recs")
+    segments = marts.mart_user_segments(intermediate.int_user_stats(
+        lazy["stg_users"], enriched, lazy["stg_listings"]))
+    return recommend_events(enriched, segments, k=10)
