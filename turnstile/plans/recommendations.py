@@ -1,19 +1,19 @@
 """Personalised event recommendations from purchases and user segments.
 
-Two sources of candidates, both built with Spark:
+Two ways to rank unseen events, both built with Spark:
 
 * Collaborative: implicit-feedback ALS (Spark MLlib) over buyer x event
-  purchase strength (tickets bought). MLlib factorises the matrix in blocks
-  and takes a bounded top-k per user block, so no user x event matrix is ever
-  materialised. Events the user already bought are not recommended again.
-* Segment popularity: for users ALS cannot score (no purchases), the most
-  sold events of the category group matching their interest segment (all
-  groups for 'General'). The top-k per group is a small table (groups x k),
-  broadcast to the users.
-
-Every user of the user statistics gets up to ``k`` rows:
-(user_id, event_id, rank, score, source, buyer_segment, seller_segment,
-interest_segment).
+  purchase strength (tickets bought). MLlib factorises in blocks and keeps a
+  bounded top-n per user, so no user x event matrix is materialised. It is
+  used for users with enough history (``min_history`` distinct events).
+* Segment popularity: the most sold events of the category group matching
+  the user's interest segment ('General' takes all groups). The top-n per
+  group is a small table (groups x n) broadcast to the users. It serves users
+  with little or no history.
+
+Events a user already bought are never recommended. Every user of the
+segment table gets up to ``k`` rows: (user_id, event_id, rank, score, source,
+buyer_segment, seller_segment, interest_segment).
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def purchase_strength(enriched: DataFrame, users: DataFrame) -> DataFrame:
             .where(F.col("strength") > 0))
 
 
-def fit_als(strength: DataFrame, rank: int = 16, max_iter: int = 10, reg: float = 0.05,
-            alpha: float = 4.0, seed: int = 7):
+def fit_als(strength: DataFrame, rank: int = 8, max_iter: int = 10, reg: float = 0.1,
+            alpha: float = 1.0, seed: int = 7):
     """Fit implicit ALS; ids must fit in 32 bits (MLlib's id type)."""
     bounds = strength.agg(F.max("user_id").alias("u"), F.max("event_id").alias("e"),
                           F.min("user_id").alias("mu"), F.min("event_id").alias("me")).first()
@@ -54,56 +54,66 @@ def fit_als(strength: DataFrame, rank: int = 16, max_iter: int = 10, reg: float
     return als.fit(data)
 
 
-def collaborative(model, strength: DataFrame, k: int) -> DataFrame:
-    """Top-k unseen events per user with purchases, by ALS score."""
+def collaborative(model, strength: DataFrame, n: int) -> DataFrame:
+    """Top-n unseen events per user with purchases, ranked by ALS score."""
     bought = strength.select("user_id", "event_id")
-    # Ask for k plus the most any user bought is not bounded; ask for 2k and
-    # filter seen events, which covers users whose top list is mostly seen.
-    recs = (model.recommendForAllUsers(2 * k)
+    # Over-fetch, then drop events the user already bought.
+    recs = (model.recommendForAllUsers(2 * n)
             .select(F.col("u").cast("long").alias("user_id"), F.explode("recommendations").alias("r"))
             .select("user_id", F.col("r.e").cast("long").alias("event_id"),
                     F.col("r.rating").cast("double").alias("score")))
     unseen = recs.join(bought, ["user_id", "event_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("event_id"))
-    return (unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .withColumn("source", F.lit("collaborative")))
+    return unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def popular_by_group(enriched: DataFrame, k: int) -> DataFrame:
-    """Top-k events by tickets sold per category group, plus an overall list (group NULL)."""
+def popular_by_group(enriched: DataFrame, n: int) -> DataFrame:
+    """Top-n events by tickets sold per category group, plus an overall list (group NULL)."""
     per_event = (enriched.where(F.col("event_id").isNotNull())
                  .groupBy("event_id", "category_group")
                  .agg(F.sum("quantity_sold").alias("tickets")))
-    w = Window.partitionBy("category_group").orderBy(F.col("tickets").desc_nulls_last(),
-                                                     F.col("event_id"))
+    order = [F.col("tickets").desc_nulls_last(), F.col("event_id")]
     by_group = (per_event.where(F.col("category_group").isNotNull())
-                .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+                .withColumn("rank", F.row_number().over(
+                    Window.partitionBy("category_group").orderBy(*order)))
+                .where(F.col("rank") <= n))
     overall = (per_event.groupBy("event_id").agg(F.sum("tickets").alias("tickets"))
-               .orderBy(F.col("tickets").desc_nulls_last(), F.col("event_id")).limit(k)
-               .withColumn("rank", F.row_number().over(Window.orderBy(
-                   F.col("tickets").desc_nulls_last(), F.col("event_id"))))
+               .orderBy(*order).limit(n)
+               .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
                .withColumn("category_group", F.lit(None).cast("string")))
     return by_group.unionByName(overall)
 
 
+def segment_popular(users: DataFrame, popular: DataFrame, bought: DataFrame, n: int) -> DataFrame:
+    """Per user, the unseen events of their interest group's popularity list, re-ranked."""
+    group = F.coalesce(*[F.when(F.col("interest_segment") == seg, F.lit(grp))
+                         for seg, grp in SEGMENT_GROUP.items()])
+    cand = (users.select("user_id", group.alias("_group"))
+            .join(F.broadcast(popular), F.col("_group").eqNullSafe(popular["category_group"]))
+            .select("user_id", "event_id", F.col("rank").alias("_pop_rank"))
+            .join(bought, ["user_id", "event_id"], "left_anti"))
+    w = Window.partitionBy("user_id").orderBy("_pop_rank", "event_id")
+    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).drop("_pop_rank")
+
+
 def event_recommendations(enriched: DataFrame, segments: DataFrame, k: int = 10,
-                          **als_params) -> DataFrame:
+                          min_history: int = 5, **als_params) -> DataFrame:
     """Up to ``k`` recommended events per user, ranked, with the user's segments."""
     users = segments.select("user_id", "buyer_segment", "seller_segment", "interest_segment")
     strength = purchase_strength(enriched, users).persist()
+    bought = strength.select("user_id", "event_id")
+    history = strength.groupBy("user_id").agg(F.count(F.lit(1)).alias("_events"))
     model = fit_als(strength, **als_params)
-    collab = collaborative(model, strength, k)
-    scored_users = collab.select("user_id").distinct()
-    popular = F.broadcast(popular_by_group(enriched, k))
-    group = F.coalesce(*[F.when(F.col("interest_segment") == seg, F.lit(grp))
-                         for seg, grp in SEGMENT_GROUP.items()])
-    cold = (users.join(scored_users, "user_id", "left_anti")
-            .withColumn("_group", group)
-            .join(popular, F.col("_group").eqNullSafe(popular["category_group"]))
-            .select("user_id", "event_id", "rank",
-                    F.col("tickets").cast("double").alias("score"),
-                    F.lit("segment_popular").alias("source")))
-    recs = collab.select("user_id", "event_id", "rank", "score", "source").unionByName(cold)
-    return (recs.join(users, "user_id")
-            .select("user_id", "event_id", F.col("rank").cast("int").alias("rank"), "score",
-                    "source", "buyer_segment", "seller_segment", "interest_segment"))
+    regulars = history.where(F.col("_events") >= min_history).select("user_id")
+    collab = (collaborative(model, strength, k).join(regulars, "user_id", "left_semi")
+              .select("user_id", "event_id", "rank", "score",
+                      F.lit("collaborative").alias("source")))
+    popular = popular_by_group(enriched, k * 4)
+    others = users.join(collab.select("user_id").distinct(), "user_id", "left_anti")
+    seg = (segment_popular(others, popular, bought, k)
+           .select("user_id", "event_id", "rank", (1.0 / F.col("rank")).alias("score"),
+                   F.lit("segment_popular").alias("source")))
+    return (collab.unionByName(seg).join(users, "user_id")
+            .select("user_id", "event_id", F.col("rank").cast("int").alias("rank"),
+                    F.col("score").cast("double").alias("score"), "source",
+                    "buyer_segment", "seller_segment", "interest_segment"))
