@@ -58,11 +58,15 @@ def build(model: str, inputs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 class LazyModels(Mapping[str, DataFrame]):
-    """Every derived model as an unwritten plan over the sources, built on first use."""
+    """Every derived model as an unwritten plan, built on first use.
 
-    def __init__(self, sources: SourceSet):
+    ``stored`` supplies models already written (read back from storage); the
+    rest are plans over them and over the sources.
+    """
+
+    def __init__(self, sources: SourceSet, stored: Mapping[str, DataFrame] | None = None):
         self.sources = sources
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(stored or {})
 
     def __getitem__(self, model: str) -> DataFrame:
         if model not in self._cache:

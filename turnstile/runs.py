@@ -29,7 +29,7 @@ from turnstile.plans.jobs import (
     pr_isolated_build as build_pr_isolated,
     staging_layer_build as build_staging_layer,
 )
-from turnstile.plans.models import ALL_MODELS, INPUTS, LazyModels
+from turnstile.plans.models import ALL_MODELS, INPUTS, INTERMEDIATE_MODELS, LazyModels
 from turnstile.plans.staging import STAGED_MODELS, rename, stage, staged_schema
 from turnstile.session import apply_conf, new_work_dir
 from turnstile.sources.tables import SourceSet, read_source, source_path
@@ -73,9 +73,11 @@ def _closure(models: list[str]) -> list[str]:
 
 
 def _stored_models(spark: SparkSession, source_dir: str, models: list[str]):
-    """Build and store ``models`` (and what they read) once; checks read the stored tables."""
+    """Models for checks: the intermediate tables they need are written once and
+    read back; the fact and marts are plans over those stored tables."""
     job = _job(spark, source_dir, "checks")
-    return materialize(job, _closure(models))
+    stored = materialize(job, [m for m in _closure(models) if m in INTERMEDIATE_MODELS])
+    return LazyModels(job.sources, {m: stored[m] for m in job.built})
 
 
 # ---- staging ---------------------------------------------------------------
