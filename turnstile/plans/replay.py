@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from turnstile.functions.columns import ts_literal
+
 log = logging.getLogger(__name__)
 
 # Kinds of cutoff: take every visible row (nothing stored yet), take rows after
@@ -112,6 +114,52 @@ def _batch_runs(thresholds: list[int], cutoffs: list[tuple[int, datetime | None]
     return F.filter(F.sequence(F.lit(2), F.lit(n)), in_batch)
 
 
+def _is_range_shaped(thresholds: list[int], cutoffs: list[tuple[int, datetime | None]]) -> bool:
+    """Whether each row's batch runs form one contiguous range: thresholds rise
+    strictly and every later run has a time cutoff that never falls."""
+    if any(b <= a for a, b in zip(thresholds, thresholds[1:])):
+        return False
+    later = cutoffs[1:]
+    if any(k != AFTER for k, _ in later):
+        return False
+    times = [c for _, c in later]
+    return all(b >= a for a, b in zip(times, times[1:]))
+
+
+def _micros(ts: datetime) -> float:
+    return float((ts - datetime(1970, 1, 1)) // timedelta(microseconds=1))
+
+
+def _batch_run_ranges(rows: DataFrame, thresholds: list[int],
+                      cutoffs: list[tuple[int, datetime | None]]) -> DataFrame:
+    """Add ``_runs``, the batch runs of each row, by two binary searches.
+
+    The first visible run is one past the number of thresholds at or below the
+    row's sale id; the last run whose cutoff is before the row's time is found
+    among the distinct cutoffs (microseconds, so ``<`` is ``<=`` one microsecond
+    earlier). Only for range-shaped cutoffs (see ``_is_range_shaped``).
+    """
+    ids = Bucketizer(splits=[float("-inf"), *[float(t) for t in thresholds], float("inf")],
+                     inputCol="_sid", outputCol="_a")
+    times = [c for _, c in cutoffs[1:]]
+    distinct = sorted(set(times))
+    last_run = {c: 2 + i for i, c in enumerate(times)}  # last run (1-based) with that cutoff
+    cuts = Bucketizer(splits=[float("-inf"), *[_micros(c) for c in distinct], float("inf")],
+                      inputCol="_t", outputCol="_b")
+    last_of = F.lit([1] + [last_run[c] for c in distinct]).cast("array<int>")
+    staged = rows.withColumns({
+        "_sid": F.col("sale_id").cast("double"),
+        "_t": (F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"),
+                                F.col("sale_at")) - 1).cast("double"),
+    })
+    staged = cuts.transform(ids.transform(staged))
+    first = F.greatest(F.col("_a").cast("int") + 1, F.lit(2))
+    last = F.element_at(last_of, F.col("_b").cast("int") + 1)
+    runs = F.when(F.col("sale_id").isNotNull() & F.col("sale_at").isNotNull() & (first <= last),
+                  F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    return staged.withColumn("_runs", runs).drop("_sid", "_t", "_a", "_b")
+
+
 def _lifetimes(fact: DataFrame, thresholds: list[int],
                cutoffs: list[tuple[int, datetime | None]]) -> DataFrame:
     """Every (row, insert run) pair with the run that replaces it (NULL: never)."""
@@ -124,8 +172,12 @@ def _lifetimes(fact: DataFrame, thresholds: list[int],
             "timestamp_ntz")) if low is not None else fact.limit(0)
     pairs = fact.where(F.col("sale_id") < thresholds[0]).withColumn("_run", F.lit(1))
     if len(thresholds) > 1:
-        later = (candidates.withColumn("_runs", _batch_runs(thresholds, cutoffs))
-                 .select("*", F.explode("_runs").alias("_run")).drop("_runs"))
+        if _is_range_shaped(thresholds, cutoffs):
+            log.info("daily replay: batch runs found by binary search")
+            with_runs = _batch_run_ranges(candidates, thresholds, cutoffs)
+        else:
+            with_runs = candidates.withColumn("_runs", _batch_runs(thresholds, cutoffs))
+        later = with_runs.select("*", F.explode("_runs").alias("_run")).drop("_runs")
         pairs = pairs.unionByName(later)
     key_runs = pairs.where(F.col("sale_id").isNotNull()).select("sale_id", "_run").distinct()
     w = Window.partitionBy("sale_id").orderBy("_run")
