@@ -15,6 +15,7 @@ Semantics of one load:
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -130,29 +131,48 @@ class IncrementalTable:
     def cutoff(self, lookback: timedelta) -> Cutoff:
         return lookback_cutoff(self.read_stored(), self.ts, lookback)
 
+    def _months_filter(self, months: set[int | None]) -> Column:
+        """Partition filter for a set of months; Spark prunes the other folders."""
+        known = sorted(m for m in months if m is not None)
+        cond = F.col(self.PARTITION).isin(known) if known else F.lit(False)
+        if None in months:
+            cond = cond | F.col(self.PARTITION).isNull()
+        return cond
+
+    def _staged_months(self, staged: DataFrame) -> set[int | None]:
+        """Months present in a staged copy, read from its file names (no data scan)."""
+        out: set[int | None] = set()
+        for path in staged.inputFiles():
+            m = re.search(rf"/{self.PARTITION}=([^/]+)/", path)
+            if m:
+                out.add(None if m.group(1) == "__HIVE_DEFAULT_PARTITION__" else int(m.group(1)))
+        return out
+
     def load(self, batch: DataFrame) -> DataFrame:
         """Upsert ``batch`` by key and return the table as stored afterwards."""
         stored = self.read_stored()
         new_cols = append_new_columns(self.schema, batch)
-        batch_p = batch.withColumn(self.PARTITION, month_key(self.ts))
-        keys = (batch.where(F.col(self.key).isNotNull())
+        # Stage the batch once: it is read for its keys, its months and its rows.
+        batch_p = self.warehouse.stage(batch.withColumn(self.PARTITION, month_key(self.ts)),
+                                       f"{self.name}__batch", self.namespace)
+        keys = (batch_p.where(F.col(self.key).isNotNull())
                 .select(F.col(self.key).alias("_batch_key")).distinct())
         if new_cols:
             return self._rewrite_all(upsert(stored, batch_p, self.key), new_cols)
-        # Months touched: those of batch rows and of stored rows the batch replaces.
-        touched = (batch_p.select(self.PARTITION)
-                   .unionByName(stored.join(keys, F.col(self.key) == F.col("_batch_key"),
-                                            "left_semi").select(self.PARTITION))
-                   .distinct())
-        in_touched = stored.join(touched, self.PARTITION, "left_semi")
-        new_content = upsert(in_touched, batch_p, self.key).select(*stored.columns)
-        staged = self.warehouse.stage(new_content, self.name, self.namespace,
-                                      partition_by=[self.PARTITION])
-        present = staged.select(self.PARTITION).distinct()
-        emptied = touched.join(present, touched[self.PARTITION].eqNullSafe(
-            present[self.PARTITION]), "left_anti")
-        if emptied.limit(1).count() > 0:
-            untouched = stored.join(touched, self.PARTITION, "left_anti")
+        # Months touched: those of batch rows and of stored rows the batch replaces
+        # (older versions of a key may sit in another month). A bounded list.
+        touched_rows = (batch_p.select(self.PARTITION)
+                        .unionByName(stored.join(keys, F.col(self.key) == F.col("_batch_key"),
+                                                 "left_semi").select(self.PARTITION))
+                        .distinct().collect())
+        touched = {r[0] for r in touched_rows}
+        in_touched = stored.where(self._months_filter(touched))
+        new_content = upsert(in_touched, batch_p.select(*stored.columns), self.key)
+        staged = self.warehouse.stage(new_content.select(*stored.columns), self.name,
+                                      self.namespace, partition_by=[self.PARTITION])
+        if touched - self._staged_months(staged):
+            # A month would become empty; a partition overwrite cannot empty it.
+            untouched = stored.where(~F.coalesce(self._months_filter(touched), F.lit(False)))
             whole = untouched.unionByName(staged.select(*stored.columns))
             return self._rewrite_all(whole, [])
         self.warehouse.replace_partitions(staged.select(*stored.columns), self.name,
