@@ -79,11 +79,17 @@ def staging_view_sql(model: str, path: str) -> str:
     return f"SELECT {cols} FROM parquet.`{path}`"
 
 
+def register_staging_view(spark: SparkSession, sources: SourceSet, model: str) -> DataFrame:
+    """Check a model's source against its declared schema, then expose the staged
+    model as a view that re-reads the source on every use; return the view."""
+    source, _ = STAGING[model]
+    sources.read(source)  # schema check: a missing source or column fails here
+    register_sql_view(spark, model, staging_view_sql(model, sources.paths[source]))
+    return spark.table(model)
+
+
 def register_staging_views(spark: SparkSession, sources: SourceSet) -> list[str]:
-    """Check each source against its declared schema, then expose each staged model
-    as a view that re-reads its source on every use."""
+    """Expose all seven staged models as views over their sources."""
     for model in STAGED_MODELS:
-        source, _ = STAGING[model]
-        sources.read(source)  # schema check: a missing source or column fails here
-        register_sql_view(spark, model, staging_view_sql(model, sources.paths[source]))
+        register_staging_view(spark, sources, model)
     return STAGED_MODELS

@@ -30,7 +30,13 @@ from turnstile.plans.jobs import (
     staging_layer_build as build_staging_layer,
 )
 from turnstile.plans.models import ALL_MODELS, INPUTS, INTERMEDIATE_MODELS, LazyModels
-from turnstile.plans.staging import STAGED_MODELS, rename, stage, staged_schema
+from turnstile.plans.staging import (
+    STAGED_MODELS,
+    register_staging_view,
+    rename,
+    stage,
+    staged_schema,
+)
 from turnstile.session import apply_conf, new_work_dir
 from turnstile.sources.tables import SourceSet, read_source, source_path
 from turnstile.sources.warehouse import Warehouse
@@ -81,33 +87,35 @@ def _stored_models(spark: SparkSession, source_dir: str, models: list[str]):
 
 
 # ---- staging ---------------------------------------------------------------
+# Each staged model is registered as a view (under its own name) over its
+# source file, re-read on every use, and returned.
 
 def stg_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage(_sources(spark, source_dir), "stg_sales")
+    return register_staging_view(spark, _sources(spark, source_dir), "stg_sales")
 
 
 def stg_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage(_sources(spark, source_dir), "stg_users")
+    return register_staging_view(spark, _sources(spark, source_dir), "stg_users")
 
 
 def stg_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage(_sources(spark, source_dir), "stg_events")
+    return register_staging_view(spark, _sources(spark, source_dir), "stg_events")
 
 
 def stg_venues(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage(_sources(spark, source_dir), "stg_venues")
+    return register_staging_view(spark, _sources(spark, source_dir), "stg_venues")
 
 
 def stg_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage(_sources(spark, source_dir), "stg_listings")
+    return register_staging_view(spark, _sources(spark, source_dir), "stg_listings")
 
 
 def stg_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage(_sources(spark, source_dir), "stg_categories")
+    return register_staging_view(spark, _sources(spark, source_dir), "stg_categories")
 
 
 def stg_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage(_sources(spark, source_dir), "stg_dates")
+    return register_staging_view(spark, _sources(spark, source_dir), "stg_dates")
 
 
 # ---- intermediate and marts ----------------------------------------------
