@@ -72,15 +72,37 @@ def interest_segment(sports: Column | str = "likes_sports",
             .when(shows, "Shows").otherwise("General"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check is bounded work.
-    Beyond the bound the DataFrame is returned as is and Spark picks a
-    shuffle join (AQE can still switch to a broadcast from real sizes).
-    Spark's plan-time estimate of a join of small tables multiplies their
-    sizes, so without this check a small joined dimension is never broadcast.
+BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
+
+
+def estimated_width(dtype: T.DataType) -> int:
+    """Bytes per value as Spark's size estimates count them (text: 20)."""
+    if isinstance(dtype, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(dtype, T.ShortType):
+        return 2
+    if isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType)):
+        return 4
+    if isinstance(dtype, T.DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    return 20
+
+
+def broadcast_if_small(df: DataFrame, budget_bytes: int = BROADCAST_BUDGET_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its rows provably fit a byte budget.
+
+    The row cap is the budget over Spark's estimated row width (the default
+    size of each column type), and the count stops after cap + 1 rows, so the
+    check is bounded work. Beyond the cap the DataFrame is returned as is and
+    Spark picks a shuffle join (AQE can still switch to a broadcast from real
+    sizes). This check exists because Spark's plan-time estimate of a join of
+    small tables multiplies their sizes, so a small joined dimension would
+    otherwise never be broadcast.
     """
+    row_bytes = max(8, sum(estimated_width(f.dataType) for f in df.schema.fields))
+    max_rows = max(1, budget_bytes // row_bytes)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -189,3 +189,24 @@ def mart_revenue_reconciliation(category_mart: DataFrame, event_mart: DataFrame)
     return j.select(F.coalesce(a["sale_year"], b["sale_year"]).alias("sale_year"),
                     cat.alias("category_gross"), ev.alias("event_gross"),
                     (ev - cat).alias("difference"))
+
+
+def venue_event_fill(enriched: DataFrame) -> DataFrame:
+    """Seat fill per event, summarised per venue.
+
+    Tickets are summed per (venue, event) first, so each event's fill is its
+    tickets over the venue's seats: the per-event ratio that a sales-weighted
+    fill rate does not give. Venues with 0 or NULL seats get NULL fill rates.
+    Two aggregations, both combined on the map side before their shuffles.
+    """
+    per_event = (enriched.where(F.col("venue_id").isNotNull() & F.col("event_id").isNotNull())
+                 .groupBy(*VENUE_KEYS, "event_id")
+                 .agg(F.sum("quantity_sold").alias("_tickets")))
+    seats = F.col("venue_seats")
+    fill = F.when(seats > 0, F.col("_tickets").cast("double") / seats.cast("double"))
+    return (per_event.withColumn("_fill", fill)
+            .groupBy(*VENUE_KEYS)
+            .agg(F.count(F.lit(1)).alias("total_events"),
+                 F.avg("_fill").alias("avg_event_fill_rate"),
+                 F.max("_fill").alias("max_event_fill_rate"),
+                 F.count_if(F.col("_fill") >= 1).cast("long").alias("sold_out_events")))

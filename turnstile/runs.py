@@ -177,6 +177,10 @@ def sales_by_buyer_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.sales_by_buyer_segment(m["fct_sales"], m["mart_user_segments"])
 
 
+def venue_event_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.venue_event_fill(_lazy(spark, source_dir)["int_sales_enriched"])
+
+
 def approx_top_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.approx_top_events(_lazy(spark, source_dir)["int_sales_enriched"])
 
