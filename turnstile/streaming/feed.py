@@ -31,6 +31,9 @@ _INT_RE = r"^[+-]?[0-9]+$"
 _MONEY_RE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 _TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+# Each landed file is read whole, as one text value.
+WHOLE_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("arrived_at", T.TimestampNTZType()),
@@ -162,6 +165,9 @@ class FeedIngest:
     Spark's file source lists the folder, remembers every file path it has
     handed out in the checkpoint, and gives each new file to exactly one
     micro-batch, so a name loads once and a restart resumes where it stopped.
+    The source forgets paths older than ``maxFileAge`` (a week by default),
+    after which a re-delivered name would load again; ``remember_files_for``
+    keeps them for years instead, at the cost of a larger file log.
     Each micro-batch writes its accepted rows and its file outcomes into a
     partition named by the batch id; a replayed batch overwrites its own
     partition instead of appending twice.
@@ -169,7 +175,8 @@ class FeedIngest:
 
     def __init__(self, spark: SparkSession, landing_root: str, table_path: str,
                  history_path: str, checkpoint: str, prefix: str = "sales-feed",
-                 depth: int = 4, loaded_at: datetime | str = "arrival"):
+                 depth: int = 4, loaded_at: datetime | str = "arrival",
+                 remember_files_for: str = "3650d"):
         self.spark = spark
         self.landing_root = landing_root
         self.table_path = table_path
@@ -178,6 +185,7 @@ class FeedIngest:
         self.prefix = prefix
         self.depth = depth
         self.loaded_at = loaded_at
+        self.remember_files_for = remember_files_for
 
     def _loaded_at(self) -> Column:
         if self.loaded_at == "arrival":
@@ -199,7 +207,9 @@ class FeedIngest:
 
     def run_available(self, timeout_s: float | None = None) -> None:
         """Process every file landed so far, then stop (``availableNow``)."""
-        stream = (self.spark.readStream.format("text").option("wholetext", True)
+        stream = (self.spark.readStream.format("text").schema(WHOLE_FILE_SCHEMA)
+                  .option("wholetext", True)
+                  .option("maxFileAge", self.remember_files_for)
                   .load(_landing_glob(self.landing_root, self.prefix, self.depth))
                   .select("value", "_metadata"))
         query = (stream.writeStream.foreachBatch(self._write_batch)
