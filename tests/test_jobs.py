@@ -47,3 +47,20 @@ def test_full_refresh_equals_fact(spark, sf0001):
     a = sorted(tuple(r) for r in runs.sales_fact_full_refresh(spark, sf0001).collect())
     b = sorted(tuple(r) for r in runs.fct_sales(spark, sf0001).collect())
     assert a == b
+
+
+def test_incremental_refresh_keeps_the_fact(spark, sf0001):
+    from turnstile.plans.jobs import WarehouseJob
+    from turnstile.session import new_work_dir
+    from turnstile.sources.tables import SourceSet
+    from turnstile.sources.warehouse import Warehouse
+
+    sources = SourceSet.from_folder(spark, sf0001)
+    job = WarehouseJob(spark, sources, Warehouse(spark, new_work_dir(spark, "test-refresh")))
+    models = ["stg_sales", "stg_events", "stg_categories", "stg_venues", "stg_dates",
+              "int_sales_enriched", "fct_sales"]
+    first = {r["model"]: r["rows"] for r in job.refresh(models, gate=False).collect()}
+    again = WarehouseJob(spark, sources, job.warehouse)
+    second = {r["model"]: r["rows"] for r in
+              again.refresh(models, gate=False, full_refresh=False).collect()}
+    assert second["fct_sales"] == first["fct_sales"]

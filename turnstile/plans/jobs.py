@@ -121,12 +121,14 @@ class WarehouseJob:
 
     # ---- whole runs ----------------------------------------------------------
     def refresh(self, models: list[str] | None = None, snapshot_ts: datetime | None = None,
-                gate: bool = True) -> DataFrame:
+                gate: bool = True, full_refresh: bool = True) -> DataFrame:
         """Build models in dependency order, checking each right after its write.
 
         With ``gate``, a model is built only if every model it reads was built
-        and failed no check; otherwise it is reported as skipped. Returns one
-        row per model: (model, rows, failed_checks, status).
+        and failed no check; otherwise it is reported as skipped. With
+        ``full_refresh=False`` and a fact already stored, the fact is loaded
+        incrementally instead of rebuilt. Returns one row per model:
+        (model, rows, failed_checks, status).
         """
         results: list[tuple[str, int | None, int | None, str]] = []
         passed: set[str] = set()
@@ -135,7 +137,11 @@ class WarehouseJob:
                 results.append((model, None, None, "skipped"))
                 continue
             try:
-                df = self.build_model(model, snapshot_ts)
+                if model == "fct_sales" and not full_refresh and self.warehouse.exists(
+                        "fct_sales", self.namespace("fct_sales")):
+                    df = self._load_fact_from(self.read_model("int_sales_enriched"))
+                else:
+                    df = self.build_model(model, snapshot_ts)
             except ContractViolation:
                 results.append((model, None, 1, "fail"))
                 continue
@@ -174,6 +180,16 @@ class WarehouseJob:
         self.build_model("mart_sales_by_category")
         return fact
 
+    def _load_fact_from(self, enriched: DataFrame) -> DataFrame:
+        """Incremental fact load from a given enriched table (mart rebuilt by the run)."""
+        table = self.fact_table()
+        cutoff = table.cutoff(self.lookback)
+        batch = enforce_contract(build("fct_sales", {"int_sales_enriched": enriched})
+                                 .where(cutoff.batch_filter("sale_at")), "fct_sales")
+        fact = table.load(batch)
+        self.built["fct_sales"] = fact
+        return fact
+
     def full_refresh_fact(self) -> DataFrame:
         """Backfill: rebuild the fact from all sources, replace it, rebuild its mart."""
         table = self.fact_table()
