@@ -52,10 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    # spark.checkpoint.dir cannot change in a running session; the fallback
+    # folder is registered with the SparkContext, which then reports it.
     root = tempfile.mkdtemp(prefix="turnstile-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    return (spark.sparkContext.getCheckpointDir() or root).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
