@@ -83,14 +83,25 @@ def mart_top_events(enriched: DataFrame) -> DataFrame:
                           _ratio_as_double("net_revenue", "total_tickets_sold"))
 
 
-def approx_top_events(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The event mart with a HyperLogLog estimate of distinct sales.
+# Size of the distinct-count sketches: 2^14 buckets, about 0.8% standard error.
+# Small groups stay in the sketch's sparse list form, which is near exact.
+HLL_LG_K = 14
 
-    One aggregation with no distinct step: every aggregate combines on the map
-    side, which matters when a few events hold a large share of all sales.
+
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-NULL values, from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_top_events(enriched: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """The event mart with an HLL-sketch estimate of distinct sales.
+
+    One aggregation with no distinct step: every aggregate, the sketch
+    included, combines on the map side, which matters when a few events hold
+    a large share of all sales. Sketches of small groups stay small.
     """
     return enriched.groupBy(*EVENT_KEYS).agg(
-        F.approx_count_distinct("sale_id", rsd).cast("double").alias("total_sales"),
+        approx_distinct("sale_id", lg_k).alias("total_sales"),
         F.sum("quantity_sold").alias("total_tickets_sold"),
         F.sum("price_paid").alias("gross_revenue"),
         F.sum("net_revenue").alias("net_revenue"))
@@ -130,14 +141,14 @@ def mart_venue_performance(enriched: DataFrame, integer_division: bool = False)
     return _finish_venue(agg, integer_division)
 
 
-def approx_venue_performance(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The venue mart with HyperLogLog estimates of distinct events and sales.
+def approx_venue_performance(enriched: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """The venue mart with HLL-sketch estimates of distinct events and sales.
 
-    Avoids the row expansion that two exact distinct counts need.
+    Avoids the row expansion and (group, id) shuffles that two exact distinct
+    counts need.
     """
     agg = enriched.where(F.col("venue_id").isNotNull()).groupBy(*VENUE_KEYS).agg(
-        *_venue_measures(F.approx_count_distinct("event_id", rsd).cast("double"),
-                         F.approx_count_distinct("sale_id", rsd).cast("double")))
+        *_venue_measures(approx_distinct("event_id", lg_k), approx_distinct("sale_id", lg_k)))
     return _finish_venue(agg, False)
 
 
