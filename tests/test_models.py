@@ -115,3 +115,21 @@ def test_ranking_ties_share_rank_and_nulls_last(spark):
     df = spark.createDataFrame(rows, "event_id bigint, sale_year smallint, gross_revenue decimal(18,2)")
     got = {r["event_id"]: r["revenue_rank"] for r in marts.top_events_ranked(df).collect()}
     assert got == {1: 1, 2: 1, 3: 3, 4: 4, 5: 1}
+
+
+def test_ranking_over_few_buckets_matches_brute_force(spark):
+    import random
+    rng = random.Random(3)
+    rows = [(i, rng.choice([2025, 2026, None]),
+             None if rng.random() < 0.05 else D(rng.choice([5, 7, 7, 9, 12, 12, 12, 40]) * 100) / 100)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "event_id bigint, sale_year smallint, gross_revenue decimal(18,2)")
+    got = {r["event_id"]: r["revenue_rank"] for r in marts.top_events_ranked(df, buckets=4).collect()}
+
+    def rank(year, value):
+        same = [g for _, y, g in rows if y == year]
+        if value is None:
+            return 1 + sum(g is not None for g in same)
+        return 1 + sum(g is not None and g > value for g in same)
+
+    assert got == {i: rank(y, g) for i, y, g in rows}

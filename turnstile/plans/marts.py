@@ -152,15 +152,51 @@ def approx_venue_performance(enriched: DataFrame, lg_k: int = HLL_LG_K) -> DataF
     return _finish_venue(agg, False)
 
 
-def top_events_ranked(top_events: DataFrame) -> DataFrame:
+RANK_BUCKETS = 256
+
+
+def top_events_ranked(top_events: DataFrame, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Event-year rows ranked by gross revenue within each sale year.
 
-    Ties share a rank and the next rank skips; NULL revenue ranks last. The
-    window is partitioned by year, one partition per year of the event mart
-    (an aggregate, far smaller than the sales it summarises).
+    rank = 1 + rows of the same year (NULL year is one year) with strictly
+    greater revenue; ties share a rank, the next rank skips, and NULL revenue
+    ranks after all others. No year is sorted in one task: each year's
+    revenues are cut into value buckets at approximate percentiles, rows are
+    counted per bucket (a small years x buckets table whose running sums give
+    the rows above each bucket), and only the distinct values inside one
+    bucket are ordered. Equal values always share a bucket, so ranks are exact
+    whatever the bucket sizes.
     """
-    w = Window.partitionBy("sale_year").orderBy(F.col("gross_revenue").desc_nulls_last())
-    return top_events.withColumn("revenue_rank", F.rank().over(w))
+    year, gross = "sale_year", "gross_revenue"
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = (top_events.where(F.col(gross).isNotNull()).groupBy(year)
+              .agg(F.percentile_approx(F.col(gross).cast("double"), fractions).alias("_bounds")))
+    counted = top_events.groupBy(year, gross).agg(F.count(F.lit(1)).alias("_n"))
+    values = (counted.join(bounds.withColumnRenamed(year, "_by"),
+                           counted[year].eqNullSafe(F.col("_by")), "left").drop("_by"))
+    # Bucket 0 holds the largest values; NULL revenue gets a bucket after all others.
+    above = F.size(F.filter(F.coalesce(F.col("_bounds"), F.array().cast("array<double>")),
+                            lambda bnd: bnd >= F.col(gross).cast("double")))
+    values = values.withColumn(
+        "_bucket", F.when(F.col(gross).isNull(), F.lit(buckets)).otherwise(above)).drop("_bounds")
+    per_bucket = values.groupBy(year, "_bucket").agg(F.sum("_n").alias("_bucket_rows"))
+    w_buckets = (Window.partitionBy(year).orderBy("_bucket")
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_bucket.withColumn(
+        "_rows_above", F.coalesce(F.sum("_bucket_rows").over(w_buckets), F.lit(0))).drop("_bucket_rows")
+    w_values = (Window.partitionBy(year, "_bucket").orderBy(F.col(gross).desc_nulls_last())
+                .rowsBetween(Window.unboundedPreceding, -1))
+    greater = values.withColumn("_greater", F.coalesce(F.sum("_n").over(w_values), F.lit(0)))
+    off = offsets.withColumnRenamed(year, "_oy").withColumnRenamed("_bucket", "_ob")
+    ranked_values = (greater.join(off, greater[year].eqNullSafe(F.col("_oy"))
+                                  & (greater["_bucket"] == F.col("_ob")))
+                     .select(year, gross, (1 + F.col("_rows_above") + F.col("_greater"))
+                             .cast("int").alias("revenue_rank")))
+    rv = ranked_values.alias("rv")
+    t = top_events.alias("t")
+    joined = t.join(rv, F.col(f"t.{year}").eqNullSafe(F.col(f"rv.{year}"))
+                    & F.col(f"t.{gross}").eqNullSafe(F.col(f"rv.{gross}")))
+    return joined.select("t.*", "rv.revenue_rank")
 
 
 def sales_by_buyer_segment(fact: DataFrame, segments: DataFrame) -> DataFrame:
