@@ -212,7 +212,13 @@ def sales_by_buyer_segment(fact: DataFrame, segments: DataFrame) -> DataFrame:
         F.sum("price_paid").alias("_gross"),
         F.sum("net_revenue").alias("_net"))
     seg = segments.select(F.col("user_id").alias("_user"), "buyer_segment")
-    joined = per_sale.join(seg, F.col("buyer_id") == F.col("_user"), "left")
+    # NULL buyers match no user; they skip the join instead of all landing in
+    # one shuffle partition of it.
+    known = (per_sale.where(F.col("buyer_id").isNotNull())
+             .join(seg, F.col("buyer_id") == F.col("_user"), "left").drop("_user"))
+    unknown = (per_sale.where(F.col("buyer_id").isNull())
+               .withColumn("buyer_segment", F.lit(None).cast("string")))
+    joined = known.unionByName(unknown)
     return joined.groupBy("buyer_segment", "category_group").agg(
         F.sum("_rows").cast("long").alias("sale_rows"),
         F.count_distinct("sale_id").alias("total_sales"),

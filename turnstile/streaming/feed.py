@@ -167,7 +167,9 @@ class FeedIngest:
     micro-batch, so a name loads once and a restart resumes where it stopped.
     The source forgets paths older than ``maxFileAge`` (a week by default),
     after which a re-delivered name would load again; ``remember_files_for``
-    keeps them for years instead, at the cost of a larger file log.
+    keeps them for years instead, at the cost of a larger file log. Each
+    micro-batch takes at most ``max_files_per_batch`` files, so a backlog is
+    worked off in bounded batches.
     Each micro-batch writes its accepted rows and its file outcomes into a
     partition named by the batch id; a replayed batch overwrites its own
     partition instead of appending twice.
@@ -176,7 +178,7 @@ class FeedIngest:
     def __init__(self, spark: SparkSession, landing_root: str, table_path: str,
                  history_path: str, checkpoint: str, prefix: str = "sales-feed",
                  depth: int = 4, loaded_at: datetime | str = "arrival",
-                 remember_files_for: str = "3650d"):
+                 remember_files_for: str = "3650d", max_files_per_batch: int = 1000):
         self.spark = spark
         self.landing_root = landing_root
         self.table_path = table_path
@@ -186,6 +188,7 @@ class FeedIngest:
         self.depth = depth
         self.loaded_at = loaded_at
         self.remember_files_for = remember_files_for
+        self.max_files_per_batch = max_files_per_batch
 
     def _loaded_at(self) -> Column:
         if self.loaded_at == "arrival":
@@ -210,6 +213,7 @@ class FeedIngest:
         stream = (self.spark.readStream.format("text").schema(WHOLE_FILE_SCHEMA)
                   .option("wholetext", True)
                   .option("maxFileAge", self.remember_files_for)
+                  .option("maxFilesPerTrigger", self.max_files_per_batch)
                   .load(_landing_glob(self.landing_root, self.prefix, self.depth))
                   .select("value", "_metadata"))
         query = (stream.writeStream.foreachBatch(self._write_batch)
