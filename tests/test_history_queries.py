@@ -48,3 +48,14 @@ def test_as_of_and_integrity(spark, sf001):
     assert {r["user_id"]: r["city"] for r in got} == expect
     assert len(got) == len(expect)
     assert runs.snapshot_integrity_check(spark, sf001).count() == 0
+
+
+def test_history_does_not_depend_on_session_time_zone(spark, sf0001):
+    utc = sorted(tuple(r) for r in runs.users_history_snapshot(spark, sf0001).collect())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(tuple(r) for r in runs.users_history_snapshot(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert other == utc

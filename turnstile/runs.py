@@ -13,6 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions.columns import ts_literal
 from turnstile.operators import contracts, quality
 from turnstile.operators.freshness import source_freshness as freshness_report
 from turnstile.operators.history import as_of, integrity_violations
@@ -303,7 +304,7 @@ def _extract_history(spark: SparkSession, source_dir: str):
     times = [r[0] for r in extracts.select("extracted_at").distinct()
              .orderBy("extracted_at").collect()]
     for t in times:
-        source = rename(extracts.where(F.col("extracted_at") == t), "stg_users")
+        source = rename(extracts.where(F.col("extracted_at") == ts_literal(t)), "stg_users")
         history.apply(source, t)
     return history
 

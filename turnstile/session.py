@@ -30,13 +30,25 @@ def build_session(master: str | None = None, app_name: str = "turnstile",
     for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    apply_conf(spark)
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
     return spark
 
 
+# Settings applied to a caller's running session: adaptive execution only. The
+# jobs do not depend on the session time zone (timestamps are time-zone free)
+# and every partitioned write names its own overwrite mode, so neither is
+# changed behind the caller's back.
+RUNTIME_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
 def apply_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the jobs rely on to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
+    """Turn on adaptive execution (re-planned joins, split skewed partitions)."""
+    for key, value in RUNTIME_CONF.items():
         spark.conf.set(key, value)
 
 
