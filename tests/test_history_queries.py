@@ -1,5 +1,7 @@
 """User history over the member extracts against a plain-Python type-2 history."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 
 from turnstile import runs
@@ -51,11 +53,11 @@ def test_as_of_and_integrity(spark, sf001):
 
 
 def test_history_does_not_depend_on_session_time_zone(spark, sf0001):
-    utc = sorted(tuple(r) for r in runs.users_history_snapshot(spark, sf0001).collect())
+    utc = Counter(tuple(r) for r in runs.users_history_snapshot(spark, sf0001).collect())
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        other = sorted(tuple(r) for r in runs.users_history_snapshot(spark, sf0001).collect())
+        other = Counter(tuple(r) for r in runs.users_history_snapshot(spark, sf0001).collect())
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert other == utc
