@@ -9,6 +9,7 @@ labellers' thresholds and scores every document.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from operator import eq
 
@@ -22,6 +23,7 @@ from turnstile.llm.common import Memo, in_slices, stored
 
 SAMPLE_DOCS = 12_000  # the scorer is trained on so many documents, chosen by a hash of their id
 BUCKETS = 1 << 12
+FEW_WORDS = 12
 LABELLERS = ("repeated_words", "few_distinct_words", "odd_marks", "separators", "capitals", "letters", "word_length")
 
 
@@ -44,10 +46,15 @@ def measure(text: str | None) -> tuple[float, ...]:
 
 
 def votes(text: str | None) -> tuple[int, ...]:
-    """+1 good, -1 bad, 0 no opinion; in the order of ``LABELLERS``. An empty text is bad."""
+    """+1 good, -1 bad, 0 no opinion; in the order of ``LABELLERS``.
+
+    An empty text is bad. Of one with few words, shares say little, so there is no opinion.
+    """
     repeated, distinct, marks, bars, upper, alpha, length = measure(text)
     if not length:
         return (-1,) * len(LABELLERS)
+    if len(text.split(maxsplit=FEW_WORDS)) < FEW_WORDS:
+        return (0,) * len(LABELLERS)
     judge = lambda bad, good: -1 if bad else int(good)
     return (judge(repeated > 0.15, repeated < 0.05), judge(distinct < 0.25, distinct > 0.5),
             judge(marks > 0.15, marks < 0.02), judge(bars > 0.15, bars < 0.02),
@@ -81,11 +88,20 @@ def posterior(patterns: np.ndarray, model: tuple[np.ndarray, np.ndarray, float])
     return 1 / (1 + np.exp(np.clip(gap + np.log((1 - share) / share), -50, 50)))
 
 
+_KINDS = str.maketrans({chr(c): "A" if chr(c).isupper() else "a" if chr(c).isalpha() else "0"
+                        for c in range(0x250) if chr(c).isalnum()})
+_RUNS = re.compile(r"([Aa0])\1+")
+
+
 def _shape(word: str) -> int:
-    """The bucket of a word's shape: kinds of characters in order, runs as one, marks as they are."""
-    kinds = ["A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:40]]
-    runs = [c for c, before in zip(kinds, ["", *kinds]) if c != before]
-    return xxhash.xxh32_intdigest("".join(runs).encode("utf-8", "replace")) % (BUCKETS - 64)
+    """The bucket of a word's shape: letters and digits as runs of their kind, marks as they are.
+
+    A single mark of prose at the end makes no difference.
+    """
+    kinds = _RUNS.sub(r"\1", word[:40].translate(_KINDS))
+    if len(kinds) > 1 and kinds[-1] in ".,;:?" and kinds[-2].isalpha():
+        kinds = kinds[:-1]
+    return xxhash.xxh32_intdigest(kinds.encode("utf-8", "replace")) % (BUCKETS - 64)
 
 
 _SHAPES = Memo(_shape, 300_000)
@@ -97,22 +113,31 @@ def features(text: str | None) -> dict[int, float]:
     if not words:
         return {BUCKETS - 1: 1.0}
     buckets, n = np.unique(np.fromiter(map(_SHAPES.__getitem__, words), np.int64, len(words)), return_counts=True)
-    found = dict(zip(buckets.tolist(), (n / len(words)).tolist()))
+    found = dict(zip(buckets.tolist(), (n / (len(words) + FEW_WORDS)).tolist()))  # few words weigh less
+    if len(words) < FEW_WORDS:
+        return found
     found[BUCKETS - 64 + int(10 * sum(map(eq, words, words[1:])) / len(words))] = 1.0
     found[BUCKETS - 48 + int(min(1.0, len(set(words)) / len(words) ** 0.85) * 10)] = 1.0
     return found
 
 
 def train_scorer(rows: list[dict[int, float]], targets: np.ndarray, passes: int = 300) -> np.ndarray:
-    """Logistic regression on soft targets; the weight of bucket ``BUCKETS`` is the constant."""
+    """Logistic regression on soft targets.
+
+    The weight of bucket ``BUCKETS`` is the constant. It stays at the odds of a
+    document of which nothing is known, so that little text means little change.
+    """
     width = BUCKETS + 1
     row = np.repeat(np.arange(len(rows)), [len(r) + 1 for r in rows])
     column = np.fromiter((c for r in rows for c in (*r, BUCKETS)), np.int64, len(row))
     value = np.fromiter((v for r in rows for v in (*r.values(), 1.0)), float, len(row))
     weights, first, second = np.zeros(width), np.zeros(width), np.zeros(width)
+    known_good = np.clip(targets.mean(), 0.6, 0.95)
+    weights[BUCKETS] = np.log(known_good / (1 - known_good))
     for step in range(1, passes + 1):
         score = 1 / (1 + np.exp(-np.bincount(row, weights[column] * value, len(rows))))
         slope = np.bincount(column, (score - targets)[row] * value, width) / len(rows) + 1e-5 * weights
+        slope[BUCKETS] = 0.0
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         weights -= 0.2 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-9)
     return weights

@@ -57,7 +57,7 @@ class ToxicityModel:
 
 
 def train(buckets: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray,
-          passes: int = 200, penalty: float = 2e-4) -> ToxicityModel:
+          passes: int = 200, penalty: float = 3e-5) -> ToxicityModel:
     """Fit sentence weights to document labels through the noisy-or.
 
     ``buckets`` holds the words of all sentences, ``sentence`` the sentence of each
