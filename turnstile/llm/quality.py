@@ -113,7 +113,8 @@ def features(text: str | None) -> dict[int, float]:
     if not words:
         return {BUCKETS - 1: 1.0}
     buckets, n = np.unique(np.fromiter(map(_SHAPES.__getitem__, words), np.int64, len(words)), return_counts=True)
-    found = dict(zip(buckets.tolist(), (n / (len(words) + FEW_WORDS)).tolist()))  # few words weigh less
+    certain = (len(words) / (len(words) + FEW_WORDS)) ** 2  # few words say little
+    found = dict(zip(buckets.tolist(), (n / len(words) * certain).tolist()))
     if len(words) < FEW_WORDS:
         return found
     found[BUCKETS - 64 + int(10 * sum(map(eq, words, words[1:])) / len(words))] = 1.0

@@ -9,10 +9,12 @@ finds out which sentences offend, and the model can point at them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,74 +58,94 @@ class ToxicityModel:
         return np.array([self.constant + sum(map(self._words.__getitem__, s.split())) for s in found])
 
 
-def train(buckets: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray,
-          passes: int = 200, penalty: float = 3e-5) -> ToxicityModel:
-    """Fit sentence weights to document labels through the noisy-or.
+def train(column: np.ndarray, row: np.ndarray, document: np.ndarray, toxic: np.ndarray, weights: np.ndarray,
+          passes: int = 200, penalty: float = 3e-5) -> tuple[np.ndarray, float]:
+    """Fit word weights and the constant to document labels through the noisy-or.
 
-    ``buckets`` holds the words of all sentences, ``sentence`` the sentence of each
-    word, ``document`` the document of each sentence. Only words that are commoner
-    in toxic documents get a weight: a sentence isn't made harmless by others.
+    ``column`` and ``row`` say which weight counts in which sentence, ``document``
+    has the document of each sentence, and ``weights`` where to start. No weight
+    falls below zero: a sentence isn't made harmless by its other words.
     """
-    seen = np.unique(document[sentence].astype(np.int64) * BUCKETS + buckets)
-    in_toxic = toxic[seen // BUCKETS].astype(float)
-    often_toxic = np.bincount(seen % BUCKETS, in_toxic, BUCKETS)
-    often = np.bincount(seen % BUCKETS, minlength=BUCKETS)
-    base = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    lift = (often_toxic + base) / (often + 1) / base
-    used = np.flatnonzero((often_toxic >= 3) & (lift > 1.5))
-    place = np.full(BUCKETS, -1)
-    place[used] = np.arange(len(used))
-    held = place[buckets] >= 0
-    column, row = place[buckets[held]], sentence[held]
-    weights, constant = 0.5 * np.log(lift[used]), -6.0
-    first, second = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
+    constant = -6.0
+    first, second = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, passes + 1):
         odds = constant + np.bincount(row, weights[column], len(document))
         chance = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         harmless = np.exp(-np.bincount(document, np.logaddexp(0, odds), len(toxic)))
         pull = np.where(toxic, -harmless / np.maximum(1 - harmless, 1e-9), 1.0)
         slope = chance * pull[document] / len(toxic)
-        slopes = np.append(np.bincount(column, slope[row], len(used)) + penalty * np.sign(weights), slope.sum())
+        slopes = np.append(np.bincount(column, slope[row], len(weights)) + penalty, slope.sum())
         first, second = 0.9 * first + 0.1 * slopes, 0.99 * second + 0.01 * slopes ** 2
         move = 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-9)
         weights, constant = np.maximum(weights - move[:-1], 0.0), constant - move[-1]
-    return ToxicityModel(used[weights > 0], weights[weights > 0], float(constant))
+    return weights, float(constant)
 
 
-def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket how many documents, and how many toxic ones, have it."""
     memo = Memo(_buckets, 300_000)
     for batch in in_slices(batches, 500):
-        buckets, sizes = [], []
-        for text in batch.column(1).to_pylist():
-            found = [{b for word in s.split() for b in memo[word]} for s in sentences(text)]
-            sizes.append([len(s) for s in found])
-            buckets.append([b for s in found for b in s])
+        often, toxic = Counter(), Counter()
+        for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            found = {b for word in set(text.split()) for b in memo[word]}
+            often.update(found)
+            if label > 0:
+                toxic.update(found)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(buckets, pa.list_(pa.int32())), pa.array(sizes, pa.list_(pa.int32()))],
-            ["toxic", "buckets", "sizes"])
+            [pa.array(often.keys(), pa.int32()), pa.array(often.values(), pa.int64()),
+             pa.array([toxic[b] for b in often], pa.int64())], ["bucket", "often", "often_toxic"])
+
+
+def _featurise(place: dict[int, int]):
+    """The places of the wanted buckets in each document, and the sentence of each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = Memo(lambda word: [place[b] for b in _buckets(word) if b in place], 300_000)
+        for batch in in_slices(batches, 500):
+            columns, rows, sizes = [], [], []
+            for text in batch.column(1).to_pylist():
+                found = sentences(text)
+                pairs = [(c, i) for i, s in enumerate(found) for c in {c for word in s.split() for c in memo[word]}]
+                columns.append([c for c, _ in pairs])
+                rows.append([i for _, i in pairs])
+                sizes.append(len(found))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(columns, pa.list_(pa.int32())),
+                 pa.array(rows, pa.list_(pa.int32()))], ["toxic", "sentences", "columns", "rows"])
+    return run
 
 
 def train_toxicity_model(labelled: DataFrame) -> ToxicityModel:
     """A model from rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
-    Trains on about ``SAMPLE_DOCS`` of them. Rows without a text or label are left
-    out. Without any toxic document the model calls everything harmless.
+    Trains on about ``SAMPLE_DOCS`` of them. Only words that are commoner in toxic
+    documents can get a weight. Rows without a text or label are left out. Without
+    any toxic document the model calls everything harmless.
     """
     rows = labelled.where("text is not null and toxic is not null").select(
         "doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
     total = rows.count()
     if total > SAMPLE_DOCS:
         rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * SAMPLE_DOCS / total))
-    sample = (rows.select("toxic", "text").mapInArrow(_featurise, "toxic int, buckets array<int>, sizes array<int>")
-              .toArrow().combine_chunks())
-    toxic = sample.column("toxic").to_numpy() > 0
-    if not toxic.any():
+    rows = rows.select("toxic", "text")
+    used = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("toxic") > 0).alias("toxic")).first()
+    if not used["toxic"]:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -20.0)
-    flat = lambda name: pa.concat_arrays(sample.column(name).chunks).flatten().to_numpy()
-    sizes = flat("sizes")
-    n_sentences = pa.compute.list_value_length(sample.column("sizes")).to_numpy()
-    return train(flat("buckets"), np.repeat(np.arange(len(sizes)), sizes),
-                 np.repeat(np.arange(len(toxic)), n_sentences), toxic)
+    base = (used["toxic"] + 0.5) / (used["n"] + 1)
+    lift = (F.sum("often_toxic") + base) / (F.sum("often") + 1) / base
+    telling = (rows.mapInArrow(_count_words, "bucket int, often long, often_toxic long").groupBy("bucket")
+               .agg(lift.alias("lift"), F.sum("often_toxic").alias("often_toxic"))
+               .where("often_toxic >= 3 and lift > 1.5").orderBy("bucket").toArrow())  # of at most BUCKETS
+    buckets = telling.column("bucket").to_numpy().astype(np.int64)
+    sample = rows.mapInArrow(_featurise({int(b): i for i, b in enumerate(buckets)}),
+                             "toxic int, sentences long, columns array<int>, rows array<int>").toArrow()
+    flat = lambda name: pa.concat_arrays([c.flatten() for c in sample.column(name).chunks]).to_numpy()
+    sizes = sample.column("sentences").to_numpy()
+    words = pc.list_value_length(sample.column("columns")).to_numpy()
+    weights, constant = train(
+        flat("columns"), flat("rows") + np.repeat(np.cumsum(sizes) - sizes, words),
+        np.repeat(np.arange(len(sizes)), sizes), sample.column("toxic").to_numpy() > 0,
+        0.5 * np.log(telling.column("lift").to_numpy()))
+    return ToxicityModel(buckets[weights > 0], weights[weights > 0], constant)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
