@@ -97,3 +97,20 @@ def test_batch_load_stamps_the_given_time(spark, tmp_path):
     df = load_feed_batch(spark, landing, now)
     assert df.count() == 2
     assert df.select(F.collect_set("loaded_at")).first()[0] == [now]
+
+
+def test_files_load_at_any_depth_and_every_arrival_is_reported(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    ingest = FeedIngest(spark, landing, str(tmp_path / "feed"), str(tmp_path / "loads"), str(tmp_path / "checkpoint"))
+    names = ["sales-feed/a.csv", "sales-feed/2026/b.csv", "sales-feed/2026/02/04/c.csv"]
+    times = [dt.datetime(2026, 2, day) for day in (4, 5, 6)]
+    for name in names:
+        _land(landing, name, f"{FEED_HEADER}\n{GOOD}", times[0])
+    ingest.run_available()
+    for at in times[1:]:  # one name lands three times
+        _land(landing, names[0], FEED_HEADER, at)
+        ingest.run_available()
+    assert sorted(r["file_name"] for r in ingest.table().collect()) == sorted(names)
+    history = sorted((r["file_name"], r["arrived_at"], r["status"]) for r in ingest.load_history().collect())
+    assert history == sorted([(n, times[0], "loaded") for n in names] + [(names[0], at, "skipped") for at in times[1:]])
+    assert load_feed_batch(spark, landing, times[0]).count() == 2

@@ -61,6 +61,12 @@ def test_stored_table_adds_new_batch_columns(spark):
     rows = {r["sale_id"]: (r["v"], r["ingest_run"]) for r in out.collect()}
     assert rows == {1: ("a", None), 2: (None, "run-2")}
 
+    # Opened again with the declared columns only, it keeps the added one and its values.
+    again = IncrementalTable(wh, "t", "marts", "sale_id", "sale_at", table.schema[:3])
+    out = again.load(_events(spark, [(3, TS(2026, 2, 3), "c")]))
+    rows = {r["sale_id"]: (r["v"], r["ingest_run"]) for r in out.collect()}
+    assert rows == {1: ("a", None), 2: (None, "run-2"), 3: ("c", None)}
+
 
 def test_stored_table_rewrites_a_month_that_empties(spark):
     wh = Warehouse(spark, new_work_dir(spark, "test-incremental"))

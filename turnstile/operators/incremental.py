@@ -111,8 +111,13 @@ class IncrementalTable:
         self.schema = schema
 
     def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields)
-                            + [T.StructField(self.PARTITION, T.IntegerType())])
+        """The declared columns, those that earlier loads added, and the partition column."""
+        fields = list(self.schema.fields)
+        if self.warehouse.exists(self.name, self.namespace):
+            declared = {f.name for f in fields} | {self.PARTITION}
+            stored = self.warehouse.read(self.name, self.namespace).schema
+            fields += [f for f in stored.fields if f.name not in declared]
+        return T.StructType(fields + [T.StructField(self.PARTITION, T.IntegerType())])
 
     def read_stored(self) -> DataFrame:
         """Stored rows including the partition column."""
@@ -151,7 +156,10 @@ class IncrementalTable:
     def load(self, batch: DataFrame) -> DataFrame:
         """Upsert ``batch`` by key and return the table as stored afterwards."""
         stored = self.read_stored()
-        new_cols = append_new_columns(self.schema, batch)
+        new_cols = append_new_columns(stored.schema, batch)
+        lacking = {f.name: F.lit(None).cast(f.dataType) for f in stored.schema.fields
+                   if f.name not in batch.columns and f.name != self.PARTITION}
+        batch = batch.withColumns(lacking) if lacking else batch
         # Stage the batch once: it is read for its keys, its months and its rows.
         batch_p = self.warehouse.stage(batch.withColumn(self.PARTITION, month_key(self.ts)),
                                        f"{self.name}__batch", self.namespace)

@@ -1,119 +1,92 @@
 """Personalised event recommendations from purchases and user segments.
 
-Two ways to rank unseen events, both built with Spark:
-
-* Collaborative: implicit-feedback ALS (Spark MLlib) over buyer x event
-  purchase strength (tickets bought). MLlib factorises in blocks and keeps a
-  bounded top-n per user, so no user x event matrix is materialised. It is
-  used for users with enough history (``min_history`` distinct events).
-* Segment popularity: the most sold events of the category group matching
-  the user's interest segment ('General' takes all groups). The top-n per
-  group is a small table (groups x n) broadcast to the users. It serves users
-  with little or no history.
-
-Events a user already bought are never recommended. Every user of the
-segment table gets up to ``k`` rows: (user_id, event_id, rank, score, source,
-buyer_segment, seller_segment, interest_segment).
+A user's taste is a share of tickets for each category group. It is learned from
+the user's own purchases and, where those are few, from the purchases of all
+users with the same buyer, seller and interest segments. Upcoming events are
+ranked within their group by tickets sold so far; a user's score for an event is
+the taste for its group times the event's share of the group's best seller.
+
+No user is compared with every event. For each group a user meets only the
+first events of its ranking: ``k`` more than the user has already bought there,
+which always leaves ``k`` new ones if there are as many.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-INT_MAX = 2 ** 31 - 1
-# Category group each interest segment maps to; General takes any group.
-SEGMENT_GROUP = {"Sports": "Sports", "Concerts": "Concerts", "Shows": "Shows"}
+from turnstile.functions.columns import ts_literal
+
+SEGMENTS = ["buyer_segment", "seller_segment", "interest_segment"]
+_GROUP = "coalesce(max(category_group), 'Other')"
 
 
-def purchase_strength(enriched: DataFrame, users: DataFrame) -> DataFrame:
-    """(user_id, event_id, strength): tickets bought per known buyer and known event."""
-    known = users.select(F.col("user_id").alias("_u")).distinct()
+def purchases(enriched: DataFrame) -> DataFrame:
+    """(user_id, event_id, category_group, tickets) for every known buyer and event."""
     return (enriched.where(F.col("buyer_id").isNotNull() & F.col("event_id").isNotNull())
-            .join(known, F.col("buyer_id") == F.col("_u"), "left_semi")
             .groupBy(F.col("buyer_id").alias("user_id"), "event_id")
-            .agg(F.sum(F.coalesce(F.col("quantity_sold").cast("double"), F.lit(1.0)))
-                 .alias("strength"))
-            .where(F.col("strength") > 0))
-
-
-def fit_als(strength: DataFrame, rank: int = 8, max_iter: int = 10, reg: float = 0.1,
-            alpha: float = 1.0, seed: int = 7):
-    """Fit implicit ALS; ids must fit in 32 bits (MLlib's id type)."""
-    bounds = strength.agg(F.max("user_id").alias("u"), F.max("event_id").alias("e"),
-                          F.min("user_id").alias("mu"), F.min("event_id").alias("me")).first()
-    if bounds["u"] is not None and (max(bounds["u"], bounds["e"]) > INT_MAX
-                                    or min(bounds["mu"], bounds["me"]) < 0):
-        raise ValueError("user or event ids outside the 32-bit range ALS accepts")
-    data = strength.select(F.col("user_id").cast("int").alias("u"),
-                           F.col("event_id").cast("int").alias("e"), "strength")
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True,
-              userCol="u", itemCol="e", ratingCol="strength", coldStartStrategy="drop",
-              nonnegative=True, seed=seed)
-    return als.fit(data)
-
-
-def collaborative(model, strength: DataFrame, n: int) -> DataFrame:
-    """Top-n unseen events per user with purchases, ranked by ALS score."""
-    bought = strength.select("user_id", "event_id")
-    # Over-fetch, then drop events the user already bought.
-    recs = (model.recommendForAllUsers(2 * n)
-            .select(F.col("u").cast("long").alias("user_id"), F.explode("recommendations").alias("r"))
-            .select("user_id", F.col("r.e").cast("long").alias("event_id"),
-                    F.col("r.rating").cast("double").alias("score")))
-    unseen = recs.join(bought, ["user_id", "event_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("event_id"))
-    return unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-
-
-def popular_by_group(enriched: DataFrame, n: int) -> DataFrame:
-    """Top-n events by tickets sold per category group, plus an overall list (group NULL)."""
-    per_event = (enriched.where(F.col("event_id").isNotNull())
-                 .groupBy("event_id", "category_group")
-                 .agg(F.sum("quantity_sold").alias("tickets")))
-    order = [F.col("tickets").desc_nulls_last(), F.col("event_id")]
-    by_group = (per_event.where(F.col("category_group").isNotNull())
-                .withColumn("rank", F.row_number().over(
-                    Window.partitionBy("category_group").orderBy(*order)))
-                .where(F.col("rank") <= n))
-    overall = (per_event.groupBy("event_id").agg(F.sum("tickets").alias("tickets"))
-               .orderBy(*order).limit(n)
-               .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-               .withColumn("category_group", F.lit(None).cast("string")))
-    return by_group.unionByName(overall)
-
-
-def segment_popular(users: DataFrame, popular: DataFrame, bought: DataFrame, n: int) -> DataFrame:
-    """Per user, the unseen events of their interest group's popularity list, re-ranked."""
-    group = F.coalesce(*[F.when(F.col("interest_segment") == seg, F.lit(grp))
-                         for seg, grp in SEGMENT_GROUP.items()])
-    cand = (users.select("user_id", group.alias("_group"))
-            .join(F.broadcast(popular), F.col("_group").eqNullSafe(popular["category_group"]))
-            .select("user_id", "event_id", F.col("rank").alias("_pop_rank"))
-            .join(bought, ["user_id", "event_id"], "left_anti"))
-    w = Window.partitionBy("user_id").orderBy("_pop_rank", "event_id")
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).drop("_pop_rank")
-
-
-def event_recommendations(enriched: DataFrame, segments: DataFrame, k: int = 10,
-                          min_history: int = 5, **als_params) -> DataFrame:
-    """Up to ``k`` recommended events per user, ranked, with the user's segments."""
-    users = segments.select("user_id", "buyer_segment", "seller_segment", "interest_segment")
-    strength = purchase_strength(enriched, users).persist()
-    bought = strength.select("user_id", "event_id")
-    history = strength.groupBy("user_id").agg(F.count(F.lit(1)).alias("_events"))
-    model = fit_als(strength, **als_params)
-    regulars = history.where(F.col("_events") >= min_history).select("user_id")
-    collab = (collaborative(model, strength, k).join(regulars, "user_id", "left_semi")
-              .select("user_id", "event_id", "rank", "score",
-                      F.lit("collaborative").alias("source")))
-    popular = popular_by_group(enriched, k * 4)
-    others = users.join(collab.select("user_id").distinct(), "user_id", "left_anti")
-    seg = (segment_popular(others, popular, bought, k)
-           .select("user_id", "event_id", "rank", (1.0 / F.col("rank")).alias("score"),
-                   F.lit("segment_popular").alias("source")))
-    return (collab.unionByName(seg).join(users, "user_id")
-            .select("user_id", "event_id", F.col("rank").cast("int").alias("rank"),
-                    F.col("score").cast("double").alias("score"), "source",
-                    "buyer_segment", "seller_segment", "interest_segment"))
+            .agg(F.expr(_GROUP).alias("category_group"),
+                 F.sum(F.greatest(F.coalesce(F.col("quantity_sold"), F.lit(1)), F.lit(0)).cast("double"))
+                 .alias("tickets")))
+
+
+def upcoming_events(enriched: DataFrame, now: datetime) -> DataFrame:
+    """Events that start after ``now``, ranked within their group by tickets sold."""
+    events = (enriched.where((F.col("event_start_at") > ts_literal(now)) & F.col("event_id").isNotNull())
+              .groupBy("event_id").agg(F.expr(_GROUP).alias("category_group"),
+                                       F.sum(F.coalesce(F.col("quantity_sold"), F.lit(0)).cast("double")).alias("sold")))
+    group = Window.partitionBy("category_group")
+    return (events.withColumn("place", F.row_number().over(group.orderBy(F.desc("sold"), "event_id")))
+            .withColumn("appeal", (F.col("sold") + 1) / (F.max("sold").over(group) + 1)))
+
+
+def tastes(users: DataFrame, bought: DataFrame, groups: DataFrame, weight: float) -> DataFrame:
+    """(user_id, category_group, taste) for every user and each of the few groups.
+
+    ``weight`` is how many tickets the purchases of like users count for.
+    """
+    known = bought.join(users, "user_id").groupBy("user_id", *SEGMENTS, "category_group").agg(
+        F.sum("tickets").alias("own")).persist()
+    alike = known.groupBy(*SEGMENTS, "category_group").agg(F.sum("own").alias("like"))
+    total = alike.groupBy(*SEGMENTS).agg(F.sum("like").alias("like_total"))
+    own_total = known.groupBy("user_id").agg(F.sum("own").alias("own_total"))
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    return (users.join(own_total, "user_id", "left").join(total, SEGMENTS, "left")
+            .withColumn("category_group", F.explode(F.array(*[F.lit(r[0]) for r in groups.collect()])))
+            .join(alike, [*SEGMENTS, "category_group"], "left")
+            .join(known.select("user_id", "category_group", "own"), ["user_id", "category_group"], "left")
+            .select("user_id", *SEGMENTS, "category_group",
+                    ((zero("own") + weight * (zero("like") + 1) / (zero("like_total") + 1))
+                     / (zero("own_total") + weight)).alias("taste")))
+
+
+def event_recommendations(enriched: DataFrame, segments: DataFrame, now: datetime, k: int = 10,
+                          weight: float = 5.0) -> DataFrame:
+    """``k`` upcoming events for each user, or as many as the user hasn't bought.
+
+    ``segments`` has a row for each user with the three segments; of rows that
+    repeat a user one is used. Returns user_id, event_id, rank, score and the
+    segments. There are no rows if no event lies ahead.
+    """
+    users = (segments.where("user_id is not null").groupBy("user_id")
+             .agg(F.min(F.struct(*[F.coalesce(F.col(s), F.lit("Unknown")).alias(s) for s in SEGMENTS])).alias("s"))
+             .select("user_id", "s.*"))
+    bought = purchases(enriched).persist()
+    events = upcoming_events(enriched, now).persist()
+    groups = events.select("category_group").distinct()  # the few groups of the category table
+    if events.isEmpty():
+        return users.where("false").select("user_id", F.lit(0).cast("long").alias("event_id"), F.lit(0).alias("rank"),
+                                           F.lit(0.0).alias("score"), *SEGMENTS)
+    had = (bought.select("user_id", "event_id").join(events.select("event_id", "category_group"), "event_id")
+           .groupBy("user_id", "category_group").agg(F.count(F.lit(1)).alias("had")))
+    met = (tastes(users, bought, groups, weight).join(had, ["user_id", "category_group"], "left")
+           .withColumn("place", F.explode(F.sequence(F.lit(1), (F.coalesce("had", F.lit(0)) + k).cast("int"))))
+           .join(events, ["category_group", "place"])
+           .join(bought.select("user_id", "event_id"), ["user_id", "event_id"], "left_anti")
+           .withColumn("score", F.col("taste") * F.col("appeal")))
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "event_id")
+    return (met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("user_id", "event_id", "rank", "score", *SEGMENTS))

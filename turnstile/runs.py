@@ -344,10 +344,10 @@ def incremental_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- recommendations --------------------------------------------------------------
 
 def event_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ten recommended events per user from purchases (ALS) and segment popularity."""
+    """Ten upcoming events per user, by the user's and like users' purchases."""
     job = _job(spark, source_dir, "recommendations")
     lazy = LazyModels(job.sources)
     enriched = job.warehouse.replace(lazy["int_sales_enriched"], "int_sales_enriched", "recs")
     segments = marts.mart_user_segments(intermediate.int_user_stats(
         lazy["stg_users"], enriched, lazy["stg_listings"]))
-    return recommend_events(enriched, segments, k=10)
+    return recommend_events(enriched, segments, RUN_TIME, k=10)

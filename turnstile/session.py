@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -55,15 +56,17 @@ def apply_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stored state, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this is set to a shared file system and is used as is. Only a
-    session that leaves it unset (a local run or a test) gets a fresh local
-    folder, which is then registered as the session's checkpoint folder.
+    On a cluster this must be set to a shared file system and is used as is. Only a
+    local session that leaves it unset gets a fresh local folder, which is then
+    registered as the session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all machines share")
     # spark.checkpoint.dir cannot change in a running session; the fallback
     # folder is registered with the SparkContext, which then reports it.
     root = tempfile.mkdtemp(prefix="turnstile-")

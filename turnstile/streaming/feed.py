@@ -11,8 +11,8 @@ position with built-in string functions:
   ``decimal(8,2)`` or with more than two decimals, an impossible time), is
   malformed, and a file with any malformed record is rejected whole.
 
-Reading whole files keeps each file's lines and their order together in one
-task, so a file is accepted or rejected atomically without a shuffle.
+Reading whole files keeps each file's lines and their order together. One small
+aggregate per file decides whether its rows are accepted.
 """
 
 from __future__ import annotations
@@ -142,18 +142,15 @@ def landed_files(df: DataFrame, landing_root: str, prefix: str) -> DataFrame:
                      F.col("value").alias("text"))
 
 
-def _landing_glob(landing_root: str, prefix: str, depth: int) -> str:
-    return f"{landing_root.rstrip('/')}/{prefix}" + "/*" * depth
+def _landing_folder(reader, landing_root: str, prefix: str):
+    """Load every file below the prefix, however deep it lies."""
+    return reader.option("recursiveFileLookup", True).load(f"{landing_root.rstrip('/')}/{prefix}")
 
 
 def load_feed_batch(spark: SparkSession, landing_root: str, now: datetime,
-                    prefix: str = "sales-feed", depth: int = 4) -> DataFrame:
-    """Load the landing folder as it stands: every file, typed, stamped ``loaded_at = now``.
-
-    ``depth`` is the number of path levels below the prefix (``YYYY/MM/DD/file``).
-    """
-    raw = (spark.read.format("text").option("wholetext", True)
-           .load(_landing_glob(landing_root, prefix, depth)))
+                    prefix: str = "sales-feed") -> DataFrame:
+    """Load the landing folder as it stands: every file, typed, stamped ``loaded_at = now``."""
+    raw = _landing_folder(spark.read.format("text").option("wholetext", True), landing_root, prefix)
     files = landed_files(raw, landing_root, prefix)
     accepted, _ = parse_files(files, ts_literal(now))
     return accepted
@@ -177,7 +174,7 @@ class FeedIngest:
 
     def __init__(self, spark: SparkSession, landing_root: str, table_path: str,
                  history_path: str, checkpoint: str, prefix: str = "sales-feed",
-                 depth: int = 4, loaded_at: datetime | str = "arrival",
+                 loaded_at: datetime | str = "arrival",
                  remember_files_for: str = "3650d", max_files_per_batch: int = 1000):
         self.spark = spark
         self.landing_root = landing_root
@@ -185,7 +182,6 @@ class FeedIngest:
         self.history_path = history_path
         self.checkpoint = checkpoint
         self.prefix = prefix
-        self.depth = depth
         self.loaded_at = loaded_at
         self.remember_files_for = remember_files_for
         self.max_files_per_batch = max_files_per_batch
@@ -210,18 +206,18 @@ class FeedIngest:
 
     def run_available(self, timeout_s: float | None = None) -> None:
         """Process every file landed so far, then stop (``availableNow``)."""
-        stream = (self.spark.readStream.format("text").schema(WHOLE_FILE_SCHEMA)
+        reader = (self.spark.readStream.format("text").schema(WHOLE_FILE_SCHEMA)
                   .option("wholetext", True)
                   .option("maxFileAge", self.remember_files_for)
-                  .option("maxFilesPerTrigger", self.max_files_per_batch)
-                  .load(_landing_glob(self.landing_root, self.prefix, self.depth))
-                  .select("value", "_metadata"))
+                  .option("maxFilesPerTrigger", self.max_files_per_batch))
+        stream = _landing_folder(reader, self.landing_root, self.prefix).select("value", "_metadata")
         query = (stream.writeStream.foreachBatch(self._write_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination(timeout_s)
         if query.exception() is not None:
             raise query.exception()
+        self._record_skipped()
 
     def table(self) -> DataFrame:
         """The raw feed table (empty before the first file)."""
@@ -236,27 +232,37 @@ class FeedIngest:
         return df.drop("_batch")
 
     def outcomes(self) -> DataFrame:
+        """What was recorded for each arrival so far (empty before the first file)."""
         schema = T.StructType(list(OUTCOME_SCHEMA.fields) + [T.StructField("_batch", T.LongType())])
-        return self.spark.read.schema(schema).parquet(self.history_path).drop("_batch")
+        try:
+            return self.spark.read.schema(schema).parquet(self.history_path).drop("_batch")
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
 
-    def load_history(self) -> DataFrame:
-        """One row per file arrival: loaded, rejected, or skipped.
+    def _record_skipped(self) -> None:
+        """Add the arrivals of names that had landed before to the history.
 
-        The stream never hands out a path twice, so a name that lands again is
-        found by listing the landing folder: a file whose modification time is
-        later than its logged arrival came again after loading and is reported
-        as skipped at that time.
+        The stream never hands out a path twice, so these are found by listing the
+        landing folder: a file that is newer than its last recorded arrival came
+        again. Recording them after every run keeps each of several later arrivals.
         """
-        processed = self.outcomes()
-        listing = (self.spark.read.format("binaryFile")
-                   .load(_landing_glob(self.landing_root, self.prefix, self.depth))
-                   .select(F.regexp_extract("path", f"/({self.prefix}/.*)$", 1).alias("file_name"),
-                           _utc_wall_clock(F.col("modificationTime")).alias("arrived_at")))
-        first = processed.groupBy("file_name").agg(F.max("arrived_at").alias("_logged"))
-        skipped = (listing.join(first, "file_name")
-                   .where(F.col("arrived_at") > F.col("_logged"))
+        listing = _landing_folder(self.spark.read.format("binaryFile"), self.landing_root, self.prefix).select(
+            F.regexp_extract("path", f"/({self.prefix}/.*)$", 1).alias("file_name"),
+            _utc_wall_clock(F.col("modificationTime")).alias("arrived_at"))
+        recorded = self.outcomes().groupBy("file_name").agg(F.max("arrived_at").alias("_recorded"))
+        skipped = (listing.join(recorded, "file_name").where(F.col("arrived_at") > F.col("_recorded"))
                    .select("file_name", "arrived_at", F.lit("skipped").alias("status"),
                            F.lit(0).cast("long").alias("rows_loaded"),
                            F.lit(0).cast("long").alias("rows_rejected"),
                            F.lit(None).cast("timestamp_ntz").alias("loaded_at")))
-        return processed.unionByName(skipped)
+        if not skipped.isEmpty():
+            # Batches of the stream count from 0.
+            (skipped.withColumn("_batch", F.lit(-1).cast("long")).write.mode("append")
+             .partitionBy("_batch").parquet(self.history_path))
+
+    def load_history(self) -> DataFrame:
+        """One row per file arrival: loaded, rejected, or skipped because its name had landed before."""
+        self._record_skipped()
+        return self.outcomes()
