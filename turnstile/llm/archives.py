@@ -119,7 +119,7 @@ def write_archives(pages: DataFrame, path: str, work_dir: str, revisit_bytes: in
 
     Of records with equal payloads of at least ``revisit_bytes`` bytes, that with
     the smallest page_id is a response and the others revisit it. A null html is
-    an empty payload. A row without an id is always a response; of rows that
+    an empty payload; an empty table gives archives without records. A row without an id is always a response; of rows that
     repeat an id and a payload all but those of the smallest id are revisits.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
@@ -132,10 +132,8 @@ def write_archives(pages: DataFrame, path: str, work_dir: str, revisit_bytes: in
     revisits = (digests.join(first, "digest").where("page_id > original").where(F.col("size") >= revisit_bytes)
                 .select("page_id", "digest", "original").distinct())
     totals = digests.agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("bytes")).first()
-    if not totals["rows"]:
-        return
-    files = max(1, -(-totals["bytes"] // ARCHIVE_BYTES))
-    share = min(1.0, SAMPLE_ROWS / totals["rows"])
+    files = max(1, -(-(totals["bytes"] or 0) // ARCHIVE_BYTES))
+    share = min(1.0, SAMPLE_ROWS / max(1, totals["rows"]))
     picked = rows.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) <= int((1 << 30) * share))
     samples = [r[0].encode("utf-8", "replace")
                for r in picked.select(F.substring("html", 1, 16_384)).collect() if r[0]]
@@ -143,8 +141,8 @@ def write_archives(pages: DataFrame, path: str, work_dir: str, revisit_bytes: in
     lead = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary),
-                                         write_checksum=True)
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        coder = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
         opened = not dictionary
         for batch in in_slices(batches, 500):
             frames = [] if opened else [lead]

@@ -34,7 +34,7 @@ class WordEncoder:
         self._model = self._tokenizer.model
         shown = ByteLevel(add_prefix_space=False, use_regex=False)
         # The printable character that stands for each byte of a run of letters.
-        letters = [chr(i) for i in range(0x250) if chr(i).isalpha()]
+        letters = [chr(i) for i in range(0x250) if chr(i).isalpha() and len(chr(i).lower()) == 1]
         self._shown = {ord(c): shown.pre_tokenize_str(c)[0][0] for c in letters}
         self._latin = re.compile(f"([{''.join(letters)}]+)([^{''.join(letters)}]*)")
         self._letters = Memo(lambda run: array("I", [
