@@ -155,7 +155,8 @@ def write_archives(pages: DataFrame, path: str, work_dir: str, revisit_bytes: in
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
     twins = revisits.groupBy("page_id").agg(F.collect_list(F.struct("digest", "original")).alias("twins"))
-    dealt = rows.join(twins, "page_id", "left").repartition(int(files), F.xxhash64("page_id", "url"))
+    # Dealt out by the key of the join, so pages are shuffled once.
+    dealt = rows.repartition(int(files), "page_id").join(twins, "page_id", "left")
     (dealt.select("page_id", "url", "html", "twins").mapInArrow(run, "frame binary")
      .select(F.col("frame").cast("string")).write.mode("errorifexists")
      .option("lineSep", EMPTY_FRAME.decode()).option("compression", "none").text(path))
