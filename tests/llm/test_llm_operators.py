@@ -145,11 +145,17 @@ def test_shards_give_every_document_back_and_resume(spark, tokenizer):
     total = shards.write_shards(_docs(spark, texts), f"{work}/out", work, tokenizer, 2, key=3, **options)
     rows = shards.read_shards(spark, f"{work}/out", **options).collect()
     assert sorted(r["slot"] for r in rows) == list(range(total))
-    encoder, ids = WordEncoder(tokenizer), {}
-    for r in sorted(rows, key=lambda r: r["start"]):
-        ids[r["doc_id"]] = ids.get(r["doc_id"], b"") + r["ids"]
-    assert {d: np.frombuffer(b, "<u2").tolist() for d, b in ids.items()} == {
-        i: [*np.frombuffer(encoder.encode(t), "<u4").tolist(), 2] for i, t in enumerate(texts)}
+    # Documents follow each other in a task, so each sequence is a part of all ids in order.
+    encoder, stream, begins = WordEncoder(tokenizer), [], []
+    for text in texts:
+        begins.append(len(stream))
+        stream += [*np.frombuffer(encoder.encode(text), "<u4").tolist(), 2]
+    covered = []
+    for r in rows:
+        begin = begins[r["doc_id"]] + r["start"]
+        assert np.frombuffer(r["ids"], "<u2").tolist() == stream[begin:begin + r["length"]]
+        covered += range(begin, begin + r["length"])
+    assert sorted(covered) == list(range(len(stream)))
     later = shards.read_shards(spark, f"{work}/out", from_slot=70, **options).select("slot").collect()
     assert sorted(r["slot"] for r in later) == list(range(70, total))
 

@@ -19,7 +19,7 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     Later steps start from the files, so a lost executor never repeats the
     steps before them.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

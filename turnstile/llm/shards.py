@@ -51,20 +51,31 @@ def stride(tokens: int = SEQUENCE_TOKENS) -> int:
 def _sequences(definition, end_id: int, tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number = word_encoder(definition.value), TaskContext.get().partitionId(), 0
-        last = np.array([end_id], "<u4").tobytes()
-        for batch in in_slices(batches, 500):
-            docs, starts, ids = [], [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.frombuffer(encoder.encode(text) + last, "<u4").astype("<u2")
-                for start in range(0, len(found), tokens):
-                    docs.append(doc)
-                    starts.append(start)
-                    ids.append(found[start:start + tokens].tobytes())
-            yield pa.RecordBatch.from_arrays(
+        last, width = np.array([end_id], "<u4").tobytes(), 2 * tokens
+        waiting, first = b"", (None, 0)  # ids of a sequence to be, and where it starts
+
+        def made(rows: list[tuple]) -> pa.RecordBatch:
+            docs, starts, ids = zip(*rows) if rows else ((), (), ())
+            return pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array([part] * len(docs), pa.int32()), pa.array(range(number, number + len(docs)), pa.int64())],
+                 pa.array([part] * len(rows), pa.int32()), pa.array(range(number, number + len(rows)), pa.int64())],
                 ["doc_id", "start", "ids", "part", "number"])
-            number += len(docs)
+
+        for batch in in_slices(batches, 500):
+            rows = []
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = np.frombuffer(encoder.encode(text) + last, "<u4").astype("<u2").tobytes()
+                if not waiting:
+                    first = (doc, 0)
+                at = width - len(waiting)  # where the document is cut next
+                waiting += found[:at]
+                while len(waiting) == width:
+                    rows.append((*first, waiting))
+                    first, waiting = (doc, at // 2), found[at:at + width]
+                    at += width
+            yield made(rows)
+            number += len(rows)
+        yield made([(*first, waiting)] if waiting else [])
     return run
 
 
@@ -82,11 +93,12 @@ def _place(total: int, key: int, tokens: int):
 
 def write_shards(docs: DataFrame, path: str, work_dir: str, tokenizer: str, end_id: int, key: int,
                  tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> int:
-    """Tokenise documents, cut them into sequences and write those in training order.
+    """Tokenise documents, join them, cut them into sequences and write those in training order.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Each document
-    is its ids and ``end_id``, cut every ``tokens`` ids. A null or empty text is the
-    end id alone; a null id is written as -1; repeated rows are written again. The
+    is its ids and ``end_id``. Each task joins the documents that it reads and cuts them
+    every ``tokens`` ids, so only its last sequence is shorter. A null or empty text is
+    the end id alone; a null id is written as -1; repeated rows are written again. The
     vocabulary must have at most 65,536 ids. Returns the number of sequences; shard
     n is the folder ``shard=n`` with one file of the slots from n * shard_sequences on.
     """
@@ -115,7 +127,11 @@ def write_shards(docs: DataFrame, path: str, work_dir: str, tokenizer: str, end_
 
 def read_shards(spark: SparkSession, path: str, from_slot: int = 0, tokens: int = SEQUENCE_TOKENS,
                 shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """The sequences from a slot on: ``slot``, ``shard``, ``doc_id``, ``start``, ``length``, ``ids`` (binary, 16 bits each)."""
+    """The sequences from a slot on.
+
+    Gives ``slot``, ``shard``, ``doc_id`` and ``start`` (the document and place of the
+    first id), ``length`` and ``ids`` (binary, 16 bits each).
+    """
     size = stride(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
