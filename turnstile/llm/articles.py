@@ -137,7 +137,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def main_slots(pages: DataFrame) -> DataFrame:
+def main_slots(pages: DataFrame, work_dir: str) -> DataFrame:
     """``host`` and ``main``: the token of the element that holds the host's articles.
 
     ``pages`` has ``host``, ``page_id`` and ``html``.
@@ -145,9 +145,10 @@ def main_slots(pages: DataFrame) -> DataFrame:
     tokens = pages.select("host", "page_id", "html").mapInArrow(
         _tokens, "host string, page_id long, token string, times long, depth long, chars long")
     # The sum over pages of a hash of page and count stands for the occurrence vector.
-    vectors = tokens.groupBy("host", "token").agg(
+    vectors = stored(tokens.groupBy("host", "token").agg(
         F.sum(F.xxhash64("page_id", "times").cast("decimal(20,0)")).alias("vector"), F.count(F.lit(1)).alias("pages"),
-        F.max("times").alias("times"), F.avg("depth").alias("depth"), F.sum("chars").alias("chars"))
+        F.max("times").alias("times"), F.avg("depth").alias("depth"), F.sum("chars").alias("chars")),
+        f"{work_dir}/vectors")
     whole = vectors.where("token = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
     frequent = vectors.where("token <> '' and times = 1").join(whole, "host").where("2 * pages >= all_pages")
     ends = frequent.where("token like '/%'").select("host", "vector", F.expr("substr(token, 2)").alias("token"))
@@ -170,7 +171,7 @@ def extract_articles(pages: DataFrame, work_dir: str) -> DataFrame:
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.col("html").cast("string").alias("html"),
         F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[^/]*//(?:[^/@?#]*@)?([^/:?#]*)", 1)).alias("host"))
-    slots = stored(main_slots(rows), f"{work_dir}/slots")
+    slots = stored(main_slots(rows, work_dir), f"{work_dir}/slots")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 500):
