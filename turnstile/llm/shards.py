@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +54,12 @@ def _sequences(definition, end_id: int, tokens: int):
         encoder, part, number = word_encoder(definition.value), TaskContext.get().partitionId(), 0
         last, width = np.array([end_id], "<u4").tobytes(), 2 * tokens
         waiting, first = b"", (None, 0)  # ids of a sequence to be, and where it starts
+        compress = zstandard.ZstdCompressor(1).compress
 
         def made(rows: list[tuple]) -> pa.RecordBatch:
             docs, starts, ids = zip(*rows) if rows else ((), (), ())
             return pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary()),
+                [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(map(compress, ids), pa.binary()),
                  pa.array([part] * len(rows), pa.int32()), pa.array(range(number, number + len(rows)), pa.int64())],
                 ["doc_id", "start", "ids", "part", "number"])
 
@@ -79,15 +81,25 @@ def _sequences(definition, end_id: int, tokens: int):
     return run
 
 
-def _place(total: int, key: int, tokens: int):
+def _slots(total: int, key: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = permuted(batch.column("number").to_numpy(), total, key)
+            at = batch.schema.get_field_index("slot")
+            yield batch.set_column(at, "slot", pa.array(permuted(batch.column(at).to_numpy(), total, key)))
+    return run
+
+
+def _records(tokens: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = zstandard.ZstdDecompressor().decompress
+        for batch in in_slices(batches):
             records = []
-            for doc, start, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "ids"))):
+            for doc, start, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "ids"))):
+                ids = decompress(packed)
                 header = np.array([(-1 if doc is None else doc, start, len(ids) // 2)], HEADER)
                 records.append((header.tobytes() + ids).ljust(stride(tokens) - 1, b"\0"))
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(records, pa.binary())], ["slot", "record"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("shard"), batch.column("slot"), pa.array(records, pa.binary())], ["shard", "slot", "record"])
     return run
 
 
@@ -115,11 +127,13 @@ def write_shards(docs: DataFrame, path: str, work_dir: str, tokenizer: str, end_
     if not total:
         return 0
     offsets = docs.sparkSession.createDataFrame(first, "part int, before long")
+    # Sequences travel compressed and become records of full size only where they are written.
     placed = (cut.join(F.broadcast(offsets), "part")
-              .select("doc_id", "start", "ids", (F.col("number") + F.col("before")).alias("number"))
-              .mapInArrow(_place(total, key, tokens), "slot long, record binary")
+              .select("doc_id", "start", "ids", (F.col("number") + F.col("before")).alias("slot"))
+              .mapInArrow(_slots(total, key), "doc_id long, start long, ids binary, slot long")
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int")))
-    (placed.repartition(-(-total // shard_sequences), "shard").sortWithinPartitions("shard", "slot")
+    (placed.repartition(-(-total // shard_sequences), "shard")
+     .mapInArrow(_records(tokens), "shard int, slot long, record binary").sortWithinPartitions("shard", "slot")
      .select(F.col("record").cast("string"), "shard")
      .write.mode("errorifexists").partitionBy("shard").option("lineSep", "\n").option("compression", "none").text(path))
     return total
