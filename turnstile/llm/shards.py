@@ -98,8 +98,7 @@ def _records(tokens: int):
                 ids = decompress(packed)
                 header = np.array([(-1 if doc is None else doc, start, len(ids) // 2)], HEADER)
                 records.append((header.tobytes() + ids).ljust(stride(tokens) - 1, b"\0"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("shard"), batch.column("slot"), pa.array(records, pa.binary())], ["shard", "slot", "record"])
+            yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
     return run
 
 
@@ -112,7 +111,7 @@ def write_shards(docs: DataFrame, path: str, work_dir: str, tokenizer: str, end_
     every ``tokens`` ids, so only its last sequence is shorter. A null or empty text is
     the end id alone; a null id is written as -1; repeated rows are written again. The
     vocabulary must have at most 65,536 ids. Returns the number of sequences; shard
-    n is the folder ``shard=n`` with one file of the slots from n * shard_sequences on.
+    n is the file ``part-n-...`` with the slots from n * shard_sequences on.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)  # one file of a few megabytes
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -132,10 +131,9 @@ def write_shards(docs: DataFrame, path: str, work_dir: str, tokenizer: str, end_
               .select("doc_id", "start", "ids", (F.col("number") + F.col("before")).alias("slot"))
               .mapInArrow(_slots(total, key), "doc_id long, start long, ids binary, slot long")
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int")))
-    (placed.repartition(-(-total // shard_sequences), "shard")
-     .mapInArrow(_records(tokens), "shard int, slot long, record binary").sortWithinPartitions("shard", "slot")
-     .select(F.col("record").cast("string"), "shard")
-     .write.mode("errorifexists").partitionBy("shard").option("lineSep", "\n").option("compression", "none").text(path))
+    (placed.repartitionById(-(-total // shard_sequences), "shard").sortWithinPartitions("slot")
+     .mapInArrow(_records(tokens), "record binary").select(F.col("record").cast("string"))
+     .write.mode("errorifexists").option("lineSep", "\n").option("compression", "none").text(path))
     return total
 
 
@@ -166,5 +164,6 @@ def read_shards(spark: SparkSession, path: str, from_slot: int = 0, tokens: int
                         ["slot", "shard", "doc_id", "start", "length", "ids"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return (files.where(F.col("shard") >= from_slot // shard_sequences).select(F.col("shard").cast("int"), "content")
+    shard = F.regexp_extract("path", r"/part-(\d+)-[^/]*$", 1).cast("int")
+    return (files.where(shard >= from_slot // shard_sequences).select(shard.alias("shard"), "content")
             .mapInArrow(run, "slot long, shard int, doc_id long, start long, length long, ids binary"))
