@@ -187,6 +187,21 @@ class IncrementalTable:
                                           self.namespace, [self.PARTITION])
         return self.read()
 
+    def replace_months(self, source: DataFrame, months: set[int | None]) -> DataFrame:
+        """Give the named months (yyyymm, None for rows without a time) the rows of ``source``.
+
+        Other months are neither read nor written, unless a named month has no
+        row in ``source``: only a rewrite of the whole table can empty it.
+        """
+        columns = self.read_stored().columns
+        rows = source.withColumn(self.PARTITION, month_key(self.ts)).where(self._months_filter(months))
+        left = {r[0] for r in rows.select(self.PARTITION).distinct().collect()}
+        if months - left:
+            others = self.read_stored().where(~F.coalesce(self._months_filter(months), F.lit(False)))
+            return self._rewrite_all(others.unionByName(rows, allowMissingColumns=True), [])
+        self.warehouse.replace_partitions(rows.select(*columns), self.name, self.namespace, [self.PARTITION])
+        return self.read()
+
     def _rewrite_all(self, rows: DataFrame, new_cols: list[str]) -> DataFrame:
         ordered = [c for c in rows.columns if c != self.PARTITION]
         staged = self.warehouse.stage(rows.select(*ordered, self.PARTITION),

@@ -21,6 +21,7 @@ from turnstile.operators.contracts import ContractViolation, enforce_contract
 from turnstile.operators.history import HistoryTable
 from turnstile.operators.incremental import IncrementalTable
 from turnstile.operators.quality import checks_for, count_failures, with_status
+from turnstile.operators.reconcile import row_differences
 from turnstile.plans.marts import mart_sales_by_category
 from turnstile.plans.models import (
     ALL_MODELS,
@@ -198,6 +199,26 @@ class WarehouseJob:
         self.build_model("mart_sales_by_category")
         return fact
 
+    def repair_fact_months(self, full: DataFrame) -> DataFrame:
+        """Rewrite only the months in which the stored fact departs from ``full``.
+
+        ``full`` is the fact as its sources give it now, stored elsewhere. Returns a row
+        for each month (NULL: no sale time) with its rows before and after and
+        whether it was rewritten. The mart that reads the fact is rebuilt.
+        """
+        table = self.fact_table()
+        month = F.trunc("sale_at", "month").alias("month")
+        found = row_differences(table.read(), full, month, "rows_before", "rows_after", only_changed=False)
+        # One row for each month.
+        report = self.warehouse.replace(found.withColumnRenamed("changed", "rewritten"), "fct_sales_repair",
+                                        self.namespace("fct_sales"))
+        stale = {None if r["month"] is None else r["month"].year * 100 + r["month"].month
+                 for r in report.where("rewritten").collect()}
+        if stale:
+            self.built["fct_sales"] = table.replace_months(full, stale)
+        self.build_model("mart_sales_by_category")
+        return report.select("month", "rows_before", "rows_after", "rewritten")
+
 
 class _ModelLookup(Mapping[str, DataFrame]):
     """Models for checks: stored results when built, else plans over the sources."""

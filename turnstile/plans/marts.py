@@ -226,6 +226,33 @@ def sales_by_buyer_segment(fact: DataFrame, segments: DataFrame) -> DataFrame:
         F.sum("_net").cast("decimal(19,2)").alias("net_revenue"))
 
 
+def sales_by_segment_at_purchase(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales per interest segment and state that buyers had when they bought.
+
+    ``history`` is the type-2 user history. ``moved_rows`` counts the sales that the
+    user's present version would file elsewhere. Sales without a version valid at
+    their time fall under NULL segment and state.
+    """
+    versions = history.select("user_id", "valid_from", "valid_to", "state", interest_segment().alias("segment"))
+    now = versions.where("valid_to IS NULL").select("user_id", F.col("state").alias("_state"),
+                                                    F.col("segment").alias("_segment"))
+    versions = (versions.join(now, "user_id", "left")
+                .withColumn("moved", ~(F.col("state").eqNullSafe(F.col("_state"))
+                                       & F.col("segment").eqNullSafe(F.col("_segment")))))
+    sales = fact.select("buyer_id", "sale_at", "price_paid", "net_revenue")
+    placeable = F.col("buyer_id").isNotNull() & F.col("sale_at").isNotNull()
+    valid = ((F.col("buyer_id") == F.col("user_id")) & (F.col("valid_from") <= F.col("sale_at"))
+             & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("sale_at"))))
+    # Sales that can match no version skip the join, so they never share one task there.
+    placed = (sales.where(placeable).join(versions, valid, "left")
+              .unionByName(sales.where(~placeable), allowMissingColumns=True))
+    return placed.groupBy(F.col("segment").alias("interest_segment"), "state").agg(
+        F.count(F.lit(1)).alias("sale_rows"),
+        F.sum("price_paid").cast("decimal(18,2)").alias("gross_revenue"),
+        F.sum("net_revenue").cast("decimal(19,2)").alias("net_revenue"),
+        F.count_if("moved").alias("moved_rows"))
+
+
 def mart_revenue_reconciliation(category_mart: DataFrame, event_mart: DataFrame) -> DataFrame:
     """Gross revenue per sale year in the category mart against the event mart.
 

@@ -8,40 +8,34 @@ incremental rule: batch = visible rows with ``sale_at`` strictly after the
 stored maximum minus the lookback (every visible row if nothing is stored),
 then delete the batch's sale ids and insert the batch.
 
-Instead of running hundreds of loads one after another, the replay is
-computed set-based:
-
-* Given the cutoff of every run, each fact row's batch runs follow from two
-  comparisons per run, and a stored row lives from the run that inserted it
-  until the next run whose batch holds its sale id. Which rows survive the
-  last run is then a window over (sale id, run).
-* The cutoffs depend only on each run's stored maximum ``sale_at``, which is a
-  maximum over row lifetimes. Lifetimes are aggregated per (insert run, end
-  run) pair, at most runs x runs small groups, so the per-run maxima come from
-  a bounded table however large the fact is.
-* Starting from the cutoffs that assume nothing stored is ever lost, the
-  cutoffs are recomputed from the lifetimes until they stop changing; the
-  fixed point is the sequential result, because each pass fixes at least the
-  earliest run that was still wrong. Typically one pass confirms the start.
+Nothing is run one load after another; three facts give the result directly:
+
+* The stored maximum never falls: the row that holds it is either in the next
+  batch again or left alone. So a run's cutoff is the latest ``sale_at`` that any
+  earlier run saw, minus the lookback.
+* A sale id is last rewritten by the last run that sees it and whose cutoff lies
+  before the id's latest ``sale_at``. Its rows after that cutoff are what stays.
+* An id that no later run rewrites keeps the rows that the first run saw.
+
+Both bounds of that last run are binary searches, and a table of at most
+runs x runs entries, however large the fact is, names the run.
 """
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from turnstile.functions.columns import ts_literal
 
-log = logging.getLogger(__name__)
-
-# Kinds of cutoff: take every visible row (nothing stored yet), take rows after
-# a time, take nothing (rows are stored but none has a time).
-ALL, AFTER, NONE = 0, 1, 2
+EPOCH = datetime(1970, 1, 1)
 
 
 def run_thresholds(sales: DataFrame, start: date, end: date) -> list[int]:
@@ -56,173 +50,62 @@ def run_thresholds(sales: DataFrame, start: date, end: date) -> list[int]:
     return [r["s"] for r in rows]
 
 
-def _visible_max(fact: DataFrame, thresholds: list[int]) -> list[datetime | None]:
-    """For each run, the latest sale_at among rows visible at that run or earlier."""
-    cuts = sorted(set(thresholds))
-    # Bucket i holds ids in [cuts[i-1], cuts[i]) (a binary search per row);
-    # one row per bucket comes back.
-    bucketizer = Bucketizer(splits=[float("-inf"), *[float(c) for c in cuts], float("inf")],
-                            inputCol="_id", outputCol="_b")
-    ids = fact.where(F.col("sale_id").isNotNull()).select(
-        F.col("sale_id").cast("double").alias("_id"), "sale_at")
-    per_bucket = {int(r["b"]): r["m"] for r in bucketizer.transform(ids)
-                  .groupBy(F.col("_b").alias("b")).agg(F.max("sale_at").alias("m")).collect()}
-    best: dict[int, datetime | None] = {}
-    running = None
-    for i, c in enumerate(cuts):
-        m = per_bucket.get(i)
-        if m is not None and (running is None or m > running):
-            running = m
-        best[c] = running
-    out, seen = [], None
-    for s in thresholds:
-        v = best[s]
-        if v is not None and (seen is None or v > seen):
-            seen = v
-        out.append(seen)
-    return out
-
-
-def _cutoffs_from(maxima: list[datetime | None], counts: list[int],
-                  lookback: timedelta) -> list[tuple[int, datetime | None]]:
-    """Cutoff of each run from the stored maximum and row count after the run before."""
-    out = [(ALL, None)]
-    for m, n in zip(maxima[:-1], counts[:-1]):
-        if n == 0:
-            out.append((ALL, None))
-        elif m is None:
-            out.append((NONE, None))
-        else:
-            out.append((AFTER, m - lookback))
-    return out
-
-
-def _batch_runs(thresholds: list[int], cutoffs: list[tuple[int, datetime | None]]) -> Column:
-    """Array of the run numbers (1-based) whose batch holds the row."""
-    n = len(thresholds)
-    s_arr = F.lit([int(s) for s in thresholds]).cast("array<bigint>")
-    kind = F.lit([int(k) for k, _ in cutoffs]).cast("array<int>")
-    cut = F.lit([c.isoformat(sep=" ") if c else None for _, c in cutoffs]).cast(
-        "array<timestamp_ntz>")
-
-    def in_batch(k: Column) -> Column:
-        visible = F.col("sale_id") < F.element_at(s_arr, k)
-        kk = F.element_at(kind, k)
-        after = (kk == AFTER) & (F.col("sale_at") > F.element_at(cut, k))
-        return visible & ((kk == ALL) | F.coalesce(after, F.lit(False)))
-
-    return F.filter(F.sequence(F.lit(2), F.lit(n)), in_batch)
-
-
-def _is_range_shaped(thresholds: list[int], cutoffs: list[tuple[int, datetime | None]]) -> bool:
-    """Whether each row's batch runs form one contiguous range: thresholds rise
-    strictly and every later run has a time cutoff that never falls."""
-    if any(b <= a for a, b in zip(thresholds, thresholds[1:])):
-        return False
-    later = cutoffs[1:]
-    if any(k != AFTER for k, _ in later):
-        return False
-    times = [c for _, c in later]
-    return all(b >= a for a, b in zip(times, times[1:]))
-
-
-def _micros(ts: datetime) -> float:
-    return float((ts - datetime(1970, 1, 1)) // timedelta(microseconds=1))
-
-
-def _batch_run_ranges(rows: DataFrame, thresholds: list[int],
-                      cutoffs: list[tuple[int, datetime | None]]) -> DataFrame:
-    """Add ``_runs``, the batch runs of each row, by two binary searches.
-
-    The first visible run is one past the number of thresholds at or below the
-    row's sale id; the last run whose cutoff is before the row's time is found
-    among the distinct cutoffs (microseconds, so ``<`` is ``<=`` one microsecond
-    earlier). Only for range-shaped cutoffs (see ``_is_range_shaped``).
+def _below(df: DataFrame, value: str, bounds: list[int], out: str) -> DataFrame:
+    """Add ``out``: how many of the rising ``bounds`` are at or below ``value`` (a binary search)."""
+    searched = Bucketizer(splits=[float("-inf"), *map(float, bounds), float("inf")],
+                          inputCol="_searched", outputCol="_found")
+    value_or_least = F.coalesce(F.col(value).cast("double"), F.lit(float("-inf")))
+    return (searched.transform(df.withColumn("_searched", value_or_least))
+            .withColumn(out, F.col("_found").cast("int")).drop("_searched", "_found"))
+
+
+def _last_runs(sees: list[int], cutoffs: list[int], id_ranges: int) -> pa.Table:
+    """Cutoff of the last run that takes a sale, by cutoffs passed and id range.
+
+    ``sees`` holds the last id range that each run sees, ``cutoffs`` their cutoffs,
+    which never fall. Ranges that no run takes have no entry.
     """
-    ids = Bucketizer(splits=[float("-inf"), *[float(t) for t in thresholds], float("inf")],
-                     inputCol="_sid", outputCol="_a")
-    times = [c for _, c in cutoffs[1:]]
-    distinct = sorted(set(times))
-    last_run = {c: 2 + i for i, c in enumerate(times)}  # last run (1-based) with that cutoff
-    cuts = Bucketizer(splits=[float("-inf"), *[_micros(c) for c in distinct], float("inf")],
-                      inputCol="_t", outputCol="_b")
-    last_of = F.lit([1] + [last_run[c] for c in distinct]).cast("array<int>")
-    staged = rows.withColumns({
-        "_sid": F.col("sale_id").cast("double"),
-        "_t": (F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"),
-                                F.col("sale_at")) - 1).cast("double"),
-    })
-    staged = cuts.transform(ids.transform(staged))
-    first = F.greatest(F.col("_a").cast("int") + 1, F.lit(2))
-    last = F.element_at(last_of, F.col("_b").cast("int") + 1)
-    runs = F.when(F.col("sale_id").isNotNull() & F.col("sale_at").isNotNull() & (first <= last),
-                  F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
-    return staged.withColumn("_runs", runs).drop("_sid", "_t", "_a", "_b")
-
-
-def _lifetimes(fact: DataFrame, thresholds: list[int],
-               cutoffs: list[tuple[int, datetime | None]]) -> DataFrame:
-    """Every (row, insert run) pair with the run that replaces it (NULL: never)."""
-    finite = [c for k, c in cutoffs[1:] if k == AFTER]
-    needs_all = any(k == ALL for k, _ in cutoffs)
-    candidates = fact
-    if not needs_all:
-        low = min(finite) if finite else None
-        candidates = fact.where(F.col("sale_at") > F.lit(low.isoformat(sep=" ")).cast(
-            "timestamp_ntz")) if low is not None else fact.limit(0)
-    pairs = fact.where(F.col("sale_id") < thresholds[0]).withColumn("_run", F.lit(1))
-    if len(thresholds) > 1:
-        if _is_range_shaped(thresholds, cutoffs):
-            log.info("daily replay: batch runs found by binary search")
-            with_runs = _batch_run_ranges(candidates, thresholds, cutoffs)
-        else:
-            with_runs = candidates.withColumn("_runs", _batch_runs(thresholds, cutoffs))
-        later = with_runs.select("*", F.explode("_runs").alias("_run")).drop("_runs")
-        pairs = pairs.unionByName(later)
-    key_runs = pairs.where(F.col("sale_id").isNotNull()).select("sale_id", "_run").distinct()
-    w = Window.partitionBy("sale_id").orderBy("_run")
-    nxt = key_runs.withColumn("_next", F.lead("_run").over(w))
-    return pairs.join(nxt, ["sale_id", "_run"], "left")
-
-
-def _per_run(lifetimes: DataFrame, n: int) -> tuple[list[datetime | None], list[int]]:
-    """Stored maximum sale_at and row count after each run, from lifetime groups."""
-    groups = (lifetimes.groupBy("_run", "_next")
-              .agg(F.max("sale_at").alias("m"), F.count(F.lit(1)).alias("c")).collect())
-    maxima: list[datetime | None] = [None] * n
-    counts = [0] * n
-    for g in groups:
-        end = (g["_next"] - 1) if g["_next"] is not None else n
-        for k in range(g["_run"], end + 1):
-            counts[k - 1] += g["c"]
-            m = g["m"]
-            if m is not None and (maxima[k - 1] is None or m > maxima[k - 1]):
-                maxima[k - 1] = m
-    return maxima, counts
+    last, passed, parts = np.full(id_ranges, -1), 0, []
+    for run, cutoff in enumerate(cutoffs):
+        last[:sees[run] + 1] = run
+        if run + 1 == len(cutoffs) or cutoffs[run + 1] != cutoff:
+            passed += 1
+            taken = np.flatnonzero(last >= 0)
+            parts.append((np.full(len(taken), passed), taken, np.array(cutoffs)[last[taken]]))
+    return pa.table([np.concatenate(column) for column in zip(*parts)], ["_passed", "_range", "_after"])
 
 
 def replay_daily_loads(fact: DataFrame, sales: DataFrame, start: date, end: date,
-                       lookback: timedelta = timedelta(days=1),
-                       max_passes: int | None = None) -> DataFrame:
+                       lookback: timedelta = timedelta(days=1)) -> DataFrame:
     """The fact after replaying one incremental load per sale day of [start, end].
 
     ``fact`` is the fact built from all sales (its rows depend only on their
-    own sale and the dimensions); ``sales`` has ``sale_id`` and ``sale_at``.
+    own sale and the dimensions); ``sales`` has ``sale_id`` and ``sale_at``. Runs
+    that see no sale leave nothing stored, so the first one that sees any builds the
+    fact. If none of its sales has a time, later runs find nothing newer.
     """
     thresholds = run_thresholds(sales, start, end)
-    if not thresholds:
+    bounds = sorted(set(thresholds))
+    rows = fact.where(F.col("sale_id").isNotNull()).withColumn(
+        "_at", F.timestamp_diff("MICROSECOND", ts_literal(EPOCH), F.col("sale_at")))
+    rows = _below(rows, "sale_id", bounds, "_range")
+    # One row for each range of ids between two thresholds.
+    latest = {r["_range"]: r["at"] for r in rows.groupBy("_range").agg(F.max("_at").alias("at")).collect()}
+    sees = [bounds.index(s) for s in thresholds]
+    first = next((i for i, seen in enumerate(sees) if latest and seen >= min(latest)), None)
+    if first is None:
         return fact.limit(0)
-    n = len(thresholds)
-    maxima0 = _visible_max(fact, thresholds)
-    cutoffs = _cutoffs_from(maxima0, [1] * n, lookback)
-    passes = max_passes or n
-    for step in range(passes):
-        lifetimes = _lifetimes(fact, thresholds, cutoffs).persist()
-        maxima, counts = _per_run(lifetimes, n)
-        new_cutoffs = _cutoffs_from(maxima, counts, lookback)
-        if new_cutoffs == cutoffs:
-            log.info("daily replay: cutoffs settled after %d pass(es)", step + 1)
-            break
-        lifetimes.unpersist()
-        cutoffs = new_cutoffs
-    return lifetimes.where(F.col("_next").isNull()).select(*fact.columns)
+    at_first = F.col("sale_id") < thresholds[first]
+    nothing = float("-inf")
+    by_range = list(accumulate((nothing if latest.get(i) is None else latest[i] for i in range(len(bounds))), max))
+    stored = list(accumulate((by_range[seen] for seen in sees[first:]), max))
+    if stored[0] == nothing or len(stored) == 1:
+        return fact.where(at_first)
+    cutoffs = [at - lookback // timedelta(microseconds=1) for at in stored[:-1]]
+    last_runs = fact.sparkSession.createDataFrame(_last_runs(sees[first + 1:], cutoffs, len(bounds)))
+    # A cutoff lies strictly before a time if it is at or below the microsecond before it.
+    rows = rows.withColumn("_before", F.max("_at").over(Window.partitionBy("sale_id")) - 1)
+    rows = _below(rows, "_before", sorted(set(cutoffs)), "_passed")
+    return (rows.join(F.broadcast(last_runs), ["_passed", "_range"], "left")
+            .where(F.when(F.col("_after").isNotNull(), F.col("_at") > F.col("_after")).otherwise(at_first))
+            .select(*fact.columns))

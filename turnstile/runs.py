@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import ts_literal
-from turnstile.operators import contracts, quality
+from turnstile.operators import arrivals, contracts, quality
 from turnstile.operators.freshness import source_freshness as freshness_report
 from turnstile.operators.history import as_of, integrity_violations
 from turnstile.operators.reports import recent_activity
@@ -87,6 +87,13 @@ def _stored_models(spark: SparkSession, source_dir: str, models: list[str]):
     return LazyModels(job.sources, {m: stored[m] for m in job.built})
 
 
+def _enriched_once(spark: SparkSession, source_dir: str, purpose: str) -> LazyModels:
+    """Models that all read one stored copy of the enriched sales."""
+    job = _job(spark, source_dir, purpose)
+    enriched = job.warehouse.replace(LazyModels(job.sources)["int_sales_enriched"], "int_sales_enriched", "reports")
+    return LazyModels(job.sources, {"int_sales_enriched": enriched})
+
+
 # ---- staging ---------------------------------------------------------------
 # Each staged model is registered as a view (under its own name) over its
 # source file, re-read on every use, and returned.
@@ -170,14 +177,24 @@ def mart_user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_events_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.top_events_ranked(_lazy(spark, source_dir)["mart_top_events"])
+    """Ranked events; the mart is stored first, since ranking reads it several times."""
+    job = _job(spark, source_dir, "ranked-events")
+    events = job.warehouse.replace(LazyModels(job.sources)["mart_top_events"], "mart_top_events", "reports")
+    return marts.top_events_ranked(events)
 
 
 def sales_by_buyer_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = _lazy(spark, source_dir)
+    """Sales per buyer segment; fact and segments both come from enriched sales stored once."""
+    m = _enriched_once(spark, source_dir, "buyer-segments")
     return marts.sales_by_buyer_segment(m["fct_sales"], m["mart_user_segments"])
 
 
+def sales_by_segment_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by what buyers liked and where they lived when they bought."""
+    return marts.sales_by_segment_at_purchase(fct_sales(spark, source_dir),
+                                              _extract_history(spark, source_dir).read())
+
+
 def venue_event_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.venue_event_fill(_lazy(spark, source_dir)["int_sales_enriched"])
 
@@ -329,16 +346,31 @@ def snapshot_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- replay of daily incremental loads -----------------------------------------
 
 def incremental_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact after one incremental load per sale day of the replay window.
-
-    The full fact is written once and read back, so the replay's passes read
-    stored rows instead of re-running the joins.
-    """
-    job = _job(spark, source_dir, "daily-replay")
-    fact = job.warehouse.replace(job.fact_source(), "fct_sales_all", "replay")
-    sales = job.warehouse.replace(stage(job.sources, "stg_sales").select("sale_id", "sale_at"),
-                                  "sales_arrivals", "replay")
-    return replay_daily_loads(fact, sales, REPLAY_START, REPLAY_END)
+    """The fact after one incremental load per sale day of the replay window."""
+    return _replayed(_job(spark, source_dir, "daily-replay"))[0]
+
+
+def _replayed(job: WarehouseJob) -> tuple[DataFrame, DataFrame]:
+    """The replayed fact and the full one, which is stored so that its joins run once."""
+    full = job.warehouse.replace(contracts.enforce_contract(job.fact_source(), "fct_sales"), "fct_sales_all", "replay")
+    sales = stage(job.sources, "stg_sales").select("sale_id", "sale_at")
+    return replay_daily_loads(full, sales, REPLAY_START, REPLAY_END), full
+
+
+def sales_fact_month_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact as daily loads leave it, then rewrite the months that lack late sales."""
+    job = _job(spark, source_dir, "month-repair")
+    replayed, full = _replayed(job)
+    job.fact_table().replace(replayed)
+    return job.repair_fact_months(full)
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of sales that daily loads miss, by arrival delay and lookback."""
+    job = _job(spark, source_dir, "late-arrivals")
+    timed = job.warehouse.replace(
+        arrivals.timed_arrivals(job.sources["ticket_sales"], job.sources["sale_arrivals"]), "timed_arrivals", "reports")
+    return arrivals.late_arrival_profile(timed)
 
 
 # ---- recommendations --------------------------------------------------------------

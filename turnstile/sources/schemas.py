@@ -58,6 +58,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     # Landed feed files, one row per physical line.
     "sales_feed_lines": _struct(
         ("file_name", _S), ("arrived_at", _TS), ("line_no", _I), ("line", _S)),
+    "sales_mirror_lines": _struct(
+        ("file_name", _S), ("arrived_at", _TS), ("line_no", _I), ("line", _S)),
+    # When each sale reached the source.
+    "sale_arrivals": _struct(("salesid", _L), ("arrived_at", _TS)),
 }
 
 # The raw sales feed table: ten typed fields bound by position, then the

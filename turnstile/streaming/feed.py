@@ -34,6 +34,16 @@ _TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Each landed file is read whole, as one text value.
 WHOLE_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
+ERROR_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("record", T.StringType()),
+])
+
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("arrived_at", T.TimestampNTZType()),
@@ -96,6 +106,28 @@ def parse_records(lines: DataFrame) -> DataFrame:
                        (~F.coalesce(ok_all, F.lit(False))).alias("_bad"))
 
 
+def malformed_records(lines: DataFrame) -> DataFrame:
+    """The records that get their file rejected, with what is wrong.
+
+    ``reason`` is 'field count' or 'unparseable'; the latter names the first column whose
+    field does not fit its type and that field's text. ``record`` is the line as it is.
+    """
+    fields = F.split(F.regexp_replace("line", "\r$", ""), ",", -1)
+    data = (lines.where((F.col("line_no") > 1) & (F.regexp_replace("line", "\r$", "") != ""))
+            .withColumn("_f", fields))
+    texts = [clean_field(F.get(F.col("_f"), i)) for i in range(len(FEED_FIELDS))]
+    misfits = F.array(*[
+        F.when(~F.coalesce(_typed(text, dtype)[1], F.lit(False)),
+               F.struct(F.lit(name).alias("column_name"), text.alias("value")))
+        for text, (name, dtype) in zip(texts, FEED_FIELDS)])
+    wrong_count = F.size("_f") != len(FEED_FIELDS)
+    first = F.get(F.array_compact(misfits), F.lit(0))
+    return (data.withColumn("_first", F.when(~wrong_count, first)).where(wrong_count | F.col("_first").isNotNull())
+            .select("file_name", "arrived_at", "line_no",
+                    F.when(wrong_count, "field count").otherwise("unparseable").alias("reason"),
+                    "_first.column_name", "_first.value", F.col("line").alias("record")))
+
+
 def parse_files(files: DataFrame, loaded_at: Column,
                 text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """Parse whole files into (accepted rows, per-file outcome).
@@ -180,6 +212,7 @@ class FeedIngest:
         self.landing_root = landing_root
         self.table_path = table_path
         self.history_path = history_path
+        self.errors_path = f"{history_path.rstrip('/')}_errors"
         self.checkpoint = checkpoint
         self.prefix = prefix
         self.loaded_at = loaded_at
@@ -202,6 +235,13 @@ class FeedIngest:
         (outcome.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
          .parquet(self.history_path))
+        # Few files are rejected; only those are read for their errors.
+        errors = malformed_records(file_lines(files.join(
+            self._stored(self.history_path, OUTCOME_SCHEMA, batch_id).where("status = 'rejected'")
+            .select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_semi")))
+        (errors.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
+         .parquet(self.errors_path))
         files.unpersist()
 
     def run_available(self, timeout_s: float | None = None) -> None:
@@ -219,27 +259,28 @@ class FeedIngest:
             raise query.exception()
         self._record_skipped()
 
-    def table(self) -> DataFrame:
-        """The raw feed table (empty before the first file)."""
-        schema = T.StructType(list(FEED_TABLE_SCHEMA.fields)
-                              + [T.StructField("_batch", T.LongType())])
+    def _stored(self, path: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
+        """What the batches (or one of them) wrote below ``path``; empty before the first file."""
+        full = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
         try:
-            df = self.spark.read.schema(schema).parquet(self.table_path)
+            df = self.spark.read.schema(full).parquet(path)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            return self.spark.createDataFrame([], FEED_TABLE_SCHEMA)
-        return df.drop("_batch")
+            return self.spark.createDataFrame([], schema)
+        return (df if batch_id is None else df.where(F.col("_batch") == batch_id)).drop("_batch")
+
+    def table(self) -> DataFrame:
+        """The raw feed table."""
+        return self._stored(self.table_path, FEED_TABLE_SCHEMA)
 
     def outcomes(self) -> DataFrame:
-        """What was recorded for each arrival so far (empty before the first file)."""
-        schema = T.StructType(list(OUTCOME_SCHEMA.fields) + [T.StructField("_batch", T.LongType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.history_path).drop("_batch")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
+        """What was recorded for each arrival so far."""
+        return self._stored(self.history_path, OUTCOME_SCHEMA)
+
+    def load_errors(self) -> DataFrame:
+        """Every malformed record of the rejected files, with what is wrong."""
+        return self._stored(self.errors_path, ERROR_SCHEMA)
 
     def _record_skipped(self) -> None:
         """Add the arrivals of names that had landed before to the history.
