@@ -147,23 +147,25 @@ def read_shards(spark: SparkSession, path: str, from_slot: int = 0, tokens: int
     size = stride(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data, first = memoryview(content.as_buffer()), shard * shard_sequences
-                if len(data) % size:
-                    raise ValueError(f"shard {shard} ends within a record")
-                for at in range(max(0, from_slot - first), len(data) // size, 1000):
-                    records = [data[i * size:(i + 1) * size] for i in range(at, min(at + 1000, len(data) // size))]
-                    heads = np.array([np.frombuffer(r, HEADER, 1)[0] for r in records], HEADER)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.arange(at, at + len(records)) + first), pa.array([shard] * len(records), pa.int32()),
-                         pa.array(heads["doc_id"]), pa.array(heads["start"].astype(np.int64)),
-                         pa.array(heads["length"].astype(np.int64)),
-                         pa.array([bytes(r[HEADER.itemsize:HEADER.itemsize + 2 * int(n)])
-                                   for r, n in zip(records, heads["length"])], pa.binary())],
-                        ["slot", "shard", "doc_id", "start", "length", "ids"])
+        for batch in in_slices(batches):
+            records = batch.column("record").to_pylist()
+            if any(len(record) != size for record in records):
+                raise ValueError("a shard ends within a record")
+            heads = np.array([np.frombuffer(r, HEADER, 1)[0] for r in records], HEADER)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("slot"), batch.column("shard"), pa.array(heads["doc_id"]),
+                 pa.array(heads["start"].astype(np.int64)), pa.array(heads["length"].astype(np.int64)),
+                 pa.array([r[HEADER.itemsize:HEADER.itemsize + 2 * int(n)]
+                           for r, n in zip(records, heads["length"])], pa.binary())],
+                ["slot", "shard", "doc_id", "start", "length", "ids"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     shard = F.regexp_extract("path", r"/part-(\d+)-[^/]*$", 1).cast("int")
-    return (files.where(shard >= from_slot // shard_sequences).select(shard.alias("shard"), "content")
+    # Shards are cut into records first, so that Python never holds a whole one.
+    records = F.transform(F.sequence(F.lit(0), F.ceil(F.length("content") / size).cast("int") - 1),
+                          lambda at: F.substring("content", at * size + 1, F.lit(size)))
+    return (files.where((shard >= from_slot // shard_sequences) & (F.length("content") > 0))
+            .select(shard.alias("shard"), F.posexplode(records).alias("at", "record"))
+            .select((F.col("shard").cast("long") * shard_sequences + F.col("at")).alias("slot"), "shard", "record")
+            .where(F.col("slot") >= from_slot)
             .mapInArrow(run, "slot long, shard int, doc_id long, start long, length long, ids binary"))
