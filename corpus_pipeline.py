@@ -30,8 +30,8 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs, new_work_dir(spark, "near-text"))
+    """Keep one document of each group of near copies, which share 80 % of their shingles or more."""
+    return drop_near_duplicates(docs, new_work_dir(spark, "near-text"), percent=80)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

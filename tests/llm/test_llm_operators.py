@@ -74,6 +74,22 @@ def test_near_duplicate_documents_match_brute_force(spark):
         i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_bands_follow_the_wanted_similarity():
+    assert near_text.band_rows(85) == 8
+    for percent in (50, 80, 85, 95):
+        rows = near_text.band_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** (near_text.BINS // rows) < 1e-4
+
+
+def test_pipeline_drops_near_copies_from_80_percent(spark, odd_dir):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    copies = [" ".join(words[:n] + [f"x{i}" for i in range(104 - n)]) for n in (104, 94, 80)]
+    sets = [set(near_text.shingles(t).tolist()) for t in copies]
+    assert 0.80 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+    kept = corpus_pipeline.distinct_documents(spark, _docs(spark, copies), odd_dir)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
 def _vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 16))

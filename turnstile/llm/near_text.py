@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.common import components, in_slices, stored
 
-BINS, BAND_ROWS = 256, 8
+BINS = 256
+MISSED = 1e-4  # how often a pair at the lowest wanted similarity may share no band
 # Documents of one cluster that a task compares at a time are two such blocks.
 BLOCK = 128
 
@@ -73,15 +74,21 @@ def signature(shingle_set: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(shingle_set: np.ndarray) -> np.ndarray:
-    bands = signature(shingle_set).reshape(-1, BAND_ROWS)
+def band_rows(percent: int) -> int:
+    """The longest bands that still bring together nearly all pairs of this similarity."""
+    missed = lambda rows: (1 - (percent / 100) ** rows) ** (BINS // rows)
+    return next((rows for rows in range(BINS, 1, -1) if missed(rows) < MISSED), 1)
+
+
+def band_keys(shingle_set: np.ndarray, rows: int) -> np.ndarray:
+    bands = signature(shingle_set)[:BINS // rows * rows].reshape(-1, rows)
     keys = np.arange(1, len(bands) + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)
     for column in bands.T:
         keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25) + column
     return (keys ^ (keys >> np.uint64(28))).view(np.int64)
 
 
-def _sketch(words: int):
+def _sketch(words: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sizes, high, low, bands = [], [], [], []
@@ -91,7 +98,7 @@ def _sketch(words: int):
                 both = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), np.int64)
                 high.append(both[0])
                 low.append(both[1])
-                bands.append(band_keys(found) if len(found) else None)
+                bands.append(band_keys(found, rows) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(high, pa.int64()),
                  pa.array(low, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
@@ -165,12 +172,13 @@ def near_duplicates(docs: DataFrame, work_dir: str, percent: int = 85, words: in
     their own, as do rows without an id (their component is null, they are kept).
     Rows that repeat a doc_id share its result. An empty table gives no rows.
 
-    With 32 bands of 8 rows, two different sets at the lowest similarity of 0.85
-    miss every common bucket about 4 times in 100,000.
+    The length of the bands follows ``percent``, so that two sets at the lowest
+    similarity miss every common bucket less than once in 10,000 times: 32 bands
+    of 8 rows for 85, 42 bands of 6 rows for 80.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = stored(texts.mapInArrow(
-        _sketch(words), "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"),
+        _sketch(words, band_rows(percent)), "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"),
         f"{work_dir}/sketches")
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = stored(usable.groupBy("set_high", "set_low").agg(
