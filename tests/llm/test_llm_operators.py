@@ -3,6 +3,7 @@
 All texts, pages and vectors here are made up for the tests.
 """
 
+import base64
 import os
 import random
 import struct
@@ -279,6 +280,25 @@ def test_quality_is_learned_without_labels(spark):
     assert {r["doc_id"] for r in found} == set(range(600 + len(ODD_TEXTS)))
 
 
+def test_quality_judges_text_without_white_space(spark):
+    rng = random.Random(13)
+    texts = [" ".join(_words(rng, rng.randint(20, 200))).capitalize() + "." for _ in range(500)]
+    texts += [" ".join(w + "###" for w in _words(rng, 80)) for _ in range(60)]
+    encoded = base64.b64encode(rng.randbytes(200_000)).decode()
+    minified = "".join(f"function({w}){{return!{w}}};" for w in _words(rng, 5000))
+    mixed = " ".join(_words(rng, 40)) + " " + encoded
+    poor = [encoded, minified, mixed, encoded[:400]]
+    good = ["".join(rng.choices("天地人山水火木金土日月風雨雪花鳥", k=9)) + "。" for _ in range(30)]
+    good = ["".join(good), "Just a short note.", "".join(good[:3])]
+    found = quality.score_quality(_docs(spark, texts + poor + good), new_work_dir(spark, "test")).collect()
+    assert [r["kept"] for r in sorted(found, key=lambda r: r["doc_id"])[560:]] == [False] * 4 + [True] * 3
+
+
+def test_quality_sees_whole_words():
+    start = "a" * 20 + "1" * 20 + "b"
+    assert quality.features(start) != quality.features(start + "#$" * 9)
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer):
     docs = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")

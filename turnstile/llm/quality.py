@@ -23,16 +23,26 @@ from turnstile.llm.common import Memo, in_slices, stored
 
 SAMPLE_DOCS = 12_000  # the scorer is trained on so many documents, chosen by a hash of their id
 BUCKETS = 1 << 12
-FEW_WORDS = 12
+FEW_WORDS, FEW_CHARS = 12, 100
+LONG_WORD = 40
 LABELLERS = ("repeated_words", "few_distinct_words", "odd_marks", "separators", "capitals", "letters", "word_length")
 
+# Letters of scripts that put no spaces between words, and the marks and spaces after them.
+_UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{1,4})"
+                       "[\u3000-\u3004\u3008-\u303f\uff00-\uff0f\uff1a-\uff20\\s]*")
+
+
+def words_of(text: str) -> list[str]:
+    """What stands between white space; four letters at a time where a script has no spaces."""
+    return (text if text.isascii() else _UNSPACED.sub(r"\1 ", text)).split()
+
 
 def measure(text: str | None) -> tuple[float, ...]:
     """What the labellers judge: the shares of neighbouring words that are equal, of distinct
     words (against what is usual for the length), of marks that prose lacks, of lone
     separators, of capitals and of words of letters only; and the mean length of words."""
     text = text or ""
-    words = text.split()
+    words = words_of(text)
     n = len(words)
     if not n:
         return (0.0,) * 7
@@ -48,12 +58,14 @@ def measure(text: str | None) -> tuple[float, ...]:
 def votes(text: str | None) -> tuple[int, ...]:
     """+1 good, -1 bad, 0 no opinion; in the order of ``LABELLERS``.
 
-    An empty text is bad. Of one with few words, shares say little, so there is no opinion.
+    An empty text is bad, and so is one of which most isn't words, as with encoded data
+    or minified code. Of a short text, shares say little, so there is no opinion.
     """
+    text = text or ""
     repeated, distinct, marks, bars, upper, alpha, length = measure(text)
-    if not length:
+    if not length or length >= 16 and len(text) >= 16 * FEW_WORDS:
         return (-1,) * len(LABELLERS)
-    if len(text.split(maxsplit=FEW_WORDS)) < FEW_WORDS:
+    if len(text.split(maxsplit=FEW_WORDS)) < FEW_WORDS and len(words_of(text)) < FEW_WORDS:
         return (0,) * len(LABELLERS)
     judge = lambda bad, good: -1 if bad else int(good)
     return (judge(repeated > 0.15, repeated < 0.05), judge(distinct < 0.25, distinct > 0.5),
@@ -98,23 +110,42 @@ def _shape(word: str) -> int:
 
     A single mark of prose at the end makes no difference.
     """
-    kinds = _RUNS.sub(r"\1", word[:40].translate(_KINDS))
+    kinds = _RUNS.sub(r"\1", word.translate(_KINDS))
     if len(kinds) > 1 and kinds[-1] in ".,;:?" and kinds[-2].isalpha():
         kinds = kinds[:-1]
-    return xxhash.xxh32_intdigest(kinds.encode("utf-8", "replace")) % (BUCKETS - 64)
+    return xxhash.xxh32_intdigest(kinds.encode("utf-8", "replace")) % (BUCKETS - 128)
 
 
 _SHAPES = Memo(_shape, 300_000)
 
 
+_DIGITS, _CAPITALS = b"0123456789", bytes(range(65, 91))
+_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+
+
+def _character_steps(text: str, words: list[str], size: int) -> Iterator[int]:
+    """The length of words and the shares of characters in long words, of digits, capitals and marks."""
+    yield BUCKETS - 128 + min(8, int(2 * np.log2(size / len(words))))  # 16 characters and more are alike
+    yield BUCKETS - 112 + min(5, int(10 * sum(n for n in map(len, words) if n > LONG_WORD) / size))
+    data = text.encode("utf-8", "replace")
+    for i, kind in enumerate((_DIGITS, _CAPITALS, _MARKS)):
+        yield BUCKETS - 96 + 11 * i + int(10 * (len(data) - len(data.translate(None, kind))) / len(data))
+
+
 def features(text: str | None) -> dict[int, float]:
-    """Hashed shares of word shapes; the last buckets hold repetition in ten steps each."""
-    words = (text or "").split()
+    """Hashed shares of word shapes; the last buckets hold what kinds of characters there are,
+    how long words are and how much is repeated, in steps."""
+    text = text or ""
+    words = words_of(text)
     if not words:
         return {BUCKETS - 1: 1.0}
-    buckets, n = np.unique(np.fromiter(map(_SHAPES.__getitem__, words), np.int64, len(words)), return_counts=True)
-    certain = (len(words) / (len(words) + FEW_WORDS)) ** 2  # few words say little
+    shapes = (_SHAPES[w] if len(w) <= LONG_WORD else _shape(w) for w in words)  # long words hardly come again
+    buckets, n = np.unique(np.fromiter(shapes, np.int64, len(words)), return_counts=True)
+    size = sum(map(len, words))
+    certain = (size / (size + FEW_CHARS)) ** 2  # little text says little
     found = dict(zip(buckets.tolist(), (n / len(words) * certain).tolist()))
+    # One number or key is a large share of a short text, so these need more of it.
+    found |= dict.fromkeys(_character_steps(text, words, size), (size / (size + 4 * FEW_CHARS)) ** 2)
     if len(words) < FEW_WORDS:
         return found
     found[BUCKETS - 64 + int(10 * sum(map(eq, words, words[1:])) / len(words))] = 1.0
@@ -165,7 +196,12 @@ def train_quality_model(docs: DataFrame, work_dir: str) -> np.ndarray | None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            found = [(features(t), votes(t)) for t in batch.column(1).to_pylist()]
+            texts = batch.column(1).to_pylist()
+            # Few collections have enough text without white space to learn from, so some is made,
+            # by itself and after usual text.
+            joined = [(t, "".join(t.split())) for t in texts[::32] if t]
+            texts += [j for _, j in joined] + [f"{t} {4 * j}" for t, j in joined]
+            found = [(features(t), votes(t)) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([list(f) for f, _ in found], pa.list_(pa.int32())),
                  pa.array([list(f.values()) for f, _ in found], pa.list_(pa.float64())),
