@@ -251,6 +251,23 @@ def test_packing_respects_loss_tokens():
     assert used == {i: n for i, _, n, _ in examples} and max(borne.values()) <= 40
 
 
+def test_packing_leaves_prompts_without_a_loss(spark, tokenizer):
+    rng = random.Random(14)
+    rows = [(i, " ".join(_words(rng, rng.randint(1, 90))), None if i % 7 == 0 else " ".join(_words(rng, rng.randint(0, 60))))
+            for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, question string")
+    limits = packing.Limits(tokens=256, segments=8, loss_tokens=100)
+    found = packing.pack_documents(table, tokenizer, 2, limits, prompt="question").collect()
+    encoder, end, docs, loss, borne = WordEncoder(tokenizer), np.array([2], "<u4").tobytes(), {}, {}, {}
+    for r in sorted(found, key=lambda r: r["start"]):
+        docs[r["doc_id"]] = docs.get(r["doc_id"], b"") + r["ids"]
+        loss[r["doc_id"]] = loss.get(r["doc_id"], 0) + r["loss_tokens"]
+        borne[r["sequence_id"]] = borne.get(r["sequence_id"], 0) + r["loss_tokens"]
+    assert docs == {i: encoder.encode(q or "") + encoder.encode(t) + end for i, t, q in rows}
+    assert loss == {i: len(encoder.encode(t)) // 4 + 1 for i, t, _ in rows}
+    assert max(borne.values()) <= 100
+
+
 def test_toxic_documents_and_sentences_are_found(spark):
     rng, rows = random.Random(10), []
     for i in range(1200):

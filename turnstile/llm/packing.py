@@ -100,26 +100,31 @@ class Packer:
             self._tidy()
 
 
-def _pieces(packed: Iterator[tuple], ids: dict) -> pa.RecordBatch:
+def _pieces(packed: Iterator[tuple], ids: dict, prompts: bool) -> pa.RecordBatch:
     rows = list(packed)
     key, start, length, sequence, offset = zip(*rows) if rows else ((),) * 5
     parts = [ids[k][1][4 * s:4 * (s + n)] for k, s, n in zip(key, start, length)]
-    return pa.RecordBatch.from_arrays(
+    loss = [max(0, s + n - max(s, ids[k][2])) for k, s, n in zip(key, start, length)]
+    found = pa.RecordBatch.from_arrays(
         [pa.array([ids[k][0] for k in key], pa.int64()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
          pa.array(parts, pa.binary()), pa.array([len(ids[k][1]) // 4 for k in key], pa.int64()),
-         pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())],
-        ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+         pa.array(sequence, pa.int64()), pa.array(offset, pa.int64()), pa.array(loss, pa.int64())],
+        ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "loss_tokens"])
+    return found if prompts else found.select(found.schema.names[:-1])
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(),
+                   prompt: str | None = None) -> DataFrame:
     """Tokenise documents and pack them into sequences.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``tokenizer``
     is the definition of a lower-casing word-end BPE (see ``WordEncoder``). Each
-    document is its ids followed by ``end_id``, all of which bear a loss. Returns
+    document is its ids followed by ``end_id``, all of which bear a loss. If ``prompt``
+    names a column, the ids of its text come first and bear none. Returns
     for each piece ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``ids`` (binary: little-endian unsigned 32-bit integers), ``doc_tokens``,
-    ``sequence_id`` and ``offset`` (in the sequence, without gaps).
+    ``sequence_id`` and ``offset`` (in the sequence, without gaps); with prompts also
+    ``loss_tokens`` (so many of the piece's last ids bear a loss).
 
     Every id is in exactly one piece. A null or empty text is its end id alone.
     Rows with a null or repeated id are packed like any other. Each task packs the
@@ -133,16 +138,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
         last, ids, row = np.array([end_id], "<u4").tobytes(), {}, 0
         for batch in in_slices(batches, 256):
             added = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids[row] = (doc, encoder.encode(text) + last)
+            for doc, text, before in zip(*(column.to_pylist() for column in batch.columns)):
+                asked = encoder.encode(before) if before else b""
+                ids[row] = (doc, asked + encoder.encode(text) + last, len(asked) // 4)
                 size = len(ids[row][1]) // 4
-                added.append((row, 0, size, size))
+                added.append((row, 0, size, size - len(asked) // 4))
                 row += 1
             packer.add(added)
-            yield _pieces(packer.full(reserve=16), ids)
+            yield _pieces(packer.full(reserve=16), ids, prompt is not None)
             ids = {k: ids[k] for k in packer.keys}
-        yield _pieces(packer.rest(), ids)
+        yield _pieces(packer.rest(), ids, prompt is not None)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       (F.lit(None) if prompt is None else F.col(prompt)).cast("string").alias("prompt"))
     return rows.mapInArrow(run, "doc_id long, start long, length long, ids binary, doc_tokens long, "
-                                "sequence_id long, offset long")
+                                "sequence_id long, offset long" + (", loss_tokens long" if prompt is not None else ""))
