@@ -147,6 +147,19 @@ def test_articles_lose_all_boilerplate(spark):
     assert found == {i: f"Title {i} One bold & text{i}. Two lines" for i in range(6)} | {6: "", 7: "", 8: "Only one"}
 
 
+def test_articles_keep_text_around_their_longest_part(spark):
+    quote = "<blockquote>" + "Long quote. " * 20 + "</blockquote>"
+    pages = [f"<body><nav>Home</nav><{tag}><h1>Title {i}</h1><p>First words.</p>{quote}<p>Last words.</p></{end}></body>"
+             for tag, end in (("article", "article"), ("div class=story", "div")) for i in range(6)]
+    several = "<body><article class=a>One</article><nav>Home</nav><article class=b>Two</article></body>"
+    rows = [(i, f"https://{'ab'[i // 6]}.example/{i}", p) for i, p in enumerate(pages)] + [
+        (12, "https://a.example/12", several), (13, "https://c.example/", several)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in articles.extract_articles(table, new_work_dir(spark, "test")).collect()}
+    text = "First words. " + "Long quote. " * 20 + "Last words."
+    assert found == {i: f"Title {i % 6} {text}" for i in range(12)} | {12: "One Two", 13: "One Two"}
+
+
 def test_permutation_gives_every_slot_once():
     for total in (1, 2, 3, 17, 1000, 4097):
         slots = shards.permuted(np.arange(total), total, key=9)

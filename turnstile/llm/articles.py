@@ -4,14 +4,16 @@ Tokens are the opening and closing tags of elements (with class and id). Tokens
 that occur equally often on each of a host's pages have the same occurrence
 vector and form an equivalence class: they come from the template, not from the
 data. A class that holds both ends of an element nests, so its elements bound
-slots of the template. The main slot is the innermost element that holds most of
-the host's text; what is left of it without boilerplate elements is the article.
+slots of the template. The main slot is the article or main element if that holds
+most of the host's text, otherwise the innermost element that keeps practically all
+of it; what is left of it without boilerplate elements is the article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -65,7 +67,7 @@ class Page:
 def _element(tag: str, attributes: str, depth: int, begin: int) -> Element:
     names = " ".join("".join(found) for found in _NAMES.findall(attributes)) if attributes else ""
     words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
-    return Element(".".join([tag, *words]), depth, begin,
+    return Element(tag if tag in ("article", "main", "body") else ".".join([tag, *words]), depth, begin,
                    boilerplate=tag in BOILERPLATE_TAGS or not BOILERPLATE_WORDS.isdisjoint(words))
 
 
@@ -101,19 +103,35 @@ def parse(text: str | None) -> Page:
     return page
 
 
+def _slots(page: Page, key: str) -> list[Element]:
+    """The outermost elements of this key, in page order; those in boilerplate only if there are no others."""
+    free, hidden, end, covered = [], [], 0, 0
+    for e in page.elements:  # in the order in which they open
+        if e.boilerplate:
+            covered = max(covered, e.end)
+        elif e.begin >= end and e.key == key:
+            (hidden if e.begin < covered else free).append(e)
+            end = e.end
+    return free or hidden
+
+
 def article(page: Page, main: str | None) -> str:
-    """The text of the main slot, or of the page's own article, without boilerplate."""
-    wanted = [main] if main else []
-    slot = next((e for key in [*wanted, "article", "main", "body"] for e in page.elements
-                 if not e.boilerplate and (e.key == key or e.key.partition(".")[0] == key)), None)
-    begin, end = (slot.begin, slot.end) if slot else (0, len(page.parts))
+    """The text of the main slots, or of the page's own articles, without boilerplate."""
+    slots = next(filter(None, (_slots(page, key) for key in (main, "article", "main", "body") if key)), None)
+    kept = []
+    for begin, end in [(e.begin, e.end) for e in slots] if slots else [(0, len(page.parts))]:
+        kept += [*_usual_text(page, begin, end), " "]
+    return " ".join("".join(kept).split())
+
+
+def _usual_text(page: Page, begin: int, end: int) -> list[str]:
+    """The parts from ``begin`` to ``end`` without the boilerplate elements that open there."""
     kept, at = [], begin
-    for element in page.elements:  # in the order in which they open
+    for element in page.elements:
         if element.boilerplate and at <= element.begin < end:
             kept += page.parts[at:element.begin]
             at = max(at, element.end)
-    kept += page.parts[at:end]
-    return " ".join("".join(kept).split())
+    return kept + page.parts[at:end]
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,14 +140,23 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, 500):
         rows: list[tuple] = []
         for host, number, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            page, seen = parse(text), {}
+            page, seen, ends = parse(text), {}, {}
             sizes = [0]
             for part in page.parts:
                 sizes.append(sizes[-1] + len(part))
+            poor = [(e.begin, e.end) for e in page.elements if e.boilerplate]
             for e in page.elements:
+                held = 0
+                if not e.boilerplate and e.begin >= ends.get(e.key, 0):  # not in another one of its key
+                    held, at, ends[e.key] = sizes[e.end] - sizes[e.begin], e.begin, e.end
+                    for begin, end in poor[bisect_left(poor, (e.begin, 0)):]:
+                        if begin >= e.end:
+                            break
+                        if begin >= at:
+                            held, at = held - sizes[end] + sizes[begin], end
                 for token in (e.key, "/" + e.key) if e.closed else (e.key,):
                     times, depth, chars = seen.get(token, (0, e.depth, 0))
-                    seen[token] = (times + 1, depth, chars + (0 if e.boilerplate else sizes[e.end] - sizes[e.begin]))
+                    seen[token] = (times + 1, depth, chars + held)
             rows += [(host, number, token, *found) for token, found in seen.items()]
             rows.append((host, number, "", 1, 0, sizes[-1]))
         kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
@@ -147,14 +174,17 @@ def main_slots(pages: DataFrame, work_dir: str) -> DataFrame:
     # The sum over pages of a hash of page and count stands for the occurrence vector.
     vectors = stored(tokens.groupBy("host", "token").agg(
         F.sum(F.xxhash64("page_id", "times").cast("decimal(20,0)")).alias("vector"), F.count(F.lit(1)).alias("pages"),
-        F.max("times").alias("times"), F.avg("depth").alias("depth"), F.sum("chars").alias("chars")),
+        F.avg("depth").alias("depth"), F.sum("chars").alias("chars")),
         f"{work_dir}/vectors")
-    whole = vectors.where("token = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    frequent = vectors.where("token <> '' and times = 1").join(whole, "host").where("2 * pages >= all_pages")
+    whole = vectors.where("token = ''").select("host", F.col("pages").alias("all_pages"))
+    frequent = vectors.where("token <> ''").join(whole, "host").where("2 * pages >= all_pages")
     ends = frequent.where("token like '/%'").select("host", "vector", F.expr("substr(token, 2)").alias("token"))
     nested = frequent.join(ends, ["host", "vector", "token"], "left_semi")
-    return nested.where("2 * chars >= all_chars").groupBy("host").agg(
-        F.max_by("token", F.struct("depth", "token")).alias("main"))
+    most = nested.groupBy("host").agg(F.max("chars").alias("most"))
+    named = F.when(F.col("token") == "article", 2).when(F.col("token") == "main", 1).otherwise(0)
+    return (nested.join(most, "host").withColumn("named", named)
+            .where("chars > 0 and (100 * chars >= 98 * most or named > 0 and 2 * chars >= most)")
+            .groupBy("host").agg(F.max_by("token", F.struct("named", "depth", "token")).alias("main")))
 
 
 def extract_articles(pages: DataFrame, work_dir: str) -> DataFrame:
