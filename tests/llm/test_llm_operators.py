@@ -9,6 +9,7 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -128,6 +129,19 @@ def test_nearest_neighbours_are_found(spark):
     assert hits >= 0.9 * 41 * 5
 
 
+def test_short_vectors_at_a_wide_angle_are_found():
+    rng = np.random.default_rng(15)
+    x = rng.standard_normal((3000, 16))
+    x[:10] *= 0.05  # short ones in all directions
+    x[10:] = x[10] * rng.uniform(2.5, 4, (2990, 1)) + 0.1 * x[10:]  # long ones in one
+    x[-1] = x[10] / 4
+    coder = nearest.Coder(np.zeros(16), rng.standard_normal((16, 64)))
+    table = pa.table({"vec_id": np.arange(3000), "embedding": pa.array(x.tolist())})
+    found = nearest._search(coder, 10, 2.0)((), table, table.slice(2999))
+    distance = np.linalg.norm(x - x[-1], axis=1)
+    assert sorted(found["vec_id"].to_pylist()) == sorted(np.argsort(distance)[1:11].tolist())
+
+
 def test_codes_within_a_radius_are_all_found():
     codes = np.random.default_rng(1).integers(0, 256, (500, nearest.SUBSTRINGS), np.uint8)
     index = nearest.SubstringIndex(codes)

@@ -7,8 +7,8 @@ their m substrings differs in at most r / m bits, so probing the indexes for
 those substrings retrieves every code within the radius. The vectors behind them
 are then ranked by their exact distance.
 
-The radius follows the data: a first search finds some neighbours, and the angle
-to the farthest of them tells how many bits a nearer one may differ in.
+The radius follows the data: a first search finds some neighbours, and the widest
+angle at which a nearer vector can lie tells how many bits it may differ in.
 """
 
 from __future__ import annotations
@@ -81,6 +81,15 @@ class SubstringIndex:
         return rows[_BITS[self.codes[rows] ^ code].sum(axis=1) <= radius]
 
 
+def widest_angle(query: float, distance: float, shortest: float, longest: float) -> float:
+    """The widest angle to a query of this length at which a vector within ``distance`` can lie,
+    if vectors are between ``shortest`` and ``longest``."""
+    length = np.clip(np.sqrt(max(query ** 2 - distance ** 2, 0.0)), shortest, longest)
+    if not query or not length:
+        return np.pi
+    return float(np.arccos(np.clip((length ** 2 + query ** 2 - distance ** 2) / (2 * length * query), -1, 1)))
+
+
 def _search(coder: Coder, k: int, margin: float):
     bits = 8 * SUBSTRINGS
 
@@ -98,8 +107,8 @@ def _search(coder: Coder, k: int, margin: float):
             index = SubstringIndex(coder.codes(x))
             asked = matrix(queries.column("embedding"))
             own = queries.column("vec_id").to_numpy()
-            centred = x - coder.mean
-            lengths = np.linalg.norm(centred, axis=1)
+            lengths = np.linalg.norm(x - coder.mean, axis=1)
+            shortest, longest = lengths.min(), lengths.max()
             for i, code in enumerate(coder.codes(asked)):
                 radius, found = bits // 4, ()
                 while True:
@@ -108,9 +117,8 @@ def _search(coder: Coder, k: int, margin: float):
                         break
                     radius += bits // 8
                 if len(found):
-                    q = asked[i] - coder.mean
-                    cosine = (centred[found] @ q) / np.maximum(lengths[found] * np.linalg.norm(q), 1e-300)
-                    share = np.arccos(np.clip(cosine.min(), -1, 1)) / np.pi
+                    length = np.linalg.norm(asked[i] - coder.mean)
+                    share = widest_angle(length, distance[-1], shortest, longest) / np.pi
                     wanted = int(np.ceil(bits * share + margin * np.sqrt(bits * share * (1 - share))))
                     if wanted > radius:
                         found, distance = nearest(asked[i], own[i], index.within(code, min(wanted, bits)), ids, x)
