@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of corpus tables.
 
-Each takes ``(spark, source_dir)``, reads ``documents``, ``embeddings``, ``pages``
-or ``labels`` there and returns a DataFrame. What a job stores on its way goes to
+Each takes ``(spark, source_dir)``, reads ``documents``, ``embeddings``, ``pages``,
+``labels`` or ``benchmark`` there and returns a DataFrame. What a job stores on its way goes to
 a fresh folder below the session's checkpoint folder. Tokenizer files are taken
 from the folder that TOKENIZER_DIR names.
 """
@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import archives, articles, near_text, near_vectors, nearest, packing, pieces, quality, shards, toxicity
+from turnstile.llm import (
+    archives,
+    articles,
+    mixing,
+    near_text,
+    near_vectors,
+    nearest,
+    packing,
+    pieces,
+    quality,
+    search,
+    shards,
+    toxicity,
+)
 from turnstile.llm.common import read_table
 from turnstile.llm.word_ids import tokenizer_file
 from turnstile.session import apply_conf, new_work_dir
@@ -95,3 +108,18 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_conf(spark)
     found = packing.pack_documents(read_table(spark, source_dir, "documents"), tokenizer_file(WORD_TOKENIZER), END_ID)
     return found.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable each document is, by a model that never saw a seventh of them."""
+    work = _start(spark, "text-probabilities")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    found = mixing.score_texts(read_table(spark, source_dir, "documents"), ~held_out, work)
+    return found.select("doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score", "bits_per_byte")
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    apply_conf(spark)
+    return search.ranked_search(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
