@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.llm.mixing import Code, Mixer, Model, SLOT_BITS, TABLES, score_texts, tokens
+from turnstile.llm.mixing import Code, Mixer, Model, SLOT_BITS, TABLES, score_texts, slot_values, tokens
 from turnstile.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, size int"
@@ -60,7 +60,7 @@ def test_probabilities_of_all_next_words_sum_up_to_one():
     words = [(b"", 5), (b"the", 9), (b"of", 4), (b"in", 2)]
     code = Code(words, 3)
     counts = np.random.default_rng(0).integers(0, 9, (TABLES, 1 << SLOT_BITS, 2))
-    model = Model(code, counts, Mixer.new())
+    model = Model(code, slot_values(counts), Mixer.new())
     begun = [b"the", b"of"]
     # The number 0 stands for every word that the dictionary lacks.
     chances = []

@@ -213,21 +213,24 @@ def _logit(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + 0.1) / (zeros + 0.1)).astype(np.float32)
 
 
+def slot_values(counts: np.ndarray) -> np.ndarray:
+    """One 16-bit number for how often each slot saw a 0 and a 1: the logit in steps of 1/64,
+    and in the last two bits how much the slot has seen at all."""
+    seen = counts.sum(axis=-1)
+    level = (seen > 0).astype(np.int16) + (seen > 3) + (seen > 30)
+    return np.clip(np.rint(_logit(counts[..., 0], counts[..., 1]) * 64), -1000, 1000).astype("<i2") * np.int16(4) + level
+
+
 class Model:
     """What the bit counts of training texts predict, and the weights that mix it."""
 
-    def __init__(self, code: Code, counts: np.ndarray, mixer: Mixer):
-        """``counts`` says how often each slot of each table saw a 0 and a 1."""
-        self.code, self.mixer = code, mixer
+    def __init__(self, code: Code, slots: np.ndarray, mixer: Mixer):
+        """``slots`` holds the value of each slot of each table."""
+        self.code, self.slots, self.mixer = code, slots, mixer
         # Without a context, the counts of dictionary words say how often each bit was 0 and 1.
         times = np.repeat(np.append(code.counts, np.zeros(256, np.int64)), code.length)
         plain = np.bincount(code.path, times, 2 * (int(code.path.max()) // 2 + 1)).reshape(-1, 2)
         self.plain = _logit(plain[:, 0], plain[:, 1])
-        # One number for each slot: the logit in steps of 1/64, and in the last two bits how often it was seen.
-        seen = counts.sum(axis=2)
-        level = (seen > 0).astype(np.int16) + (seen > 3) + (seen > 30)
-        steps = np.clip(np.rint(_logit(counts[..., 0], counts[..., 1]) * 64), -1000, 1000).astype(np.int16)
-        self.slots = steps * np.int16(4) + level
 
     def log_likelihood(self, stream: Stream, mixer: Mixer, learn: bool = False, size: int = TOGETHER) -> np.ndarray:
         """log10 of each symbol's probability."""
@@ -282,39 +285,40 @@ def _utf8(column: pa.Array) -> list[bytes | None]:
 
 
 def _count_bits(code):
-    """(part, counts): how often each slot of a part of the tables saw a 0 and a 1."""
+    """(part, in_sample, counts): how often each slot of a part of the tables saw a 0 and a 1."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((TABLES, 2 << SLOT_BITS), np.uint32)
+        # The first half counts the sample, the second one all other texts.
+        counts = np.zeros((2, TABLES, 2 << SLOT_BITS), np.uint32)
         for batch in in_slices(batches, 50):
-            for stream in code.value.streams([tokens(t) for t in _utf8(batch.column(0))]):
-                for _, symbols, contexts in stream.blocks(TOGETHER):
-                    bits, _, slots, _ = code.value.bits(symbols, contexts)
-                    for k, slot in enumerate(slots, stream.table):
-                        np.add.at(counts[k], slot * np.uint32(2) + bits, np.uint32(1))
-        parts = counts.reshape(-1, 2 * PART)
-        for i, part in enumerate(parts):
-            if part.any():
-                yield _part(i, part)
+            texts = [tokens(t) for t in _utf8(batch.column(0))]
+            in_sample = batch.column(1).to_pylist()
+            for half in (0, 1):
+                for stream in code.value.streams([t for t, sampled in zip(texts, in_sample) if sampled == (not half)]):
+                    for _, symbols, contexts in stream.blocks(TOGETHER):
+                        bits, _, slots, _ = code.value.bits(symbols, contexts)
+                        for k, slot in enumerate(slots, stream.table):
+                            np.add.at(counts[half, k], slot * np.uint32(2) + bits, np.uint32(1))
+        for half, tables in enumerate(counts):
+            for i, part in enumerate(tables.reshape(-1, 2 * PART)):
+                if part.any():
+                    # The low bytes of all counts, then the next ones: most are zero and compress to nothing.
+                    planes = np.ascontiguousarray(part.view(np.uint8).reshape(-1, 4).T)
+                    yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "in_sample": pa.array([not half]),
+                                                      "counts": pa.array([planes.tobytes()])})
     return count
 
 
-def _part(number: int, counts: np.ndarray) -> pa.RecordBatch:
-    # The low bytes of all counts, then the next ones: most are zero and compress to nothing.
-    planes = np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T)
-    return pa.RecordBatch.from_pydict({"part": pa.array([number], pa.int32()), "counts": pa.array([planes.tobytes()])})
-
-
-def _part_counts(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
-
-
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(part, others, everything): the values of the part's slots without the sample and with it."""
     sums: dict[int, np.ndarray] = {}
     for batch in in_slices(batches, 1):
-        number = batch.column(0)[0].as_py()
-        sums[number] = sums.get(number, 0) + _part_counts(batch.column(1)[0].as_py())
-    for number, counts in sums.items():
-        yield _part(number, counts)
+        part, in_sample, planes = (column[0].as_py() for column in batch.columns)
+        counts = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1, 2)
+        sums.setdefault(part, np.zeros((2, PART, 2), np.int64))[int(in_sample)] += counts
+    for part, (others, sample) in sums.items():
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array([part], pa.int32()), "others": pa.array([slot_values(others).tobytes()]),
+            "everything": pa.array([slot_values(others + sample).tobytes()])})
 
 
 def _fit(model):
@@ -328,40 +332,35 @@ def _fit(model):
     return fit
 
 
-def _bit_counts(texts: DataFrame, code) -> np.ndarray:
-    """How often each slot of each table saw a 0 and a 1 in all ``texts``."""
-    parts = (texts.mapInArrow(_count_bits(code), "part int, counts binary")
-             .repartition("part").mapInArrow(_add_parts, "part int, counts binary"))
-    counts = np.zeros((TABLES << SLOT_BITS) * 2, np.int64)
-    # The tables have a fixed size, whatever was counted.
-    for number, planes in parts.collect():
-        counts[number * 2 * PART:(number + 1) * 2 * PART] = _part_counts(bytes(planes))
-    return counts.reshape(TABLES, -1, 2)
-
-
-def train(texts: DataFrame, counted: DataFrame, total: int) -> Model:
+def train(texts: DataFrame, counted: DataFrame, total: int, work_dir: str) -> Model:
     """Learn from all ``texts``, whose ``counted`` words sum up to ``total``.
 
-    The weights are fitted to texts that the predictors haven't counted yet, as they
-    haven't those to be scored later. Then these texts are counted, too.
+    The weights are fitted to a sample with predictors that haven't counted it, as they
+    haven't the texts to be scored later. The model then has predictors that count all.
     """
     broadcast = texts.sparkSession.sparkContext.broadcast
-    frequent = (counted.where((F.col("n") > 1) & F.length("word").between(1, WORD_BYTES))
-                .orderBy(F.desc("n"), "word").limit(DICTIONARY).collect())
+    frequent = stored(counted.where((F.col("n") > 1) & F.length("word").between(1, WORD_BYTES))
+                      .orderBy(F.desc("n"), "word").limit(DICTIONARY), f"{work_dir}/dictionary")
     ends = counted.where(F.length("word") == 0).first()
-    words = [(END, ends["n"] if ends else 0), *((bytes(r["word"]), r["n"]) for r in frequent)]
+    words = sorted(((bytes(r["word"]), r["n"]) for r in frequent.collect()), key=lambda word: (-word[1], word[0]))
+    words.insert(0, (END, ends["n"] if ends else 0))
     code = Code(words, total - sum(n for _, n in words))
-    sent_code = broadcast(code)
     lot = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    share = min(SAMPLE_SHARE, SAMPLE_TOKENS / max(total, 1))
-    sample = texts.where(lot < share)
-    counts = _bit_counts(texts.where(lot >= share), sent_code)
-    fitted = (sample.repartition(1).sortWithinPartitions(lot)
-              .mapInArrow(_fit(broadcast(Model(code, counts, Mixer.new()))), "weights binary, curvature binary").first())
+    in_sample = lot < min(SAMPLE_SHARE, SAMPLE_TOKENS / max(total, 1))
+    parts = (texts.select("text", in_sample.alias("in_sample"))
+             .mapInArrow(_count_bits(broadcast(code)), "part int, in_sample boolean, counts binary")
+             .repartition("part").mapInArrow(_add_parts, "part int, others binary, everything binary"))
+    others, everything = np.zeros((2, TABLES, 1 << SLOT_BITS), "<i2")
+    # The tables have a fixed size, whatever was counted.
+    for part, *values in parts.collect():
+        for slots, value in zip((others, everything), values):
+            slots.reshape(-1, PART)[part] = np.frombuffer(value, "<i2")
+    fitted = (texts.where(in_sample).repartition(1).sortWithinPartitions(lot)
+              .mapInArrow(_fit(broadcast(Model(code, others, Mixer.new()))), "weights binary, curvature binary").first())
     mixer = Mixer.new() if fitted is None else Mixer(
         np.frombuffer(bytes(fitted["weights"]), "<f4").reshape(PREDICTORS, _GATES).copy(),
         np.frombuffer(bytes(fitted["curvature"]), "<f8").reshape(PREDICTORS, _GATES).copy())
-    return Model(code, counts + _bit_counts(sample, sent_code), mixer)
+    return Model(code, everything, mixer)
 
 
 def _score(model):
@@ -410,7 +409,7 @@ def score_texts(docs: DataFrame, training: Column, work_dir: str) -> DataFrame:
                      f"{work_dir}/words")
     distinct, total, once, twice = counted.agg(
         F.count("word"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    model = train(learned, counted, total)
+    model = train(learned, counted, total, work_dir)
     known = len(model.code.numbers) - (not model.code.counts[1])
     rare_total, rare_distinct = total - int(model.code.counts.sum()), distinct - known
     # Absolute discounting: each count gives up a part, which all words share by their spelling.
