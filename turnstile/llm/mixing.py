@@ -26,7 +26,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -85,19 +85,12 @@ def _scatter(values: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA6B)
 
 
-class _Words(dict):
-    """Number of each dictionary word; any other word gets that of the spelling sign."""
-
-    def __missing__(self, word: bytes) -> int:
-        return 0
-
-
 class Code:
     """Bit codes of the symbols: the spelling sign (0), the end, dictionary words, then 256 bytes."""
 
     def __init__(self, words: list[tuple[bytes, int]], other: int):
         """``words`` are the dictionary's words with their counts, the end first; ``other`` counts the rest."""
-        self.numbers = _Words((word, i + 1) for i, (word, _) in enumerate(words))
+        self.numbers = {word: i + 1 for i, (word, _) in enumerate(words)}
         self.counts = np.array([0, *(n for _, n in words)], np.int64)
         codes = _huffman([other + 1, *(n + 1 for _, n in words)])
         self.first_byte = len(codes)
@@ -116,7 +109,7 @@ class Code:
     def word_stream(self, texts: list[list[bytes]]) -> "Stream":
         """The words of the texts, under the last common word and under the last word."""
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
+        numbers = np.fromiter(map(self.numbers.get, chain.from_iterable(texts), repeat(0)), np.int64, sizes.sum())
         at = np.arange(len(numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         last = _before(numbers, at, 1)
         # The place of the last common word up to each place, carried forward within the text.
@@ -136,8 +129,8 @@ class Code:
                       WORD_CONTEXTS)
 
     def streams(self, texts: list[list[bytes]]) -> "list[Stream]":
-        rare = [word for text in texts for word in text if word not in self.numbers]
-        return [self.word_stream(texts), self.byte_stream(rare)]
+        words, flat = self.word_stream(texts), list(chain.from_iterable(texts))
+        return [words, self.byte_stream([flat[i] for i in np.flatnonzero(words.symbols == 0).tolist()])]
 
     def bits(self, symbols: np.ndarray, contexts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
         """The bits of the symbols' codes, the place in the code tree of each, their slots in the
@@ -192,9 +185,9 @@ class Mixer:
 
     def log_likelihood(self, bits: np.ndarray, logits: list[np.ndarray], gates: np.ndarray, learn: bool) -> np.ndarray:
         """Natural logarithm of each bit's probability; the weights learn from the bits afterwards."""
-        mixed = self.weights[0][gates] * logits[0]
+        mixed = self.weights[0].take(gates, mode="clip") * logits[0]
         for k in range(1, len(logits)):
-            mixed += self.weights[k][gates] * logits[k]
+            mixed += self.weights[k].take(gates, mode="clip") * logits[k]
         np.clip(mixed, -14, 14, out=mixed)
         sign = bits.astype(np.float32) * 2 - 1
         wrong = np.exp(-sign * mixed)
@@ -237,29 +230,32 @@ class Model:
         found = np.empty(len(stream.symbols))
         for block, symbols, contexts in stream.blocks(size):
             bits, place, slots, begins = self.code.bits(symbols, contexts)
-            values = [self.slots[stream.table + k][slot] for k, slot in enumerate(slots)]
-            logits = [self.plain[place], *((v >> 2).astype(np.float32) / np.float32(64) for v in values)]
-            gates = (values[-1] & 3) * 4 + (values[-2] & 3) + (16 if stream.table else 0)
+            # All indices are within the tables; with "clip", take() needn't check them first.
+            values = [self.slots[stream.table + k].take(slot, mode="clip") for k, slot in enumerate(slots)]
+            logits = [self.plain.take(place, mode="clip"), *((v >> 2).astype(np.float32) / np.float32(64) for v in values)]
+            gates = ((values[-1] & 3) * 4 + (values[-2] & 3) + (16 if stream.table else 0)).astype(np.intp)
             found[block] = np.add.reduceat(mixer.log_likelihood(bits, logits, gates, learn), begins)
         return found / math.log(10)
 
-    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, list[list[tuple[bytes, float]]]]:
+    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, list[np.ndarray], list[list[tuple[bytes, float]]]]:
         """log10 of the probability of each text but for the words outside the dictionary,
-        and each of those with the log10 of its spelling's probability."""
-        scores, rare = np.zeros(len(texts)), [[] for _ in texts]
+        the numbers of its words, and each word outside with the log10 of its spelling's probability."""
+        scores, numbers, rare = np.zeros(len(texts)), [np.empty(0, np.int64)] * len(texts), [[] for _ in texts]
         long = [i for i, text in enumerate(texts) if len(text) > BLOCK]
-        short = [i for i, text in enumerate(texts) if len(text) <= BLOCK]
-        for group in [*([i] for i in long), short]:
-            learn = len(group) == 1 and len(texts[group[0]]) > BLOCK
+        for group in [*([i] for i in long), [i for i, text in enumerate(texts) if len(text) <= BLOCK]]:
+            learn = len(texts[group[0]]) > BLOCK if group else False
             mixer, size = (self.mixer.for_text(), BLOCK) if learn else (self.mixer, TOGETHER)
             words = self.code.word_stream([texts[i] for i in group])
             scores[group] = words.sums(self.log_likelihood(words, mixer, learn, size))
-            found = [(i, word) for i in group for word in texts[i] if word not in self.code.numbers]
+            found = []
+            for i, of_text in zip(group, np.split(words.symbols, np.cumsum(words.sizes)[:-1])):
+                numbers[i] = of_text
+                found += [(i, texts[i][at]) for at in np.flatnonzero(of_text == 0).tolist()]
             spelled = self.code.byte_stream([word for _, word in found])
             chances = spelled.sums(self.log_likelihood(spelled, mixer, learn, size))
             for (i, word), chance in zip(found, chances.tolist()):
                 rare[i].append((word, chance))
-        return scores, rare
+        return scores, numbers, rare
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -372,8 +368,7 @@ def _score(model):
         for batch in in_slices(batches, 50):
             raw = _utf8(batch.column("text"))
             texts = [tokens(text) for text in raw]
-            scores, rare = model.value.score(texts)
-            numbers = [np.fromiter(map(code.numbers.__getitem__, text), np.int64, len(text)) for text in texts]
+            scores, numbers, rare = model.value.score(texts)
             columns = {
                 "n_bytes": pa.array([len(text or b"") for text in raw], pa.int64()),
                 "n_tokens": pa.array([len(text) for text in texts], pa.int64()),
