@@ -1,9 +1,11 @@
 """Incremental loads, type-2 history, checks, freshness and contracts on small rows."""
 
 import datetime as dt
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile.operators import contracts, quality
@@ -49,10 +51,7 @@ def test_upsert_replaces_keys_and_is_idempotent(spark):
 
 def test_stored_table_adds_new_batch_columns(spark):
     wh = Warehouse(spark, new_work_dir(spark, "test-incremental"))
-    table = IncrementalTable(wh, "t", "marts", "sale_id", "sale_at",
-                             T.StructType([T.StructField("sale_id", T.LongType()),
-                                           T.StructField("sale_at", T.TimestampNTZType()),
-                                           T.StructField("v", T.StringType())]))
+    table = IncrementalTable(wh, "t", "marts", "sale_id", "sale_at")
     table.replace(_events(spark, [(1, TS(2026, 1, 1), "a"), (2, TS(2026, 2, 1), "b")]))
     batch = spark.createDataFrame([(2, TS(2026, 2, 1), "run-2")],
                                   "sale_id bigint, sale_at timestamp_ntz, ingest_run string")
@@ -61,19 +60,47 @@ def test_stored_table_adds_new_batch_columns(spark):
     rows = {r["sale_id"]: (r["v"], r["ingest_run"]) for r in out.collect()}
     assert rows == {1: ("a", None), 2: (None, "run-2")}
 
-    # Opened again with the declared columns only, it keeps the added one and its values.
-    again = IncrementalTable(wh, "t", "marts", "sale_id", "sale_at", table.schema[:3])
+    # A later load without the added column keeps it and its values.
+    again = IncrementalTable(wh, "t", "marts", "sale_id", "sale_at")
     out = again.load(_events(spark, [(3, TS(2026, 2, 3), "c")]))
     rows = {r["sale_id"]: (r["v"], r["ingest_run"]) for r in out.collect()}
     assert rows == {1: ("a", None), 2: (None, "run-2"), 3: ("c", None)}
 
 
+def test_failed_writes_leave_the_stored_rows(spark):
+    table = IncrementalTable(Warehouse(spark, new_work_dir(spark, "test-failure")), "t", "marts", "sale_id", "sale_at")
+    table.replace(_events(spark, [(1, TS(2026, 1, 1), "jan"), (2, TS(2026, 2, 1), "feb"), (3, None, "no time")]))
+
+    def rows():
+        return sorted((r["sale_id"], r["v"]) for r in table.read().collect())
+    before, reader = rows(), table.read()
+    broken = _events(spark, [(1, TS(2026, 1, 2), "new"), (5, TS(2026, 2, 2), "new")]).withColumn(
+        "v", F.when(F.col("sale_id") == 5, F.raise_error(F.lit("broken off"))).otherwise(F.col("v")))
+    for write in (table.replace, table.load, lambda rows: table.replace_months(rows, {202601, 202602}),
+                  lambda rows: table.load(rows.withColumn("added", F.lit(1)))):
+        with pytest.raises(Exception, match="broken off"):
+            write(broken)
+        assert rows() == before
+    table.load(_events(spark, [(2, TS(2026, 2, 3), "newer")]))
+    assert rows() == [(1, "jan"), (2, "newer"), (3, "no time")]
+    assert len(reader.collect()) == 3, "rows read before a load stay readable"
+    table.replace_months(_events(spark, []), {202601, None})
+    assert rows() == [(2, "newer")]
+
+
+def test_daily_load_skips_files_and_reads_the_newest_month_for_its_cutoff(spark):
+    table = IncrementalTable(Warehouse(spark, new_work_dir(spark, "test-prune")), "t", "marts", "sale_id", "sale_at")
+    table.replace(_events(spark, [(i, TS(2026, 1 + i // 10, 1 + i % 10), "x") for i in range(50)]))
+    assert table.cutoff(timedelta(days=1)).cutoff == TS(2026, 5, 9)
+    stored = set(table.read().inputFiles())
+    table.load(_events(spark, [(49, TS(2026, 5, 10), "y")]))
+    kept = stored & set(table.read().inputFiles())
+    assert len(kept) == len(stored) - 1, "only the files of one month are written anew"
+
+
 def test_stored_table_rewrites_a_month_that_empties(spark):
     wh = Warehouse(spark, new_work_dir(spark, "test-incremental"))
-    schema = T.StructType([T.StructField("sale_id", T.LongType()),
-                           T.StructField("sale_at", T.TimestampNTZType()),
-                           T.StructField("v", T.StringType())])
-    table = IncrementalTable(wh, "t", "marts", "sale_id", "sale_at", schema)
+    table = IncrementalTable(wh, "t", "marts", "sale_id", "sale_at")
     table.replace(_events(spark, [(1, TS(2026, 1, 1), "jan"), (2, TS(2026, 2, 1), "feb")]))
     # The batch moves sale 1 to March, so January becomes empty.
     out = table.load(_events(spark, [(1, TS(2026, 3, 1), "mar")]))

@@ -104,12 +104,11 @@ class HistoryTable:
         self.schema = history_schema(source_schema)
         self.key = key
         self.tracked = tracked
-        self._written = False
 
     def read(self) -> DataFrame:
-        if not self._written and not self.warehouse.exists(self.name, self.namespace):
+        if not self.warehouse.exists(self.name, self.namespace):
             return self.warehouse.spark.createDataFrame([], self.schema)
-        return self.warehouse.read(self.name, self.namespace, schema=self.schema)
+        return self.warehouse.read(self.name, self.namespace)
 
     def apply(self, source: DataFrame, run_ts: datetime) -> None:
         """Run the snapshot for ``source`` at ``run_ts`` and store the result.
@@ -123,8 +122,7 @@ class HistoryTable:
         closed_keys = closed.select(F.col(self.key).alias("_k")).distinct()
         still_open = open_versions.join(closed_keys, F.col(self.key) == F.col("_k"), "left_anti")
         rows = closed.unionByName(still_open).unionByName(inserted).select(*cols)
-        self.warehouse.replace_partitions(rows, self.name, self.namespace, ["valid_to"])
-        self._written = True
+        self.warehouse.replace_partitions(rows, self.name, self.namespace, "valid_to", emptied=[None])
 
 
 def as_of(history: DataFrame, at: datetime, columns: list[str]) -> DataFrame:

@@ -15,7 +15,6 @@ Semantics of one load:
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -92,49 +91,40 @@ def month_key(ts: str) -> Column:
 class IncrementalTable:
     """A keyed table stored by month of its timestamp and loaded incrementally.
 
-    ``load`` rewrites only the months that hold batch rows or older versions of
-    batch keys: the new content of those months is computed from the table,
-    staged, and then swapped in with a dynamic partition overwrite. A schema
-    change (new columns), or a month that would become empty, rewrites the
-    whole table from the staged copy instead.
+    ``load`` writes only the months that hold batch rows or older versions of batch
+    keys; the other months keep their files, also when the batch adds columns. A load
+    that fails leaves the table as it was.
     """
 
     PARTITION = "_month"
 
-    def __init__(self, warehouse: Warehouse, name: str, namespace: str,
-                 key: str, ts: str, schema: T.StructType):
+    def __init__(self, warehouse: Warehouse, name: str, namespace: str, key: str, ts: str):
         self.warehouse = warehouse
         self.name = name
         self.namespace = namespace
         self.key = key
         self.ts = ts
-        self.schema = schema
-
-    def _stored_schema(self) -> T.StructType:
-        """The declared columns, those that earlier loads added, and the partition column."""
-        fields = list(self.schema.fields)
-        if self.warehouse.exists(self.name, self.namespace):
-            declared = {f.name for f in fields} | {self.PARTITION}
-            stored = self.warehouse.read(self.name, self.namespace).schema
-            fields += [f for f in stored.fields if f.name not in declared]
-        return T.StructType(fields + [T.StructField(self.PARTITION, T.IntegerType())])
 
     def read_stored(self) -> DataFrame:
         """Stored rows including the partition column."""
-        return self.warehouse.read(self.name, self.namespace, schema=self._stored_schema())
+        return self.warehouse.read(self.name, self.namespace)
 
     def read(self) -> DataFrame:
         return self.read_stored().drop(self.PARTITION)
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Full refresh: replace every row (the backfill path)."""
-        self.schema = T.StructType([f for f in df.schema.fields])
         self.warehouse.replace(df.withColumn(self.PARTITION, month_key(self.ts)),
-                               self.name, self.namespace, partition_by=[self.PARTITION])
+                               self.name, self.namespace, partition_by=self.PARTITION)
         return self.read()
 
     def cutoff(self, lookback: timedelta) -> Cutoff:
-        return lookback_cutoff(self.read_stored(), self.ts, lookback)
+        """As ``lookback_cutoff`` of the stored rows, but only the newest month is read."""
+        months = self.warehouse.version(self.name, self.namespace).values()
+        known = [int(m) for m in months if m is not None]
+        if not known:
+            return Cutoff(not months, None)
+        return lookback_cutoff(self.read_stored().where(F.col(self.PARTITION) == max(known)), self.ts, lookback)
 
     def _months_filter(self, months: set[int | None]) -> Column:
         """Partition filter for a set of months; Spark prunes the other folders."""
@@ -144,71 +134,36 @@ class IncrementalTable:
             cond = cond | F.col(self.PARTITION).isNull()
         return cond
 
-    def _staged_months(self, staged: DataFrame) -> set[int | None]:
-        """Months present in a staged copy, read from its file names (no data scan)."""
-        out: set[int | None] = set()
-        for path in staged.inputFiles():
-            m = re.search(rf"/{self.PARTITION}=([^/]+)/", path)
-            if m:
-                out.add(None if m.group(1) == "__HIVE_DEFAULT_PARTITION__" else int(m.group(1)))
-        return out
+    def _months_holding(self, batch: DataFrame) -> set[int | None]:
+        """Months with batch rows or stored rows of batch keys. A bounded list.
+
+        The range of the batch keys goes into the scan of the stored keys. Keys rise with
+        time, so a daily batch skips nearly all files.
+        """
+        low, high = batch.agg(F.min(self.key), F.max(self.key)).first()
+        months = batch.select(self.PARTITION)
+        if low is not None:
+            keys = batch.select(F.col(self.key).alias("_batch_key")).distinct()
+            older = (self.read_stored().where(F.col(self.key).between(low, high))
+                     .join(keys, F.col(self.key) == F.col("_batch_key"), "left_semi"))
+            months = months.unionByName(older.select(self.PARTITION))
+        return {r[0] for r in months.distinct().collect()}
 
     def load(self, batch: DataFrame) -> DataFrame:
         """Upsert ``batch`` by key and return the table as stored afterwards."""
-        stored = self.read_stored()
-        new_cols = append_new_columns(stored.schema, batch)
-        lacking = {f.name: F.lit(None).cast(f.dataType) for f in stored.schema.fields
-                   if f.name not in batch.columns and f.name != self.PARTITION}
-        batch = batch.withColumns(lacking) if lacking else batch
         # Stage the batch once: it is read for its keys, its months and its rows.
-        batch_p = self.warehouse.stage(batch.withColumn(self.PARTITION, month_key(self.ts)),
-                                       f"{self.name}__batch", self.namespace)
-        keys = (batch_p.where(F.col(self.key).isNotNull())
-                .select(F.col(self.key).alias("_batch_key")).distinct())
-        if new_cols:
-            return self._rewrite_all(upsert(stored, batch_p, self.key), new_cols)
-        # Months touched: those of batch rows and of stored rows the batch replaces
-        # (older versions of a key may sit in another month). A bounded list.
-        touched_rows = (batch_p.select(self.PARTITION)
-                        .unionByName(stored.join(keys, F.col(self.key) == F.col("_batch_key"),
-                                                 "left_semi").select(self.PARTITION))
-                        .distinct().collect())
-        touched = {r[0] for r in touched_rows}
-        in_touched = stored.where(self._months_filter(touched))
-        new_content = upsert(in_touched, batch_p.select(*stored.columns), self.key)
-        staged = self.warehouse.stage(new_content.select(*stored.columns), self.name,
-                                      self.namespace, partition_by=[self.PARTITION])
-        if touched - self._staged_months(staged):
-            # A month would become empty; a partition overwrite cannot empty it.
-            untouched = stored.where(~F.coalesce(self._months_filter(touched), F.lit(False)))
-            whole = untouched.unionByName(staged.select(*stored.columns))
-            return self._rewrite_all(whole, [])
-        self.warehouse.replace_partitions(staged.select(*stored.columns), self.name,
-                                          self.namespace, [self.PARTITION])
+        batch = self.warehouse.stage(batch.withColumn(self.PARTITION, month_key(self.ts)), self.name, self.namespace)
+        months = self._months_holding(batch)
+        content = upsert(self.read_stored().where(self._months_filter(months)), batch, self.key)
+        self.warehouse.replace_partitions(content, self.name, self.namespace, self.PARTITION, emptied=months)
         return self.read()
 
     def replace_months(self, source: DataFrame, months: set[int | None]) -> DataFrame:
         """Give the named months (yyyymm, None for rows without a time) the rows of ``source``.
 
-        Other months are neither read nor written, unless a named month has no
-        row in ``source``: only a rewrite of the whole table can empty it.
+        Other months are neither read nor written.
         """
-        columns = self.read_stored().columns
         rows = source.withColumn(self.PARTITION, month_key(self.ts)).where(self._months_filter(months))
-        left = {r[0] for r in rows.select(self.PARTITION).distinct().collect()}
-        if months - left:
-            others = self.read_stored().where(~F.coalesce(self._months_filter(months), F.lit(False)))
-            return self._rewrite_all(others.unionByName(rows, allowMissingColumns=True), [])
-        self.warehouse.replace_partitions(rows.select(*columns), self.name, self.namespace, [self.PARTITION])
-        return self.read()
-
-    def _rewrite_all(self, rows: DataFrame, new_cols: list[str]) -> DataFrame:
-        ordered = [c for c in rows.columns if c != self.PARTITION]
-        staged = self.warehouse.stage(rows.select(*ordered, self.PARTITION),
-                                      f"{self.name}__whole", self.namespace,
-                                      partition_by=[self.PARTITION])
-        self.schema = T.StructType([f for f in staged.schema.fields if f.name != self.PARTITION])
-        self.schema = T.StructType([self.schema[c] for c in ordered])
-        self.warehouse.replace(staged.select(*ordered, self.PARTITION), self.name,
-                               self.namespace, partition_by=[self.PARTITION])
+        self.warehouse.replace_partitions(_union_evolving(self.read_stored().limit(0), rows), self.name, self.namespace,
+                                          self.PARTITION, emptied=months)
         return self.read()

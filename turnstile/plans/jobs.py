@@ -2,15 +2,15 @@
 load the fact incrementally or in full, and keep the user history.
 
 A job holds a ``SourceSet`` (where the raw sources are) and a ``Warehouse``
-(where models are written). Staged models are views over the sources; every
-other model is written as a table and read back, so each downstream model and
-check reads the stored result instead of recomputing the plan that made it.
+(where models are written). A built model is written as a table and read back, so
+each downstream model and check reads the stored result instead of recomputing
+the plan that made it. Models that no run has built are plans over the sources.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ from turnstile.plans.models import (
     build,
 )
 from turnstile.plans.staging import STAGED_MODELS, register_staging_views, stage, staged_schema
-from turnstile.sources.schemas import CONTRACTS, FCT_SALES_CONTRACT
+from turnstile.sources.schemas import CONTRACTS
 from turnstile.sources.tables import SourceSet
 from turnstile.sources.warehouse import DEFAULT_NAMESPACE, Warehouse, namespace_for
 
@@ -72,7 +72,7 @@ class WarehouseJob:
 
     def fact_table(self) -> IncrementalTable:
         return IncrementalTable(self.warehouse, "fct_sales", self.namespace("fct_sales"),
-                                key="sale_id", ts="sale_at", schema=FCT_SALES_CONTRACT)
+                                key="sale_id", ts="sale_at")
 
     def history(self) -> HistoryTable:
         return HistoryTable(self.warehouse, "users_snapshot", self.namespace("users_snapshot"),
@@ -91,11 +91,7 @@ class WarehouseJob:
     def build_model(self, model: str, snapshot_ts: datetime | None = None) -> DataFrame:
         """Build, contract-check and store one model from its inputs; return it read back."""
         if model in STAGED_MODELS:
-            df = stage(self.sources, model)
-            if self.pr is None:
-                df.createOrReplaceTempView(model)
-            else:
-                df = self.warehouse.replace(df, model, self.namespace(model))
+            df = self.warehouse.replace(stage(self.sources, model), model, self.namespace(model))
         elif model == "users_snapshot":
             history = self.history()
             history.apply(self.read_model("stg_users"), snapshot_ts)
@@ -140,7 +136,7 @@ class WarehouseJob:
             try:
                 if model == "fct_sales" and not full_refresh and self.warehouse.exists(
                         "fct_sales", self.namespace("fct_sales")):
-                    df = self._load_fact_from(self.read_model("int_sales_enriched"))
+                    df = self._load_newest(build(model, {"int_sales_enriched": self.read_model("int_sales_enriched")}))
                 else:
                     df = self.build_model(model, snapshot_ts)
             except ContractViolation:
@@ -160,42 +156,51 @@ class WarehouseJob:
         lazy = LazyModels(self.sources)
         return build("fct_sales", {"int_sales_enriched": lazy["int_sales_enriched"]})
 
-    def load_fact_incremental(self, source_fact: DataFrame | None = None,
-                              contract: T.StructType | None = None) -> DataFrame:
+    def load_fact_incremental(self, source_fact: DataFrame | None = None) -> DataFrame:
         """Incremental run of the fact, then a rebuild of its dependent mart.
 
         Takes source fact rows strictly after the stored maximum ``sale_at``
         minus the lookback, replaces those sale ids and inserts the batch. The
         batch is checked against the fact contract before anything is written.
         """
-        table = self.fact_table()
-        source_fact = source_fact if source_fact is not None else self.fact_source()
-        cutoff = table.cutoff(self.lookback)
-        batch = source_fact.where(cutoff.batch_filter("sale_at"))
-        if contract is not None:
-            batch = enforce_contract(batch, "fct_sales", contract=contract)
-        else:
-            batch = enforce_contract(batch, "fct_sales")
-        fact = table.load(batch)
-        self.built["fct_sales"] = fact
+        fact = self._load_newest(source_fact if source_fact is not None else self.fact_source())
         self.build_model("mart_sales_by_category")
         return fact
 
-    def _load_fact_from(self, enriched: DataFrame) -> DataFrame:
-        """Incremental fact load from a given enriched table (mart rebuilt by the run)."""
+    def _load_newest(self, source_fact: DataFrame) -> DataFrame:
+        """Put the source fact rows after the cutoff into the stored fact."""
         table = self.fact_table()
-        cutoff = table.cutoff(self.lookback)
-        batch = enforce_contract(build("fct_sales", {"int_sales_enriched": enriched})
-                                 .where(cutoff.batch_filter("sale_at")), "fct_sales")
-        fact = table.load(batch)
-        self.built["fct_sales"] = fact
-        return fact
+        batch = source_fact.where(table.cutoff(self.lookback).batch_filter("sale_at"))
+        self.built["fct_sales"] = table.load(enforce_contract(batch, "fct_sales"))
+        return self.built["fct_sales"]
+
+    def repeatable_fact_load(self, run: str, full_refresh: bool = False) -> None:
+        """Load the fact and rebuild its mart as a named run that may be repeated until it succeeds.
+
+        A table that this run has already written is left alone, so a repetition does only
+        what is missing. Until a table's write is complete, readers see its former version.
+        """
+        self.warehouse = replace(self.warehouse, run=run)
+        if self._written_by(run, "fct_sales"):
+            self.built["fct_sales"] = self.fact_table().read()
+        elif full_refresh:
+            self._replace_fact()
+        else:
+            self._load_newest(self.fact_source())
+        if not self._written_by(run, "mart_sales_by_category"):
+            self.build_model("mart_sales_by_category")
+
+    def _written_by(self, run: str, model: str) -> bool:
+        version = self.warehouse.version(model, self.namespace(model))
+        return version is not None and version.run == run
+
+    def _replace_fact(self) -> DataFrame:
+        self.built["fct_sales"] = self.fact_table().replace(enforce_contract(self.fact_source(), "fct_sales"))
+        return self.built["fct_sales"]
 
     def full_refresh_fact(self) -> DataFrame:
         """Backfill: rebuild the fact from all sources, replace it, rebuild its mart."""
-        table = self.fact_table()
-        fact = table.replace(enforce_contract(self.fact_source(), "fct_sales"))
-        self.built["fct_sales"] = fact
+        fact = self._replace_fact()
         self.build_model("mart_sales_by_category")
         return fact
 

@@ -1,28 +1,37 @@
-"""Stored tables: namespaces and replace-style writes on Parquet.
-
-A table is a Parquet folder at ``<root>/<namespace>/<name>``. A namespace is
-a folder, created by the first write into it. Three write modes cover the
-models:
-
-* ``replace`` rewrites a whole table. It is used for models rebuilt from
-  their inputs, which can simply be rebuilt if a job dies midway.
-* ``replace_partitions`` rewrites only the partitions present in the new rows
-  (Spark's dynamic partition overwrite). Incremental tables use it so a daily
-  run touches the months it changes, not the whole history.
-* ``stage`` writes rows to a private staging folder of the table and returns
-  them read back. A job whose new state is computed from the table itself
-  stages it first, because Spark cannot overwrite a path it is reading; the
-  staged copy also makes the final overwrite repeatable after a failure.
+"""Stored tables: namespaces, and writes that readers see whole or not at all.
+
+A table is a folder at ``<root>/<namespace>/<name>``. A namespace is a folder,
+created by the first write into it. Every write puts its Parquet files into new
+folders, then adds a small pointer file that lists the folders which now make up
+the table. Readers follow the newest pointer, so
+
+* a write that fails midway changes nothing: its folders are in no pointer;
+* a reader sees the former or the new table, never a mix, and rows read before a
+  write stay readable after it, so a table can be computed from itself;
+* ``replace_partitions`` writes only the partitions that change and keeps the folders
+  of the others;
+* columns can be added without rewriting older files, which lack them: the pointer
+  holds the table's schema, and missing values read as NULL.
+
+Folders of former versions stay until whoever runs the warehouse deletes them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from turnstile.sources import files
+
 DEFAULT_NAMESPACE = "public"
+_LOAD = "_load"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def namespace_for(layer: str | None, pr: int | str | None = None,
@@ -36,72 +45,112 @@ def namespace_for(layer: str | None, pr: int | str | None = None,
     return layer.strip()
 
 
-def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+def _rebalanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
-    The ``rebalance`` hint shuffles by the partition columns and lets AQE split
+    The ``rebalance`` hint shuffles by the partition column and lets AQE split
     a large partition and merge small ones, so each output partition gets a
     few files of a sensible size whatever the data volume.
     """
-    return df.hint("rebalance", *partition_by) if partition_by else df
+    return df.hint("rebalance", partition_by) if partition_by else df
+
+
+@dataclass(frozen=True)
+class TableVersion:
+    """What a pointer file says: the run that wrote it, the schema, the partition column, and
+    for each partition value, as in its folder's name, the folder that holds it."""
+
+    number: int
+    run: str | None
+    schema: T.StructType
+    partition_by: str | None
+    folders: dict[str, str]
+
+    def values(self) -> list[str | None]:
+        """The partition values that have rows, as text."""
+        return [None if v == _NULL_FOLDER else v for v in self.folders]
 
 
 @dataclass
 class Warehouse:
-    """Tables under one root folder (a shared file system on a cluster)."""
+    """Tables under one root folder (a shared file system on a cluster).
+
+    ``run`` names the run that writes, so that a repetition can tell what it has done already.
+    """
 
     spark: SparkSession
     root: str
+    run: str | None = None
 
     def path(self, name: str, namespace: str) -> str:
         return f"{self.root.rstrip('/')}/{namespace}/{name}"
 
-    def staging_path(self, name: str, namespace: str) -> str:
-        return f"{self.root.rstrip('/')}/{namespace}/_staged/{name}"
+    def version(self, name: str, namespace: str) -> TableVersion | None:
+        """The newest complete version of a table, if there is one."""
+        pointers = files.names(self.spark, f"{self.path(name, namespace)}/_versions/[0-9]*")
+        if not pointers:
+            return None
+        newest = max(pointers)
+        state = json.loads(files.read_text(self.spark, newest))
+        return TableVersion(int(newest.rsplit("/", 1)[1]), state["run"], T.StructType.fromJson(state["schema"]),
+                            state["partition_by"], state["folders"])
 
     def exists(self, name: str, namespace: str) -> bool:
-        """Whether a table has been written (its folder holds a committed Parquet table)."""
-        try:
-            self.spark.read.parquet(self.path(name, namespace)).schema
-            return True
-        except Exception as err:  # Spark raises an analysis error for a missing path
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return False
-            raise
-
-    def read(self, name: str, namespace: str, schema: T.StructType | None = None,
-             merge_schema: bool = False) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        if merge_schema:
-            reader = reader.option("mergeSchema", "true")
-        return reader.parquet(self.path(name, namespace))
-
-    def replace(self, df: DataFrame, name: str, namespace: str,
-                partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the whole new content of the table and return it read back."""
-        writer = _rebalanced(df, partition_by).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name, namespace))
+        """Whether a table has been written."""
+        return self.version(name, namespace) is not None
+
+    def read(self, name: str, namespace: str) -> DataFrame:
+        """The table as it stands now; later writes don't change what the result reads."""
+        version = self.version(name, namespace)
+        if version is None:
+            raise LookupError(f"table {namespace}.{name} has not been written")
+        if not version.folders:
+            return self.spark.createDataFrame([], version.schema)
+        path = self.path(name, namespace)
+        reader = self.spark.read.schema(version.schema)
+        if version.partition_by:
+            reader = reader.option("basePath", path)
+        return reader.parquet(*[f"{path}/{folder}" for folder in version.folders.values()]).select(
+            *version.schema.fieldNames())
+
+    def replace(self, df: DataFrame, name: str, namespace: str, partition_by: str | None = None) -> DataFrame:
+        """Make ``df`` the whole content of the table and return it read back."""
+        before = self.version(name, namespace)
+        self._publish(before, df.schema, partition_by, self._write(df, name, namespace, partition_by), name, namespace)
         return self.read(name, namespace)
 
-    def replace_partitions(self, df: DataFrame, name: str, namespace: str,
-                           partition_by: list[str]) -> None:
-        """Overwrite only the partitions that ``df`` has rows for; others stay."""
-        (_rebalanced(df, partition_by).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_by).parquet(self.path(name, namespace)))
-
-    def stage(self, df: DataFrame, name: str, namespace: str,
-              partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` to the table's staging folder and return the staged rows."""
-        path = self.staging_path(name, namespace)
-        writer = _rebalanced(df, partition_by).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
+    def replace_partitions(self, df: DataFrame, name: str, namespace: str, partition_by: str,
+                           emptied: Iterable = ()) -> None:
+        """Replace the partitions that ``df`` has rows for, and drop those of the values ``emptied``.
+
+        Other partitions keep their files. ``df`` may have columns that the table lacks.
+        """
+        before = self.version(name, namespace)
+        written = self._write(df, name, namespace, partition_by)
+        gone = {_NULL_FOLDER if v is None else str(v) for v in emptied}
+        kept = {v: folder for v, folder in (before.folders if before else {}).items() if v not in gone}
+        self._publish(before, df.schema, partition_by, kept | written, name, namespace)
+
+    def _write(self, df: DataFrame, name: str, namespace: str, partition_by: str | None) -> dict[str, str]:
+        """Write into new folders and return them by partition value."""
+        path, load = self.path(name, namespace), uuid.uuid4().hex
+        if not partition_by:
+            df.write.parquet(f"{path}/{_LOAD}={load}")
+            return {"": f"{_LOAD}={load}"}
+        (_rebalanced(df, partition_by).withColumn(_LOAD, F.lit(load)).write.mode("append")
+         .partitionBy(partition_by, _LOAD).parquet(path))
+        found = [p.rsplit("/", 2)[1:] for p in files.names(self.spark, f"{path}/{partition_by}=*/{_LOAD}={load}")]
+        return {partition.split("=", 1)[1]: f"{partition}/{folder}" for partition, folder in found}
+
+    def _publish(self, before: TableVersion | None, schema: T.StructType, partition_by: str | None,
+                 folders: dict[str, str], name: str, namespace: str) -> None:
+        """Switch readers to the given folders. Fails if another job wrote the table meanwhile."""
+        number = before.number + 1 if before else 1
+        state = {"run": self.run, "schema": schema.jsonValue(), "partition_by": partition_by, "folders": folders}
+        files.create_text(self.spark, f"{self.path(name, namespace)}/_versions/{number:012d}", json.dumps(state))
+
+    def stage(self, df: DataFrame, name: str, namespace: str) -> DataFrame:
+        """Write rows that a job reads several times to a folder of their own and read them back."""
+        path = f"{self.root.rstrip('/')}/{namespace}/_staged/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
