@@ -12,14 +12,25 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.columns import ts_literal
 from turnstile.sources.schemas import FEED_HEADER
-from turnstile.streaming.feed import FeedIngest, load_feed_batch, parse_files
+from turnstile.streaming.feed import (
+    FeedIngest,
+    file_outcomes,
+    load_feed_batch,
+    parse_lines,
+    records_of,
+    settle_files,
+)
 
 GOOD = "9000000001,2858,141,143,1,20260204,2,149.96,22.49,2026-02-04 16:22:07"
 
 
 def _parse(spark, files):
-    df = spark.createDataFrame(files, "file_name string, arrived_at timestamp_ntz, text string")
-    return parse_files(df, ts_literal("2026-07-01 06:00:00"))
+    lines = [(name, at, 0, 1000 * i + n, line) for i, (name, at, text) in enumerate(files)
+             for n, line in enumerate(text.split("\n"))]
+    parsed = parse_lines(spark.createDataFrame(
+        lines, "file_name string, arrived_at timestamp_ntz, part long, at long, line string"))
+    settled = settle_files(parsed)
+    return records_of(parsed, settled, rejected=False), file_outcomes(settled, ts_literal("2026-07-01 06:00:00"))
 
 
 def test_parsing_rules(spark):
@@ -94,7 +105,7 @@ def test_batch_load_stamps_the_given_time(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(landing, "sales-feed/2026/02/04/a.csv", f"{FEED_HEADER}\n{GOOD}\n{GOOD}", dt.datetime(2026, 2, 4))
     now = dt.datetime(2026, 7, 1, 6)
-    df = load_feed_batch(spark, landing, now)
+    df = load_feed_batch(spark, landing, now, str(tmp_path))
     assert df.count() == 2
     assert df.select(F.collect_set("loaded_at")).first()[0] == [now]
 
@@ -113,4 +124,33 @@ def test_files_load_at_any_depth_and_every_arrival_is_reported(spark, tmp_path):
     assert sorted(r["file_name"] for r in ingest.table().collect()) == sorted(names)
     history = sorted((r["file_name"], r["arrived_at"], r["status"]) for r in ingest.load_history().collect())
     assert history == sorted([(n, times[0], "loaded") for n in names] + [(names[0], at, "skipped") for at in times[1:]])
-    assert load_feed_batch(spark, landing, times[0]).count() == 2
+    assert load_feed_batch(spark, landing, times[0], str(tmp_path)).count() == 2
+
+
+def test_a_large_file_splits_and_keeps_its_name_and_line_numbers(spark, tmp_path):
+    # The landing path holds the prefix itself, and the names hold characters that URLs escape.
+    landing = str(tmp_path / "sales-feed" / "x y")
+    ingest = FeedIngest(spark, landing, str(tmp_path / "feed"), str(tmp_path / "loads"), str(tmp_path / "checkpoint"))
+    first, later = dt.datetime(2026, 2, 4), dt.datetime(2026, 2, 5)
+    good, bad, empty = "sales-feed/a b+c%20.csv", "sales-feed/bad é.csv", "sales-feed/nothing.csv"
+    lines = [FEED_HEADER, *[GOOD] * 300, "", *[GOOD] * 300]
+    _land(landing, good, "\n".join(lines), first)
+    _land(landing, bad, "\n".join([*lines[:450], "oops\r", *lines[450:], GOOD + "0x"]), first)
+    _land(landing, empty, "", first)
+    splits = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        ingest.run_available()
+        assert load_feed_batch(spark, landing, first, str(tmp_path)).count() == 600
+        parts = spark.read.text(f"{landing}/sales-feed").rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", splits)
+    assert parts > 10, "the files were read in several tasks"
+    assert {(r["file_name"], r["count"]) for r in ingest.table().groupBy("file_name").count().collect()} == {(good, 600)}
+    errors = sorted((r["file_name"], r["line_no"], r["reason"], r["record"]) for r in ingest.load_errors().collect())
+    assert errors == [(bad, 451, "field count", "oops\r"), (bad, 604, "unparseable", GOOD + "0x")]
+    _land(landing, good, FEED_HEADER, later)
+    history = {(r["file_name"], r["arrived_at"], r["status"], r["rows_loaded"], r["rows_rejected"])
+               for r in ingest.load_history().collect()}
+    assert history == {(good, first, "loaded", 600, 0), (bad, first, "rejected", 0, 602),
+                       (good, later, "skipped", 0, 0)}

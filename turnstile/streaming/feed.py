@@ -1,6 +1,6 @@
 """Parsing landed sales-feed CSV files and loading them into the raw feed table.
 
-A feed file is read whole (one row per file), split into lines and parsed by
+A feed file is read by lines, so a large one splits over many tasks, and parsed by
 position with built-in string functions:
 
 * line 1 is the header and is skipped, as are empty lines;
@@ -11,15 +11,17 @@ position with built-in string functions:
   ``decimal(8,2)`` or with more than two decimals, an impossible time), is
   malformed, and a file with any malformed record is rejected whole.
 
-Reading whole files keeps each file's lines and their order together. One small
-aggregate per file decides whether its rows are accepted.
+The parsed lines are stored first. One small aggregate for each part of a file then tells
+where its line numbers start and whether the file is accepted.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,8 +33,7 @@ _INT_RE = r"^[+-]?[0-9]+$"
 _MONEY_RE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 _TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-# Each landed file is read whole, as one text value.
-WHOLE_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 ERROR_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -77,82 +78,64 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, empty | value.isNotNull()
 
 
-def file_lines(files: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row per physical line of each file, with its 1-based ``line_no``."""
-    return (files.select("*", F.posexplode(F.split(F.col(text_col), "\n", -1))
-                         .alias("_pos", "line"))
-                 .withColumn("line_no", (F.col("_pos") + 1).cast("int"))
-                 .drop("_pos", text_col))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Typed feed fields for each line, and what is wrong with it.
 
-
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Typed feed records of the data lines, with a ``_bad`` flag per record.
-
-    ``lines`` has at least ``line_no`` and ``line``; other columns pass through.
+    ``lines`` has ``line``; other columns pass through. ``empty`` marks lines without a
+    record. ``reason`` is NULL for a sound record, else 'field count' or 'unparseable';
+    the latter names the first column whose field does not fit its type, and that field's text.
     """
-    line = F.regexp_replace(F.col("line"), "\r$", "")
-    data = (lines.withColumn("line", line)
-                 .where((F.col("line_no") > 1) & (F.col("line") != "")))
-    data = data.withColumn("_f", F.split(F.col("line"), ",", -1))
-    out_cols = {}
-    ok_all = F.size("_f") == len(FEED_FIELDS)
-    for i, (name, dtype) in enumerate(FEED_FIELDS):
-        value, ok = _typed(clean_field(F.get(F.col("_f"), i)), dtype)
-        out_cols[name] = value
-        ok_all = ok_all & ok
-    passthrough = [c for c in lines.columns if c not in ("line", "line_no")]
-    return data.select(*passthrough, "line_no",
-                       *[v.alias(n) for n, v in out_cols.items()],
-                       (~F.coalesce(ok_all, F.lit(False))).alias("_bad"))
-
-
-def malformed_records(lines: DataFrame) -> DataFrame:
-    """The records that get their file rejected, with what is wrong.
-
-    ``reason`` is 'field count' or 'unparseable'; the latter names the first column whose
-    field does not fit its type and that field's text. ``record`` is the line as it is.
-    """
-    fields = F.split(F.regexp_replace("line", "\r$", ""), ",", -1)
-    data = (lines.where((F.col("line_no") > 1) & (F.regexp_replace("line", "\r$", "") != ""))
-            .withColumn("_f", fields))
-    texts = [clean_field(F.get(F.col("_f"), i)) for i in range(len(FEED_FIELDS))]
-    misfits = F.array(*[
-        F.when(~F.coalesce(_typed(text, dtype)[1], F.lit(False)),
-               F.struct(F.lit(name).alias("column_name"), text.alias("value")))
-        for text, (name, dtype) in zip(texts, FEED_FIELDS)])
+    text = F.regexp_replace("line", "\r$", "")
+    split = lines.withColumn("_f", F.split(text, ",", -1))
+    texts = [clean_field(F.get("_f", F.lit(i))) for i in range(len(FEED_FIELDS))]
+    typed = [_typed(field, dtype) for field, (_, dtype) in zip(texts, FEED_FIELDS)]
+    misfit = F.coalesce(*[
+        F.when(~F.coalesce(ok, F.lit(False)), F.struct(F.lit(name).alias("column_name"), field.alias("value")))
+        for field, (_, ok), name in zip(texts, typed, FEED_COLUMNS)])
     wrong_count = F.size("_f") != len(FEED_FIELDS)
-    first = F.get(F.array_compact(misfits), F.lit(0))
-    return (data.withColumn("_first", F.when(~wrong_count, first)).where(wrong_count | F.col("_first").isNotNull())
-            .select("file_name", "arrived_at", "line_no",
-                    F.when(wrong_count, "field count").otherwise("unparseable").alias("reason"),
-                    "_first.column_name", "_first.value", F.col("line").alias("record")))
+    parsed = split.select(
+        *lines.columns, (text == "").alias("empty"), wrong_count.alias("_wrong"), F.when(~wrong_count, misfit).alias("_misfit"),
+        *[value.alias(name) for name, (value, _) in zip(FEED_COLUMNS, typed)])
+    reason = F.when(F.col("_wrong"), "field count").when(F.col("_misfit").isNotNull(), "unparseable")
+    return parsed.select("*", reason.alias("reason"), "_misfit.column_name", "_misfit.value").drop("_wrong", "_misfit")
 
 
-def parse_files(files: DataFrame, loaded_at: Column,
-                text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Parse whole files into (accepted rows, per-file outcome).
+def settle_files(parsed: DataFrame) -> DataFrame:
+    """Each part of each file with the number of its first line, and the verdict on the file.
 
-    ``files`` has ``file_name``, ``arrived_at`` and the file's text. Accepted
-    rows are in feed-table layout; the outcome has one row per file with its
-    status ('loaded' or 'rejected') and counts.
+    ``parsed`` has ``part``, where a part begins in its file, and ``at``, which counts up by one
+    from line to line of a part. One row for each part, few against the lines.
     """
-    records = parse_records(file_lines(files.withColumn("loaded_at", loaded_at), text_col))
-    per_file = records.groupBy("file_name", "arrived_at").agg(
-        F.count(F.lit(1)).alias("_rows"), F.max(F.col("_bad").cast("int")).alias("_any_bad"))
-    outcome = (files.select("file_name", "arrived_at", loaded_at.alias("loaded_at"))
-               .join(per_file, ["file_name", "arrived_at"], "left")
-               .select("file_name", "arrived_at",
-                       F.when(F.col("_any_bad") == 1, "rejected").otherwise("loaded").alias("status"),
-                       F.when(F.col("_any_bad") == 1, 0).otherwise(
-                           F.coalesce(F.col("_rows"), F.lit(0))).cast("long").alias("rows_loaded"),
-                       F.when(F.col("_any_bad") == 1, F.col("_rows")).otherwise(0)
-                       .cast("long").alias("rows_rejected"),
-                       F.col("loaded_at")))
-    good_files = per_file.where(F.coalesce(F.col("_any_bad"), F.lit(0)) == 0).select(
-        "file_name", "arrived_at")
-    accepted = (records.join(good_files, ["file_name", "arrived_at"], "left_semi")
-                .select(*[f.name for f in FEED_TABLE_SCHEMA.fields]))
-    return accepted, outcome
+    bad = F.col("reason").isNotNull() & ~F.col("empty")
+    # Of the first part, the first line is the header, neither a record nor malformed.
+    header = F.when(F.col("part") == 0, F.min_by(F.struct((~F.col("empty")).cast("long").alias("filled"),
+                                                          bad.cast("long").alias("bad")), "at"))
+    parts = (parsed.groupBy("file_name", "arrived_at", "part")
+             .agg(F.min("at").alias("first_at"), F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("empty")).alias("filled"),
+                  F.count_if(bad).alias("bad"), header.alias("header"))
+             .withColumns({c: F.col(c) - F.coalesce(f"header.{c}", F.lit(0)) for c in ("filled", "bad")}))
+    file = Window.partitionBy("file_name", "arrived_at")
+    before = file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select("file_name", "arrived_at", "part", "first_at",
+                        (F.coalesce(F.sum("lines").over(before), F.lit(0)) + 1).alias("first_line"),
+                        F.sum("filled").over(file).alias("records"), (F.sum("bad").over(file) > 0).alias("rejected"))
+
+
+def file_outcomes(settled: DataFrame, loaded_at: Column) -> DataFrame:
+    """One row per file with its status ('loaded' or 'rejected') and counts."""
+    rows = F.col("records").cast("long")
+    return settled.where("first_line = 1").select(
+        "file_name", "arrived_at", F.when(F.col("rejected"), "rejected").otherwise("loaded").alias("status"),
+        F.when(F.col("rejected"), F.lit(0).cast("long")).otherwise(rows).alias("rows_loaded"),
+        F.when(F.col("rejected"), rows).otherwise(F.lit(0).cast("long")).alias("rows_rejected"),
+        loaded_at.alias("loaded_at"))
+
+
+def records_of(parsed: DataFrame, settled: DataFrame, rejected: bool) -> DataFrame:
+    """The records of all accepted or all rejected files, with their line numbers."""
+    line_no = (F.col("first_line") + F.col("at") - F.col("first_at")).cast("int")
+    return (parsed.where(~F.col("empty")).join(settled.where(F.col("rejected") == rejected), ["file_name", "arrived_at", "part"])
+            .withColumn("line_no", line_no).where("line_no > 1"))
 
 
 def _utc_wall_clock(ts: Column) -> Column:
@@ -161,17 +144,26 @@ def _utc_wall_clock(ts: Column) -> Column:
                            ts_literal("1970-01-01 00:00:00"))
 
 
-def landed_files(df: DataFrame, landing_root: str, prefix: str) -> DataFrame:
-    """(file_name, arrived_at, text) from a whole-text file scan.
+def _name_below(path: Column, landing_root: str) -> Column:
+    """The part of a file's path below the landing root, whatever scheme either is written with."""
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    root = re.sub(scheme, "", landing_root).rstrip("/")
+    return F.substring(F.regexp_replace(path, scheme, ""), len(root) + 2, 1_000_000)
+
+
+def landed_lines(text: DataFrame, landing_root: str) -> DataFrame:
+    """(file_name, arrived_at, part, at, line) from a scan of text files by lines.
 
     The name is the path below the landing root; the arrival time is the
-    file's modification time.
+    file's modification time. Lines of a part of a file are numbered by ``at``, with gaps
+    only between parts.
     """
-    path = F.col("_metadata.file_path")
-    name = F.regexp_extract(path, f"/({prefix}/.*)$", 1)
-    return df.select(name.alias("file_name"),
-                     _utc_wall_clock(F.col("_metadata.file_modification_time")).alias("arrived_at"),
-                     F.col("value").alias("text"))
+    # The metadata column holds the path as a URL, in which a plus sign is a plus sign.
+    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
+    return text.select(_name_below(path, landing_root).alias("file_name"),
+                       _utc_wall_clock(F.col("_metadata.file_modification_time")).alias("arrived_at"),
+                       F.col("_metadata.file_block_start").alias("part"),
+                       F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
 
 
 def _landing_folder(reader, landing_root: str, prefix: str):
@@ -179,13 +171,29 @@ def _landing_folder(reader, landing_root: str, prefix: str):
     return reader.option("recursiveFileLookup", True).load(f"{landing_root.rstrip('/')}/{prefix}")
 
 
-def load_feed_batch(spark: SparkSession, landing_root: str, now: datetime,
+def _lines_of(reader):
+    # Only a newline ends a line; a carriage return before it belongs to the line.
+    return reader.format("text").option("lineSep", "\n")
+
+
+def load_feed_batch(spark: SparkSession, landing_root: str, now: datetime, work_dir: str,
                     prefix: str = "sales-feed") -> DataFrame:
-    """Load the landing folder as it stands: every file, typed, stamped ``loaded_at = now``."""
-    raw = _landing_folder(spark.read.format("text").option("wholetext", True), landing_root, prefix)
-    files = landed_files(raw, landing_root, prefix)
-    accepted, _ = parse_files(files, ts_literal(now))
-    return accepted
+    """Load the landing folder as it stands: every file, typed, stamped ``loaded_at = now``.
+
+    The parsed lines are stored below ``work_dir``.
+    """
+    lines = landed_lines(_landing_folder(_lines_of(spark.read), landing_root, prefix), landing_root)
+    parsed = _stored_lines(parse_lines(lines), f"{work_dir}/lines-{uuid.uuid4().hex}")
+    return _feed_rows(records_of(parsed, settle_files(parsed), rejected=False), ts_literal(now))
+
+
+def _stored_lines(parsed: DataFrame, path: str) -> DataFrame:
+    parsed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(path)
+
+
+def _feed_rows(records: DataFrame, loaded_at: Column) -> DataFrame:
+    return records.withColumn("loaded_at", loaded_at).select(*FEED_TABLE_SCHEMA.fieldNames())
 
 
 class FeedIngest:
@@ -213,6 +221,7 @@ class FeedIngest:
         self.table_path = table_path
         self.history_path = history_path
         self.errors_path = f"{history_path.rstrip('/')}_errors"
+        self.lines_path = f"{history_path.rstrip('/')}_lines"
         self.checkpoint = checkpoint
         self.prefix = prefix
         self.loaded_at = loaded_at
@@ -227,27 +236,19 @@ class FeedIngest:
         return ts_literal(self.loaded_at)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        files = landed_files(batch, self.landing_root, self.prefix).persist()
-        accepted, outcome = parse_files(files, self._loaded_at())
-        (accepted.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
-         .parquet(self.table_path))
-        (outcome.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
-         .parquet(self.history_path))
-        # Few files are rejected; only those are read for their errors.
-        errors = malformed_records(file_lines(files.join(
-            self._stored(self.history_path, OUTCOME_SCHEMA, batch_id).where("status = 'rejected'")
-            .select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_semi")))
-        (errors.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
-         .parquet(self.errors_path))
-        files.unpersist()
+        parsed = _stored_lines(parse_lines(landed_lines(batch, self.landing_root)), f"{self.lines_path}/{batch_id}")
+        settled = settle_files(parsed)
+        errors = records_of(parsed, settled, rejected=True).where("reason is not null")
+        outcomes = file_outcomes(settled, self._loaded_at())
+        accepted = _feed_rows(records_of(parsed, settled, rejected=False), self._loaded_at())
+        for rows, path in ((accepted, self.table_path), (outcomes, self.history_path),
+                           (errors.withColumn("record", F.col("line")).select(*ERROR_SCHEMA.fieldNames()), self.errors_path)):
+            (rows.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
 
     def run_available(self, timeout_s: float | None = None) -> None:
         """Process every file landed so far, then stop (``availableNow``)."""
-        reader = (self.spark.readStream.format("text").schema(WHOLE_FILE_SCHEMA)
-                  .option("wholetext", True)
+        reader = (_lines_of(self.spark.readStream).schema(LINE_SCHEMA)
                   .option("maxFileAge", self.remember_files_for)
                   .option("maxFilesPerTrigger", self.max_files_per_batch))
         stream = _landing_folder(reader, self.landing_root, self.prefix).select("value", "_metadata")
@@ -288,9 +289,10 @@ class FeedIngest:
         The stream never hands out a path twice, so these are found by listing the
         landing folder: a file that is newer than its last recorded arrival came
         again. Recording them after every run keeps each of several later arrivals.
+        Spark passes over files without a byte, so these are never recorded.
         """
         listing = _landing_folder(self.spark.read.format("binaryFile"), self.landing_root, self.prefix).select(
-            F.regexp_extract("path", f"/({self.prefix}/.*)$", 1).alias("file_name"),
+            _name_below(F.col("path"), self.landing_root).alias("file_name"),
             _utc_wall_clock(F.col("modificationTime")).alias("arrived_at"))
         recorded = self.outcomes().groupBy("file_name").agg(F.max("arrived_at").alias("_recorded"))
         skipped = (listing.join(recorded, "file_name").where(F.col("arrived_at") > F.col("_recorded"))
