@@ -122,3 +122,9 @@ def ts_literal(value) -> Column:
     """
     text = value if isinstance(value, str) else value.isoformat(sep=" ")
     return F.lit(text).cast(T.TimestampNTZType())
+
+
+def written_date(number: Column) -> Column:
+    """The date that a number writes as yyyymmdd; NULL if it is none."""
+    parts = F.regexp_replace(number.cast("string"), r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3")
+    return F.when(number.cast("string").rlike(r"^\d{8}$"), parts.try_cast("date"))

@@ -149,13 +149,16 @@ class IncrementalTable:
             months = months.unionByName(older.select(self.PARTITION))
         return {r[0] for r in months.distinct().collect()}
 
-    def load(self, batch: DataFrame) -> DataFrame:
-        """Upsert ``batch`` by key and return the table as stored afterwards."""
+    def load(self, batch: DataFrame, notes: dict[str, int] | None = None) -> DataFrame:
+        """Upsert ``batch`` by key and return the table as stored afterwards.
+
+        ``notes`` are stored in the same step as the rows, so they say what the table holds.
+        """
         # Stage the batch once: it is read for its keys, its months and its rows.
         batch = self.warehouse.stage(batch.withColumn(self.PARTITION, month_key(self.ts)), self.name, self.namespace)
         months = self._months_holding(batch)
         content = upsert(self.read_stored().where(self._months_filter(months)), batch, self.key)
-        self.warehouse.replace_partitions(content, self.name, self.namespace, self.PARTITION, emptied=months)
+        self.warehouse.replace_partitions(content, self.name, self.namespace, self.PARTITION, emptied=months, notes=notes)
         return self.read()
 
     def replace_months(self, source: DataFrame, months: set[int | None]) -> DataFrame:

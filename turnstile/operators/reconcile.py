@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.functions.columns import written_date
 from turnstile.sources.schemas import FEED_FIELDS
 
 
@@ -28,12 +29,6 @@ def row_differences(left: DataFrame, right: DataFrame, key: str | Column,
     return keys.where("changed").drop("changed") if only_changed else keys
 
 
-def _written_date(number: Column) -> Column:
-    """The date that a number writes as yyyymmdd; NULL if it is none."""
-    parts = F.regexp_replace(number.cast("string"), r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3")
-    return F.when(number.cast("string").rlike(r"^\d{8}$"), parts.try_cast("date"))
-
-
 def feed_differences(feed: DataFrame, stg_sales: DataFrame, stg_dates: DataFrame) -> DataFrame:
     """Feed rows that no source sale of their id equals.
 
@@ -48,7 +43,7 @@ def feed_differences(feed: DataFrame, stg_sales: DataFrame, stg_dates: DataFrame
     source = (stg_sales.join(stg_dates.select("date_id", "date"), "date_id", "left")
               .groupBy("sale_id")  # a sale and its few corrections
               .agg(F.collect_set(F.struct(*[F.col(own.get(f, f)).alias(f) for f in fields])).alias("_sales")))
-    rows = feed.withColumn("_day", _written_date(F.col("date_id"))).join(source, "sale_id", "left")
+    rows = feed.withColumn("_day", written_date(F.col("date_id"))).join(source, "sale_id", "left")
 
     def equal(sale: Column, field: str) -> Column:
         if field == "date_id":

@@ -21,6 +21,7 @@ from turnstile.operators.contracts import ContractViolation, enforce_contract
 from turnstile.operators.history import HistoryTable
 from turnstile.operators.incremental import IncrementalTable
 from turnstile.operators.quality import checks_for, count_failures, with_status
+from turnstile.operators.quarantine import flag_sources, kept, set_aside
 from turnstile.operators.reconcile import row_differences
 from turnstile.plans.marts import mart_sales_by_category
 from turnstile.plans.models import (
@@ -32,9 +33,10 @@ from turnstile.plans.models import (
     LazyModels,
     build,
 )
-from turnstile.plans.staging import STAGED_MODELS, register_staging_views, stage, staged_schema
+from turnstile.plans.staging import STAGED_MODELS, register_staging_views, stage, stage_feed, staged_schema
 from turnstile.sources.schemas import CONTRACTS
 from turnstile.sources.tables import SourceSet
+from turnstile.streaming.feed import FeedIngest
 from turnstile.sources.warehouse import DEFAULT_NAMESPACE, Warehouse, namespace_for
 
 SNAPSHOT_KEY = "user_id"
@@ -42,6 +44,7 @@ SNAPSHOT_KEY = "user_id"
 SNAPSHOT_TRACKED = ["likes_sports", "likes_concerts", "likes_theatre", "likes_broadway",
                     "likes_musicals", "city", "state"]
 SNAPSHOT_NAMESPACE = "snapshots"
+QUARANTINE_NAMESPACE = "quarantine"
 
 RUN_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -61,6 +64,8 @@ class WarehouseJob:
     pr: int | str | None = None
     default_namespace: str = DEFAULT_NAMESPACE
     lookback: timedelta = timedelta(days=1)
+    # Rows to build staged models from, in place of their sources.
+    staged: dict[str, DataFrame] = field(default_factory=dict)
     built: dict[str, DataFrame] = field(default_factory=dict)
 
     # ---- places ------------------------------------------------------------
@@ -91,7 +96,8 @@ class WarehouseJob:
     def build_model(self, model: str, snapshot_ts: datetime | None = None) -> DataFrame:
         """Build, contract-check and store one model from its inputs; return it read back."""
         if model in STAGED_MODELS:
-            df = self.warehouse.replace(stage(self.sources, model), model, self.namespace(model))
+            df = self.staged[model] if model in self.staged else stage(self.sources, model)
+            df = self.warehouse.replace(df, model, self.namespace(model))
         elif model == "users_snapshot":
             history = self.history()
             history.apply(self.read_model("stg_users"), snapshot_ts)
@@ -150,6 +156,24 @@ class WarehouseJob:
             results.append((model, rows, failed, "pass" if failed == 0 else "fail"))
         return self.spark.createDataFrame(results, RUN_SCHEMA)
 
+    def quarantined_refresh(self, snapshot_ts: datetime | None = None) -> DataFrame:
+        """As ``refresh``, but from the source rows that break no check.
+
+        The other rows go to tables of the same names in the namespace "quarantine", each with
+        its faults. Returns (model, rows, rows_quarantined, failed_checks, status);
+        ``rows_quarantined`` is NULL for models that aren't staged.
+        """
+        def store(df: DataFrame, model: str) -> DataFrame:
+            return self.warehouse.stage(df, model, QUARANTINE_NAMESPACE)
+        flagged = flag_sources({m: stage(self.sources, m) for m in STAGED_MODELS}, store)
+        aside = []
+        for model, rows in flagged.items():
+            self.staged[model] = kept(rows)
+            aside.append((model, self.warehouse.replace(set_aside(rows), model, QUARANTINE_NAMESPACE).count()))
+        report = self.refresh(snapshot_ts=snapshot_ts)
+        counts = self.spark.createDataFrame(aside, "model string, rows_quarantined bigint")
+        return report.join(counts, "model", "left").select("model", "rows", "rows_quarantined", "failed_checks", "status")
+
     # ---- the fact ------------------------------------------------------------
     def fact_source(self) -> DataFrame:
         """The fact as built from all current sources (not yet stored)."""
@@ -190,6 +214,30 @@ class WarehouseJob:
         if not self._written_by(run, "mart_sales_by_category"):
             self.build_model("mart_sales_by_category")
 
+    def load_feed(self, feed: FeedIngest) -> DataFrame:
+        """Put the sales of newly loaded feed files into the stored fact and rebuild its mart.
+
+        The fact notes the last feed batch that it holds, in the same step as the rows, so
+        each file is taken once, whenever a run breaks off. Without new files nothing
+        is written. Feed sales replace the stored rows of their sale ids.
+        """
+        table, newest = self.fact_table(), feed.newest_batch()
+        taken = self.warehouse.version("fct_sales", self.namespace("fct_sales")).notes.get("feed_batch", -1)
+        if newest > taken:
+            dates = self.read_model("stg_dates")
+            sales = stage_feed(feed.sales_changed_after(taken), dates)
+            models = {m: self.read_model(m) for m in INPUTS["int_sales_enriched"]} | {"stg_sales": sales}
+            rows = build("fct_sales", {"int_sales_enriched": build("int_sales_enriched", models)})
+            table.load(enforce_contract(rows, "fct_sales"), notes={"feed_batch": newest})
+        self.built["fct_sales"] = table.read()
+        version = self.warehouse.version("fct_sales", self.namespace("fct_sales")).number
+        mart = "mart_sales_by_category"
+        stored_mart = self.warehouse.version(mart, self.namespace(mart))
+        if stored_mart is None or stored_mart.notes.get("fct_sales") != version:
+            self.built[mart] = self.warehouse.replace(mart_sales_by_category(self.built["fct_sales"]), mart,
+                                                      self.namespace(mart), notes={"fct_sales": version})
+        return self.built["fct_sales"]
+
     def _written_by(self, run: str, model: str) -> bool:
         version = self.warehouse.version(model, self.namespace(model))
         return version is not None and version.run == run

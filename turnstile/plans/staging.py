@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from turnstile.functions.columns import written_date
 from turnstile.sources.schemas import LIKE_FLAGS, SOURCE_SCHEMAS
 from turnstile.sources.tables import SourceSet, register_sql_view
 
@@ -93,3 +94,14 @@ def register_staging_views(spark: SparkSession, sources: SourceSet) -> list[str]
     for model in STAGED_MODELS:
         register_staging_view(spark, sources, model)
     return STAGED_MODELS
+
+
+def stage_feed(feed: DataFrame, stg_dates: DataFrame) -> DataFrame:
+    """Feed rows in the layout of ``stg_sales``.
+
+    The feed writes a day as yyyymmdd, which becomes the calendar's id; NULL if it has none.
+    """
+    days = stg_dates.select(F.col("date_id").alias("_day_id"), "date")
+    return (feed.withColumn("date", written_date(F.col("date_id"))).join(days, "date", "left")
+            .withColumns({"date_id": F.col("_day_id"), "quantity_sold": F.col("qty_sold")})
+            .select(*staged_schema("stg_sales").fieldNames()))

@@ -286,6 +286,12 @@ def daily_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return _job(spark, source_dir, "daily-refresh").refresh(snapshot_ts=RUN_TIME)
 
 
+def quarantined_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every layer from the source rows that break no check; the others are set aside with their faults."""
+    report = _job(spark, source_dir, "quarantined-refresh").quarantined_refresh(snapshot_ts=RUN_TIME)
+    return report.select("model", "rows", "rows_quarantined", "failed_checks")
+
+
 def staging_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_staging_layer(_job(spark, source_dir, "staging-build"))
 

@@ -57,11 +57,13 @@ def _rebalanced(df: DataFrame, partition_by: str | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class TableVersion:
-    """What a pointer file says: the run that wrote it, the schema, the partition column, and
-    for each partition value, as in its folder's name, the folder that holds it."""
+    """What a pointer file says: the run that wrote it, what the job noted about the rows, the
+    schema, the partition column, and for each partition value, as in its folder's name,
+    the folder that holds it."""
 
     number: int
     run: str | None
+    notes: dict[str, int]
     schema: T.StructType
     partition_by: str | None
     folders: dict[str, str]
@@ -92,7 +94,7 @@ class Warehouse:
             return None
         newest = max(pointers)
         state = json.loads(files.read_text(self.spark, newest))
-        return TableVersion(int(newest.rsplit("/", 1)[1]), state["run"], T.StructType.fromJson(state["schema"]),
+        return TableVersion(int(newest.rsplit("/", 1)[1]), state["run"], state["notes"], T.StructType.fromJson(state["schema"]),
                             state["partition_by"], state["folders"])
 
     def exists(self, name: str, namespace: str) -> bool:
@@ -113,23 +115,27 @@ class Warehouse:
         return reader.parquet(*[f"{path}/{folder}" for folder in version.folders.values()]).select(
             *version.schema.fieldNames())
 
-    def replace(self, df: DataFrame, name: str, namespace: str, partition_by: str | None = None) -> DataFrame:
+    def replace(self, df: DataFrame, name: str, namespace: str, partition_by: str | None = None,
+                notes: dict[str, int] | None = None) -> DataFrame:
         """Make ``df`` the whole content of the table and return it read back."""
         before = self.version(name, namespace)
-        self._publish(before, df.schema, partition_by, self._write(df, name, namespace, partition_by), name, namespace)
+        written = self._write(df, name, namespace, partition_by)
+        self._publish(before, df.schema, partition_by, written, notes or {}, name, namespace)
         return self.read(name, namespace)
 
     def replace_partitions(self, df: DataFrame, name: str, namespace: str, partition_by: str,
-                           emptied: Iterable = ()) -> None:
+                           emptied: Iterable = (), notes: dict[str, int] | None = None) -> None:
         """Replace the partitions that ``df`` has rows for, and drop those of the values ``emptied``.
 
-        Other partitions keep their files. ``df`` may have columns that the table lacks.
+        Other partitions keep their files, and the table keeps what was noted about them.
+        ``df`` may have columns that the table lacks.
         """
         before = self.version(name, namespace)
         written = self._write(df, name, namespace, partition_by)
         gone = {_NULL_FOLDER if v is None else str(v) for v in emptied}
         kept = {v: folder for v, folder in (before.folders if before else {}).items() if v not in gone}
-        self._publish(before, df.schema, partition_by, kept | written, name, namespace)
+        notes = (before.notes if before else {}) | (notes or {})
+        self._publish(before, df.schema, partition_by, kept | written, notes, name, namespace)
 
     def _write(self, df: DataFrame, name: str, namespace: str, partition_by: str | None) -> dict[str, str]:
         """Write into new folders and return them by partition value."""
@@ -143,10 +149,11 @@ class Warehouse:
         return {partition.split("=", 1)[1]: f"{partition}/{folder}" for partition, folder in found}
 
     def _publish(self, before: TableVersion | None, schema: T.StructType, partition_by: str | None,
-                 folders: dict[str, str], name: str, namespace: str) -> None:
+                 folders: dict[str, str], notes: dict[str, int], name: str, namespace: str) -> None:
         """Switch readers to the given folders. Fails if another job wrote the table meanwhile."""
         number = before.number + 1 if before else 1
-        state = {"run": self.run, "schema": schema.jsonValue(), "partition_by": partition_by, "folders": folders}
+        state = {"run": self.run, "notes": notes, "schema": schema.jsonValue(), "partition_by": partition_by,
+                 "folders": folders}
         files.create_text(self.spark, f"{self.path(name, namespace)}/_versions/{number:012d}", json.dumps(state))
 
     def stage(self, df: DataFrame, name: str, namespace: str) -> DataFrame:

@@ -21,6 +21,7 @@ import re
 import uuid
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -275,6 +276,28 @@ class FeedIngest:
         """The raw feed table."""
         return self._stored(self.table_path, FEED_TABLE_SCHEMA)
 
+    def newest_batch(self) -> int:
+        """Number of the last batch that took in files; -1 before the first."""
+        try:
+            newest = self.spark.read.parquet(self.history_path).agg(F.max("_batch")).first()[0]
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            newest = None
+        return -1 if newest is None else newest
+
+    def sales_changed_after(self, batch: int) -> DataFrame:
+        """The feed rows that count for each sale id that batches after ``batch`` brought.
+
+        Of an id's rows in the whole feed, those loaded last count; equal ones count once.
+        """
+        feed = self.spark.read.schema(T.StructType([*FEED_TABLE_SCHEMA.fields, T.StructField("_batch", T.LongType())])
+                                      ).parquet(self.table_path).where("sale_id is not null")
+        ids = feed.where(F.col("_batch") > batch).select("sale_id").distinct()
+        latest = F.max("loaded_at").over(Window.partitionBy("sale_id"))
+        return (feed.join(ids, "sale_id", "left_semi").withColumn("_latest", latest)
+                .where("loaded_at = _latest").select(*FEED_COLUMNS).distinct())
+
     def outcomes(self) -> DataFrame:
         """What was recorded for each arrival so far."""
         return self._stored(self.history_path, OUTCOME_SCHEMA)
