@@ -373,3 +373,15 @@ def test_pipeline_keeps_clean_documents(spark, odd_dir):
     assert share > 0.7 and kept.join(bad.select("doc_id"), "doc_id").count() < 0.3 * bad.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, odd_dir)
     assert packed.select(F.count_distinct("doc_id")).first()[0] == kept.count()
+
+
+def test_short_documents_fill_their_sequences(spark, tokenizer):
+    rng = random.Random(8)
+    texts = [" ".join(_words(rng, rng.randint(2, 12))) for _ in range(6000)]
+    rows = packing.pack_documents(_docs(spark, texts), tokenizer, 2).collect()
+    used = {}
+    for row in rows:
+        used[row["sequence_id"]] = max(used.get(row["sequence_id"], 0), row["offset"] + row["length"])
+    # Sequences of a power of two take no padding.
+    padded = sum(n if n & (n - 1) == 0 else 4096 for n in used.values())
+    assert sum(used.values()) >= 0.95 * padded

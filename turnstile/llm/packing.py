@@ -26,10 +26,13 @@ from turnstile.llm.word_ids import word_encoder
 
 @dataclass(frozen=True)
 class Limits:
-    """What a sequence holds at most. ``tokens`` is a power of two."""
+    """What a sequence holds at most. ``tokens`` is a power of two.
+
+    By default, examples are as many as fit: fewer would leave room where they are short.
+    """
 
     tokens: int = 4096
-    segments: int = 64
+    segments: int = 4096
     loss_tokens: int = 4096
 
 

@@ -23,7 +23,7 @@ from turnstile.llm.common import in_slices, stored
 from turnstile.llm.word_ids import word_encoder
 
 SEQUENCE_TOKENS, SHARD_SEQUENCES = 1024, 16_384
-HEADER = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("length", "<u4")])
+HEADER = np.dtype([("slot", "<i8"), ("doc_id", "<i8"), ("start", "<u4"), ("length", "<u4")])
 
 
 def permuted(numbers: np.ndarray, total: int, key: int, rounds: int = 6) -> np.ndarray:
@@ -66,7 +66,10 @@ def _sequences(definition, end_id: int, tokens: int):
         for batch in in_slices(batches, 500):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.frombuffer(encoder.encode(text) + last, "<u4").astype("<u2").tobytes()
+                wide = np.frombuffer(encoder.encode(text) + last, "<u4")
+                if wide.max() > 0xFFFF:
+                    raise ValueError(f"token id {wide.max()} doesn't fit into 16 bits")
+                found = wide.astype("<u2").tobytes()
                 if not waiting:
                     first = (doc, 0)
                 at = width - len(waiting)  # where the document is cut next
@@ -94,9 +97,9 @@ def _records(tokens: int):
         decompress = zstandard.ZstdDecompressor().decompress
         for batch in in_slices(batches):
             records = []
-            for doc, start, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "ids"))):
+            for slot, doc, start, packed in zip(*(batch.column(c).to_pylist() for c in ("slot", "doc_id", "start", "ids"))):
                 ids = decompress(packed)
-                header = np.array([(-1 if doc is None else doc, start, len(ids) // 2)], HEADER)
+                header = np.array([(slot, -1 if doc is None else doc, start, len(ids) // 2)], HEADER)
                 records.append((header.tobytes() + ids).ljust(stride(tokens) - 1, b"\0"))
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
     return run
@@ -144,26 +147,19 @@ def read_shards(spark: SparkSession, path: str, from_slot: int = 0, tokens: int
     Gives ``slot``, ``shard``, ``doc_id`` and ``start`` (the document and place of the
     first id), ``length`` and ``ids`` (binary, 16 bits each).
     """
-    size = stride(tokens)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data, first = memoryview(content.as_buffer()), shard * shard_sequences
-                if len(data) % size:
-                    raise ValueError(f"shard {shard} ends within a record")
-                for at in range(max(0, from_slot - first), len(data) // size, 1000):
-                    records = [data[i * size:(i + 1) * size] for i in range(at, min(at + 1000, len(data) // size))]
-                    heads = np.array([np.frombuffer(r, HEADER, 1)[0] for r in records], HEADER)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.arange(at, at + len(records)) + first), pa.array([shard] * len(records), pa.int32()),
-                         pa.array(heads["doc_id"]), pa.array(heads["start"].astype(np.int64)),
-                         pa.array(heads["length"].astype(np.int64)),
-                         pa.array([bytes(r[HEADER.itemsize:HEADER.itemsize + 2 * int(n)])
-                                   for r, n in zip(records, heads["length"])], pa.binary())],
-                        ["slot", "shard", "doc_id", "start", "length", "ids"])
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    shard = F.regexp_extract("path", r"/part-(\d+)-[^/]*$", 1).cast("int")
-    return (files.where(shard >= from_slot // shard_sequences).select(shard.alias("shard"), "content")
-            .mapInArrow(run, "slot long, shard int, doc_id long, start long, length long, ids binary"))
+    def sequences(records: Iterator[bytes]) -> Iterator[tuple]:
+        for record in records:
+            slot, doc_id, start, length = np.frombuffer(record, HEADER, 1)[0].tolist()
+            if slot >= from_slot:
+                ids = record[HEADER.itemsize:HEADER.itemsize + 2 * length]
+                yield slot, slot // shard_sequences, doc_id, start, length, bytearray(ids)
+
+    if from_slot:
+        # Only the names of the shards reach the driver, not what they hold.
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path")
+        shard = F.regexp_extract("path", r"/part-(\d+)-[^/]*$", 1).cast("int")
+        path = ",".join(row["path"] for row in files.where(shard >= from_slot // shard_sequences).collect())
+    # Records have one size, so a shard of any size splits between them.
+    records = spark.sparkContext.binaryRecords(path, stride(tokens)) if path else spark.sparkContext.emptyRDD()
+    return spark.createDataFrame(records.mapPartitions(sequences), verifySchema=False, schema=(
+        "slot long, shard int, doc_id long, start long, length long, ids binary"))
