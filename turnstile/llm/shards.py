@@ -54,7 +54,7 @@ def _sequences(definition, end_id: int, tokens: int):
         encoder, part, number = word_encoder(definition.value), TaskContext.get().partitionId(), 0
         last, width = np.array([end_id], "<u4").tobytes(), 2 * tokens
         waiting, first = b"", (None, 0)  # ids of a sequence to be, and where it starts
-        compress = zstandard.ZstdCompressor(1).compress
+        compress = zstandard.ZstdCompressor(7).compress
 
         def made(rows: list[tuple]) -> pa.RecordBatch:
             docs, starts, ids = zip(*rows) if rows else ((), (), ())
