@@ -14,7 +14,8 @@ USERS = "user_id bigint, buyer_segment string, seller_segment string, interest_s
 
 def _recommended(spark, sales, users, **options):
     """Rows made up for the test."""
-    found = event_recommendations(spark.createDataFrame(sales, SALES), spark.createDataFrame(users, USERS), NOW, **options)
+    sold = spark.createDataFrame(sales, SALES)
+    found = event_recommendations(sold, sold, spark.createDataFrame(users, USERS), NOW, **options)
     out = {}
     for r in sorted(found.collect(), key=lambda r: (r["user_id"], r["rank"])):
         out.setdefault(r["user_id"], []).append(r["event_id"])
@@ -29,8 +30,9 @@ def _sales():
 
 def test_each_user_gets_all_it_can(spark, odd_dir):
     recs = runs.event_recommendations(spark, odd_dir)
-    enriched = runs.int_sales_enriched(spark, odd_dir).where("event_start_at > timestamp_ntz'2026-07-01 06:00:00'")
-    ahead = enriched.where("event_id is not null").select("event_id").distinct()
+    enriched = runs.int_sales_enriched(spark, odd_dir).where("event_start_at >= timestamp_ntz'2026-07-01 06:00:00'")
+    ahead = (runs.stg_events(spark, odd_dir).where("start_at >= timestamp_ntz'2026-07-01 06:00:00' and event_id is not null")
+             .select("event_id").distinct())
     had = (enriched.where("buyer_id is not null").select(F.col("buyer_id").alias("user_id"), "event_id").distinct()
            .groupBy("user_id").agg(F.count(F.lit(1)).alias("had")))
     users = runs.mart_user_segments(spark, odd_dir).where("user_id is not null").select("user_id").distinct()

@@ -33,11 +33,16 @@ def purchases(enriched: DataFrame) -> DataFrame:
                  .alias("tickets")))
 
 
-def upcoming_events(enriched: DataFrame, now: datetime) -> DataFrame:
-    """Events that start after ``now``, ranked within their group by tickets sold."""
-    events = (enriched.where((F.col("event_start_at") > ts_literal(now)) & F.col("event_id").isNotNull())
-              .groupBy("event_id").agg(F.expr(_GROUP).alias("category_group"),
-                                       F.sum(F.coalesce(F.col("quantity_sold"), F.lit(0)).cast("double")).alias("sold")))
+def upcoming_events(showings: DataFrame, enriched: DataFrame, now: datetime) -> DataFrame:
+    """Events that start at ``now`` or later, ranked within their group by tickets sold.
+
+    An event that has sold nothing yet comes last in its group.
+    """
+    ahead = (showings.where((F.col("event_start_at") >= ts_literal(now)) & F.col("event_id").isNotNull())
+             .groupBy("event_id").agg(F.expr(_GROUP).alias("category_group")))
+    sold = enriched.groupBy("event_id").agg(
+        F.sum(F.coalesce(F.col("quantity_sold"), F.lit(0)).cast("double")).alias("sold"))
+    events = ahead.join(sold, "event_id", "left").fillna(0.0, ["sold"])
     group = Window.partitionBy("category_group")
     return (events.withColumn("place", F.row_number().over(group.orderBy(F.desc("sold"), "event_id")))
             .withColumn("appeal", (F.col("sold") + 1) / (F.max("sold").over(group) + 1)))
@@ -63,11 +68,12 @@ def tastes(users: DataFrame, bought: DataFrame, groups: DataFrame, weight: float
                      / (zero("own_total") + weight)).alias("taste")))
 
 
-def event_recommendations(enriched: DataFrame, segments: DataFrame, now: datetime, k: int = 10,
+def event_recommendations(enriched: DataFrame, showings: DataFrame, segments: DataFrame, now: datetime, k: int = 10,
                           weight: float = 5.0) -> DataFrame:
     """``k`` upcoming events for each user, or as many as the user hasn't bought.
 
-    ``segments`` has a row for each user with the three segments; of rows that
+    ``showings`` has the ``event_id``, ``category_group`` and ``event_start_at`` of all events, with
+    or without sales. ``segments`` has a row for each user with the three segments; of rows that
     repeat a user one is used. Returns user_id, event_id, rank, score and the
     segments. There are no rows if no event lies ahead.
     """
@@ -75,7 +81,7 @@ def event_recommendations(enriched: DataFrame, segments: DataFrame, now: datetim
              .agg(F.min(F.struct(*[F.coalesce(F.col(s), F.lit("Unknown")).alias(s) for s in SEGMENTS])).alias("s"))
              .select("user_id", "s.*"))
     bought = purchases(enriched).persist()
-    events = upcoming_events(enriched, now).persist()
+    events = upcoming_events(showings, enriched, now).persist()
     groups = events.select("category_group").distinct()  # the few groups of the category table
     if events.isEmpty():
         return users.where("false").select("user_id", F.lit(0).cast("long").alias("event_id"), F.lit(0).alias("rank"),

@@ -18,7 +18,9 @@ from turnstile.operators import arrivals, contracts, quality
 from turnstile.operators.freshness import source_freshness as freshness_report
 from turnstile.operators.history import as_of, integrity_violations
 from turnstile.operators.reports import recent_activity
-from turnstile.plans import intermediate, marts
+from turnstile.plans import intermediate, marts, trends
+from turnstile.plans.backtest import bought_before_and_after, recommendation_backtest as backtest
+from turnstile.plans.category_upkeep import CategoryMart, arrived_fact, load_on_or_after
 from turnstile.plans.recommendations import event_recommendations as recommend_events
 from turnstile.plans.replay import replay_daily_loads
 from turnstile.plans.jobs import (
@@ -46,6 +48,8 @@ from turnstile.sources.warehouse import Warehouse
 RUN_TIME = datetime(2026, 7, 1, 6, 0, 0)
 # Point in time of the user view.
 USERS_AS_OF = datetime(2026, 4, 15, 0, 0, 0)
+# When the recommendations under test were made.
+BACKTEST_TIME = datetime(2026, 1, 1)
 PR_NUMBER = 9
 # Window of the replayed daily loads.
 REPLAY_START = date(2025, 1, 1)
@@ -379,13 +383,64 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.late_arrival_profile(timed)
 
 
+# ---- trends --------------------------------------------------------------------
+
+def revenue_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly revenue per category group beside the year before."""
+    job = _job(spark, source_dir, "revenue-trends")
+    models = LazyModels(job.sources)
+    weekly = job.warehouse.stage(trends.weekly_revenue(models["fct_sales"]), "weekly_revenue", "reports")
+    return trends.revenue_trends(weekly, models["stg_dates"])
+
+
+def buyer_segment_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users per month by the buyer segments they were in before and after it."""
+    job = _job(spark, source_dir, "segment-movement")
+    models = LazyModels(job.sources)
+    enriched = job.warehouse.stage(
+        models["int_sales_enriched"].select("buyer_id", "sale_at", "price_paid"), "purchases", "reports")
+    moves = job.warehouse.stage(trends.segment_moves(models["stg_users"], enriched), "segment_moves", "reports")
+    return trends.buyer_segment_movement(models["stg_users"], enriched, moves)
+
+
+def category_mart_daily_upkeep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each row of the category mart that a daily load added or changed, load by load."""
+    job = _job(spark, source_dir, "category-upkeep")
+    arrived = job.sources["sale_arrivals"].select(F.col("salesid").alias("sale_id"), "arrived_at")
+    mart = CategoryMart(job.warehouse)
+    latest = arrived.agg(F.max("arrived_at")).first()[0] or RUN_TIME
+    mart.load(arrived, lambda new: arrived_fact(job.sources, new), load_on_or_after(latest))
+    return mart.log()
+
+
 # ---- recommendations --------------------------------------------------------------
 
+def _recommended(job: WarehouseJob, models: LazyModels, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """Ten events per user at a time, from what ``models`` know, and the users' segments."""
+    enriched = job.warehouse.stage(models["int_sales_enriched"], "int_sales_enriched", "recs")
+    segments = job.warehouse.stage(marts.mart_user_segments(intermediate.int_user_stats(
+        models["stg_users"], enriched, models["stg_listings"])), "mart_user_segments", "recs")
+    showings = intermediate.event_details(models["stg_events"], models["stg_categories"], models["stg_venues"])
+    return recommend_events(enriched, showings, segments, now, k=10), segments
+
+
+def known_at(models: LazyModels, now: datetime) -> LazyModels:
+    """The models as they were at a time: from the sales and listings before it."""
+    return LazyModels(models.sources, {
+        "stg_sales": models["stg_sales"].where(F.col("sale_at") < ts_literal(now)),
+        "stg_listings": models["stg_listings"].where(F.col("listed_at") < ts_literal(now))})
+
+
 def event_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten upcoming events per user, by the user's and like users' purchases."""
     job = _job(spark, source_dir, "recommendations")
-    lazy = LazyModels(job.sources)
-    enriched = job.warehouse.replace(lazy["int_sales_enriched"], "int_sales_enriched", "recs")
-    segments = marts.mart_user_segments(intermediate.int_user_stats(
-        lazy["stg_users"], enriched, lazy["stg_listings"]))
-    return recommend_events(enriched, segments, RUN_TIME, k=10)
+    return _recommended(job, LazyModels(job.sources), RUN_TIME)[0]
+
+
+def recommendation_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether recommendations made at the start of 2026 met later purchases, beside plain popularity."""
+    job = _job(spark, source_dir, "recommendation-backtest")
+    models, now = LazyModels(job.sources), BACKTEST_TIME
+    recommended, segments = _recommended(job, known_at(models, now), now)
+    bought = job.warehouse.stage(bought_before_and_after(models["stg_sales"], now), "bought", "recs")
+    return backtest(bought, segments, models["stg_events"], recommended, now)
