@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from turnstile.llm import archives, articles, near_text, near_vectors, nearest, packing, pieces, quality, shards, toxicity
-from turnstile.llm.common import components
+from turnstile.llm.common import Memo, components
 from turnstile.llm.word_ids import WordEncoder, tokenizer_file
 from turnstile.session import new_work_dir
 
@@ -174,6 +175,29 @@ def test_articles_keep_text_around_their_longest_part(spark):
     assert found == {i: f"Title {i % 6} {text}" for i in range(12)} | {12: "One Two", 13: "One Two"}
 
 
+def test_names_mark_boilerplate_only_if_they_say_nothing_else():
+    kept = ["<article id='share-prices'><p>Text</article>", "<body class='has-sidebar'><h1>Text</h1>",
+            "<main><section class='notice-of-meeting'>Text</section></main>", "<main><div class='post public-notice'>Text</div></main>",
+            "<article><header><h1>Text</h1></header></article>", "<body><header><nav>Home</nav><h1>Text</h1></header>",
+            "<article><p class='advert'><b>Buy<br><p>Text</article>", "<article><p>Text<p class=ad>Buy</p></article>",
+            "<article>Text<ul><li class='comment'>Nice<ul><li>Yes</ul>!<li class=reader-comments>No</ul></article>",
+            "<body><header>Our site</header><p>Text<div class='commentList'>Nice</div>", "<ul><li class=comment>Nice<li>Text</ul>"]
+    for html in kept:
+        assert articles.article(articles.parse(html), None) == "Text", html
+
+
+def test_texts_of_the_template_are_dropped(spark):
+    """Text on every page of a host goes, wherever it stands; pages that are copies of each other stay whole."""
+    page = "<body><div class=story><p>Read <b>more</b> news</p><h1>Title {0}</h1><p>Words of page {0}, more of them.</p><div class=legal>All rights</div></div></body>"
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(12)]
+    rows += [(i, f"https://copies.example/{i}", page.format(0)) for i in range(12, 24)]
+    rows += [(i, f"https://few.example/{i}", page.format(i)) for i in range(24, 27)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in articles.extract_articles(table, new_work_dir(spark, "test")).collect()}
+    text = "Title {0} Words of page {0}, more of them."
+    assert found == {i: text.format(i) if i < 12 else f"Read more news {text.format(0 if i < 24 else i)} All rights" for i in range(27)}
+
+
 def test_permutation_gives_every_slot_once():
     for total in (1, 2, 3, 17, 1000, 4097):
         slots = shards.permuted(np.arange(total), total, key=9)
@@ -224,6 +248,28 @@ def test_pieces_match_the_library():
         assert model.decode(got) == library.decode(want)
 
 
+def test_archives_of_others_can_be_read():
+    """A made-up archive with a compressed dictionary, a record about itself and a record of many windows."""
+    letters = np.random.default_rng(4).integers(97, 123, 200_000, np.uint8).tobytes()
+    payloads = [letters, b"", b"short"]
+    about = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\nsoft\r\n\r\n"
+    records = [about] + [archives.write_record(i, "u", p, archives.payload_digest(p), None) for i, p in enumerate(payloads)]
+    shared = b"".join(records)[:5000]
+    packed = zstandard.ZstdCompressor().compress(shared)
+    coder = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(shared))
+    data = struct.pack("<II", archives.DICTIONARY_MAGIC, len(packed)) + packed + b"".join(map(coder.compress, records))
+    assert list(archives.read_archive(data)) == records
+    found = [archives.read_record(r) for r in records]
+    assert found[0] is None and [f["payload"] for f in found[1:]] == payloads
+    with pytest.raises(ValueError):
+        list(archives.read_archive(data[:-3]))
+
+
+def test_long_words_are_not_remembered():
+    memo = Memo(len)
+    assert [memo[w] for w in ("a" * 300, "bc")] == [300, 2] and list(memo) == ["bc"]
+
+
 def test_archives_give_pages_back(spark):
     htmls = ["<p>one</p>" * 50, None, "", "<p>é🙂\r\n\r\n</p>", "<p>one</p>" * 50, "<p>one</p>" * 50] + [f"<p>{i}</p>" * 40 for i in range(60)]
     table = spark.createDataFrame([(i, None if i % 2 else f"http://a.example/ {i}", h, "d") for i, h in enumerate(htmls)],
