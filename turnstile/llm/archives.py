@@ -26,6 +26,8 @@ SAMPLE_ROWS, DICTIONARY_BYTES = 400, 64 << 10  # the dictionary is made from so
 ARCHIVE_BYTES = 16 << 20                       # payload of an archive, about
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _NO_ID = 1 << 127
+_WINDOW = 16 << 10  # bytes given to the decoder at once, since it copies what it leaves
+_FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -62,13 +64,18 @@ def _headers(text: bytes) -> tuple[str, dict[str, str]]:
     return first, {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
-def read_record(record: bytes) -> dict:
-    """Check a record's version, lengths and payload digest, and give its parts."""
+def read_record(record: bytes) -> dict | None:
+    """Check a record's version, lengths and payload digest, and give its parts.
+
+    None for records that hold no page, such as those that describe the archive.
+    """
     head, found, rest = record.partition(b"\r\n\r\n")
     version, fields = _headers(head)
     length = int(fields["content-length"])
     if not found or not version.startswith("WARC/1.") or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"broken record: {version[:20]!r} with {len(rest)} bytes for {length}")
+    if fields["warc-type"] not in ("response", "revisit"):
+        return None
     http, _, payload = rest[:length].partition(b"\r\n\r\n")
     size, digest = int(_headers(http)[1]["content-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
     if fields["warc-type"] == "response" and (len(payload) != size or payload_digest(payload) != digest):
@@ -87,15 +94,20 @@ def read_archive(data: bytes) -> Iterator[bytes]:
         magic, size = struct.unpack_from("<II", data, at)
         if magic >> 4 == 0x184D2A5:
             if magic == DICTIONARY_MAGIC and not at:
-                decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[8:8 + size]))
+                dictionary = data[8:8 + size]
+                if dictionary.startswith(_FRAME_MAGIC):  # it may be compressed itself
+                    dictionary = decoder.decompressobj().decompress(dictionary)
+                decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
             at += 8 + size
             continue
-        frame = decoder.decompressobj()
-        record = frame.decompress(view[at:])
-        if not frame.eof:
-            raise ValueError(f"the frame at byte {at} is cut off")
-        yield record
-        at = len(data) - len(frame.unused_data)
+        frame, parts, end = decoder.decompressobj(), [], at
+        while not frame.eof:
+            if end >= len(data):
+                raise ValueError(f"the frame at byte {at} is cut off")
+            parts.append(frame.decompress(view[end:end + _WINDOW]))
+            end = min(len(data), end + _WINDOW)
+        yield b"".join(parts)
+        at = end - len(frame.unused_data)
 
 
 def make_dictionary(samples: list[bytes]) -> bytes:
@@ -178,6 +190,8 @@ def read_archives(spark, path: str, payloads: bool = True) -> DataFrame:
                 rows = []
                 for record in read_archive(content.as_py()):
                     found = read_record(record)
+                    if found is None:
+                        continue
                     rows.append({name: found[name] for name in names})
                     if len(rows) == 500:
                         yield pa.RecordBatch.from_pylist(rows, target)
