@@ -27,14 +27,20 @@ class Memo(dict):
     """A dictionary that computes missing values and starts anew when full.
 
     ``map(memo.__getitem__, words)`` then costs one lookup for each repeated
-    word. The bound on entries keeps a worker's memory flat on any vocabulary.
+    word. The bound on entries keeps a worker's memory flat on any vocabulary. Words
+    of more than ``LONGEST`` letters, such as whole lines of text without spaces, seldom
+    repeat and are never kept.
     """
 
+    LONGEST = 48
+
     def __init__(self, compute: Callable, limit: int = 600_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
+        if len(key) > self.LONGEST:
+            return self.compute(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.compute(key)
