@@ -6,7 +6,8 @@ import random
 import re
 from collections import Counter
 
-from turnstile.llm.variants import spelling_variants
+from turnstile.llm.common import stored
+from turnstile.llm.variants import near_words, spelling_variants
 from turnstile.session import new_work_dir
 
 
@@ -60,3 +61,12 @@ def test_long_words_and_empty_tables(spark):
     assert _variants(spark, [f"{long} " * 20, f"{long}c {long}c"]) == [
         (long, "", long, 20, 1, 0), (f"{long}c", long, long, 2, 1, 20)]
     assert _variants(spark, []) == [] and _variants(spark, ["short", None]) == []
+
+
+def test_the_index_is_never_sent_whole_to_every_task(spark):
+    words = stored(spark.createDataFrame([("receive", 20), ("recieve", 1), ("receeve", 2)], "word string, n long"),
+                   f"{new_work_dir(spark, 'test-variants')}/words")
+    near = near_words(words)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {(r.word, r.near) for r in near.collect()} == {("receive", "receeve"), ("receeve", "receive"),
+                                                          ("recieve", "receeve"), ("receeve", "recieve")}

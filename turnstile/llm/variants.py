@@ -123,7 +123,9 @@ def near_words(words: DataFrame) -> DataFrame:
     """(word, near, near_n): every pair of words that are one edit apart, in both directions."""
     index = words.select("word", "n").mapInArrow(_index(frequent_pairs(words)), "list long, word string, n long")
     other = index.select("list", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = index.join(other, "list").where("word < near and levenshtein(word, near, 1) = 1")
+    # Merged, as the lists hold far more rows than the size of the stored words makes Spark expect: it would
+    # collect and send them whole.
+    pairs = index.join(other.hint("merge"), "list").where("word < near and levenshtein(word, near, 1) = 1")
     ways = F.array(F.struct("word", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.inline(ways)).repartition("word").dropDuplicates(["word", "near"])
@@ -133,12 +135,13 @@ def _follow(forms: DataFrame, work_dir: str) -> DataFrame:
     """(word, root): where following each word's form ends.
 
     Every form is ``ratio`` times as frequent as its word, so chains are short, and each
-    pass halves what is left of them.
+    pass halves what is left of them. Compressed words look small enough to be sent to every task,
+    but grow with the corpus, so they are merged.
     """
     roots, n = stored(forms.select("word", F.col("form").alias("root")), f"{work_dir}/roots-0"), 0
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        joined = roots.join(further, "root", "left")
+        joined = roots.join(further.hint("merge"), "root", "left")
         n += 1
         moved = stored(joined.select("word", F.coalesce("_next", "root").alias("root"),
                                      F.col("_next").isNotNull().alias("moved")), f"{work_dir}/roots-{n}")
@@ -165,9 +168,9 @@ def spelling_variants(docs: DataFrame, work_dir: str, min_length: int = 7, min_c
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rarity"), "near")).alias("best"))
     best_n = -F.col("best.rarity")
     is_form = best_n >= ratio * F.col("n")
-    formed = stored(words.join(near, "word", "left").select(
+    formed = stored(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(is_form, F.col("best.near")).alias("form"), F.when(is_form, best_n).alias("form_n")), f"{work_dir}/forms")
     roots = _follow(formed.where("form is not null"), work_dir)
-    return formed.join(roots, "word", "left").select(
+    return formed.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
