@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.llm.mixing import Code, Mixer, Model, SLOT_BITS, TABLES, score_texts, slot_values, tokens
+from turnstile.llm.mixing import Code, Mixer, Model, SLOT_BITS, TABLES, score_texts, slot_values, tokens, train
 from turnstile.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, size int"
@@ -56,6 +56,15 @@ def test_beats_word_frequencies_on_texts_it_never_saw(spark):
     assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)
 
 
+def test_every_text_teaches_the_weights(spark):
+    for text in _sentences(2, 4):
+        words = Counter(tokens(text.encode()))
+        counted = spark.createDataFrame([(bytearray(w), n) for w, n in words.items()], "word binary, n long")
+        model = train(spark.createDataFrame([(text,)], "text string"), counted, sum(words.values()),
+                      new_work_dir(spark, "test-probabilities"))
+        assert not np.array_equal(model.mixer.weights, Mixer.new().weights)
+
+
 def test_probabilities_of_all_next_words_sum_up_to_one():
     words = [(b"", 5), (b"the", 9), (b"of", 4), (b"in", 2)]
     code = Code(words, 3)

@@ -16,7 +16,8 @@ mixes its frequency there with that of its spelling, by absolute discounting.
 
 Counts come from all training texts: those of words as a table that grows with the corpus,
 those of bits as tables that every task fills for itself and that are then added up. The
-weights, a hundred numbers, are fitted on a bounded sample.
+weights come from all training texts, too: each half of them is predicted by the counts of the
+other half, and what the tasks learn from their texts is averaged.
 """
 
 from __future__ import annotations
@@ -44,8 +45,6 @@ TABLES, PREDICTORS = WORD_CONTEXTS + BYTE_CONTEXTS, BYTE_CONTEXTS + 1
 SLOT_BITS = 20
 # Dictionary words so frequent that the last of them tells what kind of text this is.
 COMMON = 256
-# Tokens of training texts, on average, that the weights are fitted on, and their largest share.
-SAMPLE_TOKENS, SAMPLE_SHARE = 1_500_000, 0.2
 # Tokens after which a long text refines the weights, and of short texts scored together.
 BLOCK, TOGETHER = 2048, 32_768
 # How firmly the fitted weights hold against those of one text.
@@ -180,6 +179,15 @@ class Mixer:
     def new(cls) -> "Mixer":
         return cls(np.full((PREDICTORS, _GATES), 0.4, np.float32), np.full((PREDICTORS, _GATES), 50.0))
 
+    @classmethod
+    def average(cls, learned: "list[Mixer]") -> "Mixer":
+        """One mixer from those of several tasks, each weight by how much a task has learned about it."""
+        start = cls.new()
+        known = [m.curvature - start.curvature for m in learned]
+        total = sum(known, start.curvature)
+        moved = sum((k * (m.weights - start.weights) for k, m in zip(known, learned)), np.zeros_like(total))
+        return cls((start.weights + moved / np.maximum(total - start.curvature, 1e-9)).astype(np.float32), total)
+
     def for_text(self) -> "Mixer":
         return Mixer(self.weights.copy(), np.minimum(self.curvature, FIRMNESS), settled=True)
 
@@ -281,15 +289,14 @@ def _utf8(column: pa.Array) -> list[bytes | None]:
 
 
 def _count_bits(code):
-    """(part, in_sample, counts): how often each slot of a part of the tables saw a 0 and a 1."""
+    """(part, half, counts): how often each slot of a part of the tables saw a 0 and a 1 in half of the texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The first half counts the sample, the second one all other texts.
         counts = np.zeros((2, TABLES, 2 << SLOT_BITS), np.uint32)
         for batch in in_slices(batches, 50):
             texts = [tokens(t) for t in _utf8(batch.column(0))]
-            in_sample = batch.column(1).to_pylist()
+            halves = batch.column(1).to_pylist()
             for half in (0, 1):
-                for stream in code.value.streams([t for t, sampled in zip(texts, in_sample) if sampled == (not half)]):
+                for stream in code.value.streams([t for t, h in zip(texts, halves) if h == half]):
                     for _, symbols, contexts in stream.blocks(TOGETHER):
                         bits, _, slots, _ = code.value.bits(symbols, contexts)
                         for k, slot in enumerate(slots, stream.table):
@@ -299,30 +306,34 @@ def _count_bits(code):
                 if part.any():
                     # The low bytes of all counts, then the next ones: most are zero and compress to nothing.
                     planes = np.ascontiguousarray(part.view(np.uint8).reshape(-1, 4).T)
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "in_sample": pa.array([not half]),
+                    yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "half": pa.array([half], pa.int32()),
                                                       "counts": pa.array([planes.tobytes()])})
     return count
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(part, others, everything): the values of the part's slots without the sample and with it."""
+    """(part, first, second, everything): the values of the part's slots by each half of the texts and by all."""
     sums: dict[int, np.ndarray] = {}
     for batch in in_slices(batches, 1):
-        part, in_sample, planes = (column[0].as_py() for column in batch.columns)
+        part, half, planes = (column[0].as_py() for column in batch.columns)
         counts = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1, 2)
-        sums.setdefault(part, np.zeros((2, PART, 2), np.int64))[int(in_sample)] += counts
-    for part, (others, sample) in sums.items():
-        yield pa.RecordBatch.from_pydict({
-            "part": pa.array([part], pa.int32()), "others": pa.array([slot_values(others).tobytes()]),
-            "everything": pa.array([slot_values(others + sample).tobytes()])})
+        sums.setdefault(part, np.zeros((2, PART, 2), np.int64))[half] += counts
+    for part, (first, second) in sums.items():
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), **{
+            name: pa.array([slot_values(counts).tobytes()])
+            for name, counts in (("first", first), ("second", second), ("everything", first + second))}})
 
 
-def _fit(model):
+def _fit(models):
+    """What a task's texts teach about the weights. ``models`` are those that counted each half of the texts."""
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = Mixer.new()
-        for batch in in_slices(batches, 20):
-            for stream in model.value.code.streams([tokens(t) for t in _utf8(batch.column(0))]):
-                model.value.log_likelihood(stream, mixer, learn=True, size=BLOCK)
+        for batch in in_slices(batches, 50):
+            texts, halves = [tokens(t) for t in _utf8(batch.column(0))], batch.column(1).to_pylist()
+            for half in (0, 1):
+                other = models.value[1 - half]
+                for stream in other.code.streams([t for t, h in zip(texts, halves) if h == half]):
+                    other.log_likelihood(stream, mixer, learn=True, size=BLOCK)
         yield pa.RecordBatch.from_pydict({"weights": pa.array([mixer.weights.astype("<f4").tobytes()]),
                                           "curvature": pa.array([mixer.curvature.astype("<f8").tobytes()])})
     return fit
@@ -331,7 +342,7 @@ def _fit(model):
 def train(texts: DataFrame, counted: DataFrame, total: int, work_dir: str) -> Model:
     """Learn from all ``texts``, whose ``counted`` words sum up to ``total``.
 
-    The weights are fitted to a sample with predictors that haven't counted it, as they
+    The weights are fitted to each text with predictors that haven't counted it, as they
     haven't the texts to be scored later. The model then has predictors that count all.
     """
     broadcast = texts.sparkSession.sparkContext.broadcast
@@ -341,21 +352,20 @@ def train(texts: DataFrame, counted: DataFrame, total: int, work_dir: str) -> Mo
     words = sorted(((bytes(r["word"]), r["n"]) for r in frequent.collect()), key=lambda word: (-word[1], word[0]))
     words.insert(0, (END, ends["n"] if ends else 0))
     code = Code(words, total - sum(n for _, n in words))
-    lot = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    in_sample = lot < min(SAMPLE_SHARE, SAMPLE_TOKENS / max(total, 1))
-    parts = (texts.select("text", in_sample.alias("in_sample"))
-             .mapInArrow(_count_bits(broadcast(code)), "part int, in_sample boolean, counts binary")
-             .repartition("part").mapInArrow(_add_parts, "part int, others binary, everything binary"))
-    others, everything = np.zeros((2, TABLES, 1 << SLOT_BITS), "<i2")
+    # Copies of a text share a half, so none is predicted by counts of itself.
+    halves = texts.select("text", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
+    parts = (halves.mapInArrow(_count_bits(broadcast(code)), "part int, half int, counts binary")
+             .repartition("part").mapInArrow(_add_parts, "part int, first binary, second binary, everything binary"))
+    first, second, everything = np.zeros((3, TABLES, 1 << SLOT_BITS), "<i2")
     # The tables have a fixed size, whatever was counted.
     for part, *values in parts.collect():
-        for slots, value in zip((others, everything), values):
+        for slots, value in zip((first, second, everything), values):
             slots.reshape(-1, PART)[part] = np.frombuffer(value, "<i2")
-    fitted = (texts.where(in_sample).repartition(1).sortWithinPartitions(lot)
-              .mapInArrow(_fit(broadcast(Model(code, others, Mixer.new()))), "weights binary, curvature binary").first())
-    mixer = Mixer.new() if fitted is None else Mixer(
-        np.frombuffer(bytes(fitted["weights"]), "<f4").reshape(PREDICTORS, _GATES).copy(),
-        np.frombuffer(bytes(fitted["curvature"]), "<f8").reshape(PREDICTORS, _GATES).copy())
+    models = broadcast([Model(code, slots, Mixer.new()) for slots in (first, second)])
+    # A hundred weights from each task.
+    fitted = halves.mapInArrow(_fit(models), "weights binary, curvature binary").collect()
+    mixer = Mixer.average([Mixer(np.frombuffer(bytes(f["weights"]), "<f4").reshape(PREDICTORS, _GATES),
+                                 np.frombuffer(bytes(f["curvature"]), "<f8").reshape(PREDICTORS, _GATES)) for f in fitted])
     return Model(code, everything, mixer)
 
 
