@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,11 @@ def _rebalanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     return df.hint("rebalance", partition_by) if partition_by else df
 
 
+def _compressed(writer: DataFrameWriter) -> DataFrameWriter:
+    """Compress well: a third of a stored fact are surrogate keys, on which Spark's default saves nothing."""
+    return writer.option("compression", "zstd")
+
+
 @dataclass(frozen=True)
 class TableVersion:
     """What a pointer file says: the run that wrote it, what the job noted about the rows, the
@@ -141,9 +146,9 @@ class Warehouse:
         """Write into new folders and return them by partition value."""
         path, load = self.path(name, namespace), uuid.uuid4().hex
         if not partition_by:
-            df.write.parquet(f"{path}/{_LOAD}={load}")
+            _compressed(df.write).parquet(f"{path}/{_LOAD}={load}")
             return {"": f"{_LOAD}={load}"}
-        (_rebalanced(df, partition_by).withColumn(_LOAD, F.lit(load)).write.mode("append")
+        (_compressed(_rebalanced(df, partition_by).withColumn(_LOAD, F.lit(load)).write).mode("append")
          .partitionBy(partition_by, _LOAD).parquet(path))
         found = [p.rsplit("/", 2)[1:] for p in files.names(self.spark, f"{path}/{partition_by}=*/{_LOAD}={load}")]
         return {partition.split("=", 1)[1]: f"{partition}/{folder}" for partition, folder in found}
@@ -159,5 +164,5 @@ class Warehouse:
     def stage(self, df: DataFrame, name: str, namespace: str) -> DataFrame:
         """Write rows that a job reads several times to a folder of their own and read them back."""
         path = f"{self.root.rstrip('/')}/{namespace}/_staged/{name}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        _compressed(df.write).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
