@@ -13,7 +13,7 @@ from turnstile.operators.freshness import freshness
 from turnstile.operators.history import HistoryTable, as_of, integrity_violations, scd2_next
 from turnstile.operators.incremental import IncrementalTable, lookback_batch, upsert
 from turnstile.session import new_work_dir
-from turnstile.sources.warehouse import Warehouse, namespace_for
+from turnstile.sources.warehouse import FEW_ROWS, Warehouse, namespace_for
 
 TS = dt.datetime
 
@@ -88,6 +88,20 @@ def test_failed_writes_leave_the_stored_rows(spark):
     assert rows() == [(2, "newer")]
 
 
+def test_many_rows_are_stored_by_month_without_a_shuffle(spark):
+    warehouse = Warehouse(spark, new_work_dir(spark, "no-shuffle"))
+    rows = spark.range(0, FEW_ROWS + 1, 1, 4).selectExpr("id", "id % 3 as _month")
+    spark.sparkContext.setJobGroup("no-shuffle", "partitioned write")
+    try:
+        stored = warehouse.replace(rows, "t", "x", partition_by="_month")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    last = max(tracker.getJobIdsForGroup("no-shuffle"))  # the write, after the count of rows
+    assert len(tracker.getJobInfo(last).stageIds) == 1
+    assert stored.where("id % 3 = _month").distinct().count() == FEW_ROWS + 1
+
+
 def test_daily_load_skips_files_and_reads_the_newest_month_for_its_cutoff(spark):
     table = IncrementalTable(Warehouse(spark, new_work_dir(spark, "test-prune")), "t", "marts", "sale_id", "sale_at")
     table.replace(_events(spark, [(i, TS(2026, 1 + i // 10, 1 + i % 10), "x") for i in range(50)]))

@@ -45,14 +45,18 @@ def namespace_for(layer: str | None, pr: int | str | None = None,
     return layer.strip()
 
 
-def _rebalanced(df: DataFrame, partition_by: str | None) -> DataFrame:
-    """Group rows by output partition before a partitioned write.
+# Up to so many rows, a write puts those of a partition into one file.
+FEW_ROWS = 100_000
 
-    The ``rebalance`` hint shuffles by the partition column and lets AQE split
-    a large partition and merge small ones, so each output partition gets a
-    few files of a sensible size whatever the data volume.
+
+def _few_together(df: DataFrame, partition_by: str) -> DataFrame:
+    """Bring the rows of each partition together if there are few.
+
+    Each task adds a file to every partition that it has rows for. That would leave
+    small loads in tiny files, but shuffling a large table's wide rows costs more than its
+    files. The count stops beyond ``FEW_ROWS``.
     """
-    return df.hint("rebalance", partition_by) if partition_by else df
+    return df.hint("rebalance", partition_by) if df.limit(FEW_ROWS + 1).count() <= FEW_ROWS else df
 
 
 def _compressed(writer: DataFrameWriter) -> DataFrameWriter:
@@ -148,7 +152,7 @@ class Warehouse:
         if not partition_by:
             _compressed(df.write).parquet(f"{path}/{_LOAD}={load}")
             return {"": f"{_LOAD}={load}"}
-        (_compressed(_rebalanced(df, partition_by).withColumn(_LOAD, F.lit(load)).write).mode("append")
+        (_compressed(_few_together(df, partition_by).withColumn(_LOAD, F.lit(load)).write).mode("append")
          .partitionBy(partition_by, _LOAD).parquet(path))
         found = [p.rsplit("/", 2)[1:] for p in files.names(self.spark, f"{path}/{partition_by}=*/{_LOAD}={load}")]
         return {partition.split("=", 1)[1]: f"{partition}/{folder}" for partition, folder in found}
