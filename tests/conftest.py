@@ -55,3 +55,22 @@ def spark():
     yield session
     session.stop()
     shutil.rmtree(scratch, ignore_errors=True)
+
+
+@pytest.fixture(scope="session")
+def shuffled_bytes():
+    """A function that runs a query and returns how many bytes of rows it shuffled."""
+    def of(node) -> int:
+        if hasattr(node, "plan") and node.nodeName().endswith("QueryStage"):
+            return of(node.plan())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return of(node.executedPlan())
+        size = node.metrics().get("dataSize")
+        own = size.get().value() if node.nodeName() == "Exchange" and size.isDefined() else 0
+        children = node.children()
+        return own + sum(of(children.apply(i)) for i in range(children.size()))
+
+    def run(df) -> int:
+        df.collect()
+        return of(df._jdf.queryExecution().executedPlan())
+    return run

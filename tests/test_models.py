@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from turnstile.plans import intermediate, marts
 from turnstile.plans.staging import STAGING, rename, staged_schema
@@ -133,3 +134,15 @@ def test_ranking_over_few_buckets_matches_brute_force(spark):
         return 1 + sum(g is not None and g > value for g in same)
 
     assert got == {i: rank(y, g) for i, y, g in rows}
+
+
+def test_exact_sale_counts_shuffle_no_row_for_each_sale_and_group(spark, shuffled_bytes):
+    rows = spark.range(20000).selectExpr(
+        "nullif(id, 7) sale_id", "2026S sale_year", "cast(id % 3 as smallint) sale_week", "'Shows' category_group",
+        "if(id % 5 = 0, null, 'Musical performances') category_name", "2S quantity_sold", "cast(9 as decimal(8,2)) price_paid",
+        "cast(1 as decimal(8,2)) commission", "cast(8 as decimal(9,2)) net_revenue")
+    rows = rows.unionByName(rows.where("sale_id < 300"))
+    mart = marts.mart_sales_by_category(rows)
+    plain = rows.groupBy(*marts.CATEGORY_KEYS).agg(F.count_distinct("sale_id").alias("total_sales"))
+    assert set(mart.select(*plain.columns).collect()) == set(plain.collect())
+    assert shuffled_bytes(mart) < shuffled_bytes(plain) / 2

@@ -2,9 +2,8 @@
 
 All marts are plain ``GROUP BY`` aggregations; NULL keys form groups and sums
 and averages skip NULLs. Spark aggregates partially before each shuffle, so a
-hot event or seller is pre-combined on the map side. A distinct count is
-planned as a two-level aggregation keyed first by (group, id), which spreads a
-hot group over many tasks.
+hot event or seller is pre-combined on the map side. Distinct sales are the
+sales counted less their repetitions, so that holds for them too.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import (
+    broadcast_if_small,
     buyer_segment,
     interest_segment,
     safe_divide,
@@ -49,13 +49,31 @@ def mart_user_segments(user_stats: DataFrame) -> DataFrame:
         interest_segment().alias("interest_segment"))
 
 
+def with_repeats(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """``sales`` and, for each group of ``keys``, a row with its number of repeated sale ids.
+
+    ``distinct_sales`` over the result is exact. Few ids occur twice, so only ids are shuffled
+    to find those; a plain distinct count shuffles every sale with its group and its sums.
+    """
+    twice = sales.where("sale_id is not null").groupBy("sale_id").count().where("count > 1").select("sale_id")
+    repeats = (sales.select(*keys, "sale_id").join(broadcast_if_small(twice), "sale_id", "left_semi")
+               .groupBy(*keys, "sale_id").agg((F.count(F.lit(1)) - 1).alias("_repeats"))
+               .groupBy(*keys).agg(F.sum("_repeats").alias("_repeats")))
+    return sales.unionByName(repeats, allowMissingColumns=True)
+
+
+def distinct_sales():
+    """Number of distinct sale ids in a group of ``with_repeats``."""
+    return F.count("sale_id") - F.coalesce(F.sum("_repeats"), F.lit(0))
+
+
 CATEGORY_KEYS = ["sale_year", "sale_week", "category_group", "category_name"]
 
 
 def mart_sales_by_category(fact: DataFrame) -> DataFrame:
     """Weekly revenue per category from the sales fact."""
-    return fact.groupBy(*CATEGORY_KEYS).agg(
-        F.count_distinct("sale_id").alias("total_sales"),
+    return with_repeats(fact, CATEGORY_KEYS).groupBy(*CATEGORY_KEYS).agg(
+        distinct_sales().alias("total_sales"),
         F.sum("quantity_sold").alias("total_tickets_sold"),
         F.sum("price_paid").alias("gross_revenue"),
         F.sum("commission").alias("total_commission"),
@@ -73,8 +91,8 @@ def _ratio_as_double(numerator: str, denominator: str):
 
 def mart_top_events(enriched: DataFrame) -> DataFrame:
     """Revenue per event and sale year with its category and venue; unranked."""
-    agg = enriched.groupBy(*EVENT_KEYS).agg(
-        F.count_distinct("sale_id").alias("total_sales"),
+    agg = with_repeats(enriched, EVENT_KEYS).groupBy(*EVENT_KEYS).agg(
+        distinct_sales().alias("total_sales"),
         F.sum("quantity_sold").alias("total_tickets_sold"),
         F.sum("price_paid").alias("gross_revenue"),
         F.sum("net_revenue").alias("net_revenue"),
@@ -136,8 +154,9 @@ def mart_venue_performance(enriched: DataFrame, integer_division: bool = False)
     The fill rate divides tickets by the venue's seats summed once per sale
     row. It is fractional; ``integer_division=True`` truncates it instead.
     """
-    agg = enriched.where(F.col("venue_id").isNotNull()).groupBy(*VENUE_KEYS).agg(
-        *_venue_measures(F.count_distinct("event_id"), F.count_distinct("sale_id")))
+    placed = enriched.where(F.col("venue_id").isNotNull())
+    agg = with_repeats(placed, VENUE_KEYS).groupBy(*VENUE_KEYS).agg(
+        *_venue_measures(F.count_distinct("event_id"), distinct_sales()))
     return _finish_venue(agg, integer_division)
 
 
