@@ -146,3 +146,9 @@ def test_exact_sale_counts_shuffle_no_row_for_each_sale_and_group(spark, shuffle
     plain = rows.groupBy(*marts.CATEGORY_KEYS).agg(F.count_distinct("sale_id").alias("total_sales"))
     assert set(mart.select(*plain.columns).collect()) == set(plain.collect())
     assert shuffled_bytes(mart) < shuffled_bytes(plain) / 2
+
+
+def test_repeated_sales_add_no_seats_to_the_fill_rate(spark, dims):
+    sale = (1, 5, 7, 8, 10, 1001, 3, D("30.00"), D("3.00"), dt.datetime(2020, 1, 2, 10))
+    venue = marts.mart_venue_performance(intermediate.int_sales_enriched(_sales(spark, [sale, sale]), *dims)).first()
+    assert (venue["total_events"], venue["total_sales"], venue["avg_seat_fill_rate"]) == (1, 1, 6 / 200)

@@ -128,14 +128,14 @@ def approx_top_events(enriched: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
 VENUE_KEYS = ["venue_id", "venue_name", "venue_city", "venue_state", "venue_seats"]
 
 
-def _venue_measures(distinct_events, distinct_sales):
+def _venue_measures(distinct_events, distinct_sales, seats="venue_seats"):
     return [
         distinct_events.alias("total_events"),
         distinct_sales.alias("total_sales"),
         F.sum("quantity_sold").alias("total_tickets_sold"),
         F.sum("net_revenue").alias("total_net_revenue"),
         F.avg("net_revenue").alias("avg_sale_revenue"),
-        F.sum("venue_seats").alias("_seat_sum"),
+        F.sum(seats).alias("_seat_sum"),
     ]
 
 
@@ -155,8 +155,10 @@ def mart_venue_performance(enriched: DataFrame, integer_division: bool = False)
     row. It is fractional; ``integer_division=True`` truncates it instead.
     """
     placed = enriched.where(F.col("venue_id").isNotNull())
+    # The rows that hold a venue's repeats are no sales.
+    seats = F.when(F.col("_repeats").isNull(), F.col("venue_seats"))
     agg = with_repeats(placed, VENUE_KEYS).groupBy(*VENUE_KEYS).agg(
-        *_venue_measures(F.count_distinct("event_id"), distinct_sales()))
+        *_venue_measures(F.count_distinct("event_id"), distinct_sales(), seats))
     return _finish_venue(agg, integer_division)
 
 
