@@ -31,9 +31,8 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from turnstile.functions.columns import ts_literal
+from turnstile.functions.columns import broadcast_if_small, ts_literal
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -104,7 +103,11 @@ def replay_daily_loads(fact: DataFrame, sales: DataFrame, start: date, end: date
     cutoffs = [at - lookback // timedelta(microseconds=1) for at in stored[:-1]]
     last_runs = fact.sparkSession.createDataFrame(_last_runs(sees[first + 1:], cutoffs, len(bounds)))
     # A cutoff lies strictly before a time if it is at or below the microsecond before it.
-    rows = rows.withColumn("_before", F.max("_at").over(Window.partitionBy("sale_id")) - 1)
+    # An id's only row is its latest, so just the few ids with several rows are looked up.
+    several = (rows.groupBy("sale_id").agg(F.max("_at").alias("_latest"), F.count(F.lit(1)).alias("_rows"))
+               .where("_rows > 1").drop("_rows"))
+    rows = (rows.join(broadcast_if_small(several), "sale_id", "left")
+            .withColumn("_before", F.coalesce("_latest", "_at") - 1))
     rows = _below(rows, "_before", sorted(set(cutoffs)), "_passed")
     return (rows.join(F.broadcast(last_runs), ["_passed", "_range"], "left")
             .where(F.when(F.col("_after").isNotNull(), F.col("_at") > F.col("_after")).otherwise(at_first))
