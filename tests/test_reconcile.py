@@ -23,6 +23,16 @@ def test_row_differences_count_repeats_and_treat_null_as_a_value(spark):
     assert got == {(2, 2, 1), (None, 2, 1), (4, 0, 1)}
 
 
+def test_row_differences_tell_null_from_text_and_shuffle_no_wide_rows(spark, shuffled_bytes):
+    texts = [f"repeat('text {i} ', 10) t{i}" for i in range(8)]
+    left = spark.range(5000).selectExpr("id", "if(id = 3, null, 'null') v", "timestamp_ntz'2026-01-05 12:00:00.000001' at", *texts)
+    right = left.selectExpr("id", "if(id = 4, null, 'null') v", "if(id = 9, timestamp_ntz'2026-01-05 12:00:00.000002', at) at",
+                            *left.columns[3:])
+    found = row_differences(left, right, "id")
+    assert {r["id"] for r in found.collect()} == {3, 4, 9}
+    assert shuffled_bytes(found) < 10000 * 100
+
+
 def test_feed_rows_are_compared_with_every_row_of_their_sale(spark):
     price = Decimal("10.00")
 

@@ -16,15 +16,20 @@ def row_differences(left: DataFrame, right: DataFrame, key: str | Column,
 
     One row per such key (NULL is one key) with its row count on each side.
     Both sides are read once: equal whole rows are counted per side, then the
-    counts are summed by key. With ``only_changed`` off, all keys are returned with
+    counts are summed by key. Rows travel as their key and a 128-bit digest of all
+    their values, a fraction of a wide row. With ``only_changed`` off, all keys are returned with
     a ``changed`` flag. ``key`` is a column or an expression over the columns;
     an expression needs an alias.
     """
     cols = left.columns
     both = (left.withColumns({"_left": F.lit(1), "_right": F.lit(0)})
             .unionByName(right.select(*cols).withColumns({"_left": F.lit(0), "_right": F.lit(1)})))
-    rows = both.groupBy(*cols).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-    keys = rows.groupBy(key).agg(F.sum("_left").alias(left_name), F.sum("_right").alias(right_name),
+    # As a JSON array of texts, in which NULL differs from any text.
+    digest = F.unhex(F.md5(F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))))
+    keyed = both.select(key, digest.alias("_row"), "_left", "_right")
+    name = keyed.columns[0]
+    rows = keyed.groupBy(name, "_row").agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+    keys = rows.groupBy(name).agg(F.sum("_left").alias(left_name), F.sum("_right").alias(right_name),
                                  F.bool_or(F.col("_left") != F.col("_right")).alias("changed"))
     return keys.where("changed").drop("changed") if only_changed else keys
 
