@@ -127,6 +127,16 @@ def test_files_load_at_any_depth_and_every_arrival_is_reported(spark, tmp_path):
     assert load_feed_batch(spark, landing, times[0], str(tmp_path)).count() == 2
 
 
+def test_outcomes_of_a_batch_of_small_files_are_stored_together(spark, tmp_path):
+    landing, history = str(tmp_path / "landing"), tmp_path / "loads"
+    for i in range(12):
+        _land(landing, f"sales-feed/{i}.csv", f"{FEED_HEADER}\n{GOOD}", dt.datetime(2026, 2, 4))
+    ingest = FeedIngest(spark, landing, str(tmp_path / "feed"), str(history), str(tmp_path / "checkpoint"))
+    ingest.run_available()
+    assert ingest.outcomes().where("status = 'loaded'").count() == 12
+    assert len(list(history.glob("_batch=0/*.parquet"))) == 1
+
+
 def test_a_large_file_splits_and_keeps_its_name_and_line_numbers(spark, tmp_path):
     # The landing path holds the prefix itself, and the names hold characters that URLs escape.
     landing = str(tmp_path / "sales-feed" / "x y")
