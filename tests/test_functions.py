@@ -10,6 +10,7 @@ from turnstile.functions import (
     seller_segment,
     surrogate_key,
 )
+from turnstile.functions.columns import repeated_values
 from turnstile.plans.intermediate import COMMISSION_RATE_TYPE
 
 
@@ -60,3 +61,10 @@ def test_safe_divide_never_divides_by_zero_under_ansi(spark):
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
     df = spark.createDataFrame([(Decimal("1.00"), Decimal("0.00"))], "n decimal(8,2), d decimal(8,2)")
     assert df.select(safe_divide("n", "d", COMMISSION_RATE_TYPE)).first()[0] == 0
+
+
+def test_repeated_values_within_and_beyond_the_budget(spark):
+    df = spark.createDataFrame([(1,), (2,), (2,), (3,), (3,), (3,), (None,), (None,)], "id bigint")
+    for budget in (8, 16, 1000):
+        assert sorted(r[0] for r in repeated_values(df, "id", budget).collect()) == [2, 3]
+    assert repeated_values(df.distinct(), "id").collect() == []

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from turnstile import runs
 from turnstile.operators import quarantine
 from turnstile.plans.models import ALL_MODELS
@@ -74,3 +76,14 @@ def test_every_model_passes_its_checks_on_dirty_sources(spark, data_root):
     _, [(sales,)] = duck_run(KEPT_SALES, source_dir, tables)
     assert report["stg_sales"]["rows"] == report["fct_sales"]["rows"] == sales
     assert all(report[m]["rows_quarantined"] is None for m in ALL_MODELS if m not in STAGED_MODELS)
+
+
+def test_rows_with_keys_of_their_own_are_not_shuffled(spark, shuffled_bytes):
+    schema = staged_schema("stg_sales")
+    sales = spark.range(5000).selectExpr(*[f"cast({'id' if f.name == 'sale_id' else 'null'} as {f.dataType.simpleString()}) {f.name}"
+                                           for f in schema.fields])
+    few = sales.where("sale_id < 10")
+    flagged = quarantine.own_faults(sales.unionByName(few).unionByName(few.withColumn("quantity_sold", F.lit(2).cast("smallint"))),
+                                    "stg_sales")
+    assert shuffled_bytes(flagged) < 40 * 200
+    assert flagged.count() == 5010 and flagged.where("array_contains(faults, 'sale_id is not unique')").count() == 20

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.functions.columns import net_revenue
+from turnstile.functions.columns import broadcast_if_small, net_revenue, repeated_values
 from turnstile.operators.quality import ACCEPTED_VALUES, NOT_NULL_COLUMNS, UNIQUE_COLUMNS
 
 FAULTS = "faults"
@@ -27,13 +27,16 @@ def own_faults(staged: DataFrame, model: str, required: tuple[str, ...] = ()) ->
     ``required`` names columns that must not be NULL beyond those that the checks name.
     Of rows that share a key, all are at fault.
     """
-    rows = staged.distinct()
+    column = next(c for m, c in UNIQUE_COLUMNS if m == model)
     cases = {f"{c} is missing": F.col(c).isNull() for c in (*NOT_NULL_COLUMNS[model], *required)}
-    for column in [c for m, c in UNIQUE_COLUMNS if m == model]:
-        # Rows without a key share nothing; dealing them by their values spreads them.
-        key = Window.partitionBy(column, F.when(F.col(column).isNull(), F.xxhash64(*staged.columns)))
-        rows = rows.withColumn("_sharing", F.count(F.lit(1)).over(key))
-        cases[f"{column} is not unique"] = F.col(column).isNotNull() & (F.col("_sharing") > 1)
+    cases[f"{column} is not unique"] = F.col("_sharing") > 1
+    # A row whose key occurs once repeats no other, so only the few others are shuffled and compared.
+    repeated = repeated_values(staged, column)
+    alone = staged.where(F.col(column).isNotNull()).join(repeated, column, "left_anti").withColumn("_sharing", F.lit(1))
+    alike = (staged.join(repeated, column, "left_semi").distinct()
+             .withColumn("_sharing", F.count(F.lit(1)).over(Window.partitionBy(column))))
+    keyless = staged.where(F.col(column).isNull()).distinct().withColumn("_sharing", F.lit(1))
+    rows = alone.unionByName(alike).unionByName(keyless)
     for column, values in [(c, v) for m, c, v in ACCEPTED_VALUES if m == model]:
         cases[f"{column} is not accepted"] = ~F.col(column).isin(*values)
     return rows.withColumn(FAULTS, _faults(cases)).select(*staged.columns, FAULTS)
@@ -56,7 +59,7 @@ def sale_faults(sales: DataFrame, users: DataFrame, events: DataFrame, categorie
     for column, (parent, key) in parents.items():
         # Keys of kept rows are unique, so the join repeats no sale.
         keys = parent.select(F.col(key).alias(column), F.lit(True).alias(f"_{column}_kept"))
-        sales = sales.join(keys, column, "left")
+        sales = sales.join(broadcast_if_small(keys), column, "left")
         cases[f"{column} refers to no kept row"] = F.col(f"_{column}_kept").isNull()
     amounts = {"quantity_sold": F.col("quantity_sold"), "price_paid": F.col("price_paid"),
                "net revenue": net_revenue("price_paid", "commission")}
