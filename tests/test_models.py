@@ -152,3 +152,18 @@ def test_repeated_sales_add_no_seats_to_the_fill_rate(spark, dims):
     sale = (1, 5, 7, 8, 10, 1001, 3, D("30.00"), D("3.00"), dt.datetime(2020, 1, 2, 10))
     venue = marts.mart_venue_performance(intermediate.int_sales_enriched(_sales(spark, [sale, sale]), *dims)).first()
     assert (venue["total_events"], venue["total_sales"], venue["avg_seat_fill_rate"]) == (1, 1, 6 / 200)
+
+
+def test_half_a_million_showings_do_not_shuffle_the_sales(spark, dims, shuffled_bytes):
+    _, categories, venues, dates = dims
+    events = spark.range(500_000).selectExpr("id event_id", "1S venue_id", "1S category_id", "1001 date_id", "'Gig' event_name",
+                                             "timestamp_ntz'2026-01-01 19:00:00' start_at")
+    sales = _sales(spark, [(i, 5, 7, 8, i * 1000, 1001, 3, D("30.00"), D("3.00"), dt.datetime(2020, 1, 2, 10)) for i in range(9)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        enriched = intermediate.int_sales_enriched(sales, events, categories, venues, dates)
+        assert shuffled_bytes(enriched) == 0
+        assert enriched.where("event_name = 'Gig' and venue_name is not null").count() == 9
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

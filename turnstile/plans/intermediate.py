@@ -1,12 +1,11 @@
 """Intermediate models: the enriched sale and per-user activity totals.
 
-Join strategy: the fact side (sales) is the only large input. Categories and
-venues are joined into showings first (a small dimension joined to another
-dimension), and the calendar straight onto sales. Spark broadcasts a side only
-when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-otherwise sort-merges; AQE re-decides from real shuffle sizes and splits the
-skewed partitions of hot events. The joined event details (showings grow with
-the data) are broadcast only after a bounded row count proves them small.
+Join strategy: the fact side (sales) is the only large input, and each join that
+isn't a broadcast shuffles it. Showings grow with the data, so they are joined
+without the texts of their categories and venues, which follow in joins of their own: some
+1.7 million showings fit a broadcast then, a quarter of that with the texts. A bounded row
+count proves a side small. Otherwise Spark sort-merges; AQE re-decides from real shuffle
+sizes and splits the skewed partitions of hot events.
 """
 
 from __future__ import annotations
@@ -66,20 +65,24 @@ def int_sales_enriched(stg_sales: DataFrame, stg_events: DataFrame,
     ``commission_rate`` their safe ratio.
     """
     s = stg_sales.alias("s")
-    d = stg_dates.alias("d")
-    ev = broadcast_if_small(event_details(stg_events, stg_categories, stg_venues)).alias("ev")
+    d = broadcast_if_small(stg_dates).alias("d")
+    e = broadcast_if_small(stg_events.select("event_id", "event_name", "start_at", "category_id", "venue_id")).alias("e")
+    c = broadcast_if_small(stg_categories.select("category_id", "category_name", "category_group")).alias("c")
+    v = broadcast_if_small(stg_venues).alias("v")
     joined = (s.join(d, F.col("s.date_id") == F.col("d.date_id"), "left")
-               .join(ev, F.col("s.event_id") == F.col("ev.ev_key"), "left"))
+               .join(e, F.col("s.event_id") == F.col("e.event_id"), "left")
+               .join(c, F.col("e.category_id") == F.col("c.category_id"), "left")
+               .join(v, F.col("e.venue_id") == F.col("v.venue_id"), "left"))
     return joined.select(
         F.col("s.sale_id"), F.col("s.listing_id"), F.col("s.seller_id"), F.col("s.buyer_id"),
         F.col("s.quantity_sold"), F.col("s.price_paid"), F.col("s.commission"),
         net_revenue("s.price_paid", "s.commission").alias("net_revenue"),
         safe_divide("s.commission", "s.price_paid", COMMISSION_RATE_TYPE).alias("commission_rate"),
         F.col("s.sale_at"),
-        F.col("ev.event_id"), F.col("ev.event_name"), F.col("ev.event_start_at"),
-        F.col("ev.category_id"), F.col("ev.category_name"), F.col("ev.category_group"),
-        F.col("ev.venue_id"), F.col("ev.venue_name"), F.col("ev.venue_city"),
-        F.col("ev.venue_state"), F.col("ev.venue_seats"),
+        F.col("e.event_id"), F.col("e.event_name"), F.col("e.start_at").alias("event_start_at"),
+        F.col("e.category_id"), F.col("c.category_name"), F.col("c.category_group"),
+        F.col("v.venue_id"), F.col("v.venue_name"), F.col("v.city").alias("venue_city"),
+        F.col("v.state").alias("venue_state"), F.col("v.seats").alias("venue_seats"),
         F.col("d.date").alias("sale_date"), F.col("d.day").alias("sale_day"),
         F.col("d.week").alias("sale_week"), F.col("d.month").alias("sale_month"),
         F.col("d.quarter").alias("sale_quarter"), F.col("d.year").alias("sale_year"),

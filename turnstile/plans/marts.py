@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import (
-    broadcast_if_small,
     buyer_segment,
     interest_segment,
+    repeated_values,
     safe_divide,
     seller_segment,
     surrogate_key,
@@ -55,8 +55,7 @@ def with_repeats(sales: DataFrame, keys: list[str]) -> DataFrame:
     ``distinct_sales`` over the result is exact. Few ids occur twice, so only ids are shuffled
     to find those; a plain distinct count shuffles every sale with its group and its sums.
     """
-    twice = sales.where("sale_id is not null").groupBy("sale_id").count().where("count > 1").select("sale_id")
-    repeats = (sales.select(*keys, "sale_id").join(broadcast_if_small(twice), "sale_id", "left_semi")
+    repeats = (sales.select(*keys, "sale_id").join(repeated_values(sales, "sale_id"), "sale_id", "left_semi")
                .groupBy(*keys, "sale_id").agg((F.count(F.lit(1)) - 1).alias("_repeats"))
                .groupBy(*keys).agg(F.sum("_repeats").alias("_repeats")))
     return sales.unionByName(repeats, allowMissingColumns=True)
